@@ -99,3 +99,26 @@ def amount_minor_units(amount: Column) -> Column:
 def utc_day(ts: Column) -> Column:
     """UTC calendar date of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def parity_ledger_rule():
+    """The built-in ledger rule as a plain Python function of (debit, credit, indicator).
+
+    Meant as a row-by-row user rule. It returns None when either code is not
+    a signed ASCII integer (after trimming spaces), so such payments are left
+    unrouted rather than failing. Built inside a factory so the function is
+    shipped to Python workers by value, without importing this package there.
+    """
+    import re
+
+    # SORT_CODE_PATTERN in Python's dialect, where \Z is the end of input.
+    valid = re.compile(r"^ *[+-]?[0-9]+ *\Z")
+    even, odd = LEDGER_EVEN, LEDGER_ODD
+
+    def rule(debit_code: str, credit_code: str, indicator: str) -> str | None:
+        if not (valid.match(debit_code) and valid.match(credit_code)):
+            return None
+        code = credit_code if indicator == "Credit" else debit_code
+        return even if int(code.strip(" ")[-1]) % 2 == 0 else odd
+
+    return rule

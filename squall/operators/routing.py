@@ -98,3 +98,27 @@ def route_text(df: DataFrame, text_col: str, keep: Sequence[str] = ()) -> DataFr
     return routed_payments(classify_messages(src), keep=keep)
 
 
+
+
+def route_with_user_rule(classified: DataFrame, rule,
+                         columns: Sequence[str] = ("DebitSortCode", "CreditSortCode", "Indicator"),
+                         keep: Sequence[str] = ()) -> DataFrame:
+    """Assign Ledger with a user's Python function applied row by row to ``columns``.
+
+    The rule sees every complete message (all eight fields present); rows for
+    which it returns None, or raises, are left unrouted. It runs as an
+    Arrow-batched Python UDF, so rows cross to Python in columnar batches;
+    the built-in rule (``classify_messages``) stays entirely in the JVM.
+    """
+    def safe(*args):
+        try:
+            return rule(*args)
+        except Exception:
+            return None
+
+    user_ledger = F.udf(safe, "string", useArrow=True)
+    complete = classified.where(F.col("reason").isNull()
+                                | (F.col("reason") == F.lit(REASON_INVALID_SORT_CODE)))
+    routed = complete.select(*keep, *PAYMENT_COLUMNS,
+                             user_ledger(*[F.col(c) for c in columns]).alias("Ledger"))
+    return routed.where(F.col("Ledger").isNotNull())

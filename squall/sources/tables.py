@@ -15,3 +15,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     Column pruning and filters of the calling query reach the Parquet scan.
     """
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def table_stream(spark: SparkSession, base_dir: str, name: str, schema,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` as a file stream: each file is read once, in arrival order.
+
+    The path is given as a one-character glob so that a table stored as a
+    single file streams the same way as a folder of files (a file stream
+    source otherwise requires a folder).
+    """
+    path = table_path(base_dir, name)
+    glob = path[:-1] + "[" + path[-1] + "]"
+    reader = spark.readStream.schema(schema).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(glob)
