@@ -62,9 +62,11 @@ def lag_consistency(typed: DataFrame) -> DataFrame:
     ``prev_wind`` is the greatest wind at the storm's latest earlier
     observation time. Repeated observations are first folded to one row per
     (storm, time), so the window sees each time once; a window per storm is
-    bounded by the track length.
+    bounded by the track length. Rows without a storm id or time have no
+    previous observation.
     """
-    per_time = (typed.groupBy("storm_id", "obs_time")
+    keyed = typed.where(F.col("storm_id").isNotNull() & F.col("obs_time").isNotNull())
+    per_time = (keyed.groupBy("storm_id", "obs_time")
                 .agg(F.max("MaximumWind").alias("wind_at_time")))
     track = Window.partitionBy("storm_id").orderBy("obs_time")
     prev = per_time.select("storm_id", "obs_time",
