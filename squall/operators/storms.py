@@ -34,7 +34,10 @@ def typed_observations(raw: DataFrame) -> DataFrame:
     """Convert the text columns to int/double, keep every row, and count nulls per row.
 
     Works for the training file and for the scoring file (which lacks
-    ``rapid_int``); columns are kept in file order.
+    ``rapid_int``); columns are kept in file order. Conversions are computed
+    in one projection (where common subexpressions are shared) and the result
+    passes a single-row ``inline`` generator, so a later null filter cannot be
+    pushed below it and each conversion runs once per value.
     """
     present = [c for c in OBSERVATION_COLUMNS if c in raw.columns]
     cols = []
@@ -45,7 +48,8 @@ def typed_observations(raw: DataFrame) -> DataFrame:
             cols.append(text_to_double(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
-    typed = raw.select(*cols)
+    converted = raw.select(*cols)
+    typed = converted.select(F.inline(F.array(F.struct(*present))))
     nulls = sum((F.col(c).isNull().cast("int") for c in present), F.lit(0))
     return typed.withColumn("nulls_in_row", nulls.cast("int"))
 

@@ -23,7 +23,7 @@ LANDING = "payment_landing"
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, MESSAGES)
+    return read_table(spark, base_dir, MESSAGES, spread_by=("partition", "offset"))
 
 
 def routed(spark: SparkSession, base_dir: str, keep=("timestamp",)) -> DataFrame:
@@ -98,7 +98,8 @@ def heavy_debit_accounts_approx(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def landing_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.landing_file_audit(read_table(spark, base_dir, LANDING))
+    return reports.landing_file_audit(
+        read_table(spark, base_dir, LANDING, spread_by=("file_name", "modified")))
 
 
 def topic_offset_ranges(envelopes: DataFrame) -> dict[int, tuple[int, int]]:

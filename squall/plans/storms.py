@@ -30,7 +30,7 @@ SCORING = "storm_scoring"
 
 
 def raw_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, OBSERVATIONS)
+    return read_table(spark, base_dir, OBSERVATIONS, spread_by=("_c0",))
 
 
 def clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.clean_observations(read_table(spark, base_dir, SCORING))
+    return ops.clean_observations(read_table(spark, base_dir, SCORING, spread_by=("_c0",)))
 
 
 # ---------------------------------------------------------------- cleaning and reports

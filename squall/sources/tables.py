@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -9,12 +11,22 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str,
+               spread_by: Sequence[str] = ()) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet`` (a file or a folder).
 
     Column pruning and filters of the calling query reach the Parquet scan.
+    With ``spread_by``, a scan that yields fewer tasks than the cluster has
+    cores (a small table in one file and one row group) is hash-partitioned on
+    those columns so that parsing runs on every core. A large table already
+    scans as many splits and is left alone, so no shuffle is added at scale.
     """
-    return spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.parquet(table_path(base_dir, name))
+    if spread_by:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target, *spread_by)
+    return df
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, schema,
