@@ -120,7 +120,7 @@ def test_routing_plan_parses_once_without_python_or_shuffle(spark, data_dir):
 
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        route_envelopes(payments.messages(spark, data_dir)).explain()
+        route_envelopes(spark.read.parquet(f"{data_dir}/payment_messages.parquet")).explain()
     plan = buf.getvalue()
     assert plan.count("from_json") == 1
     assert "Exchange" not in plan
