@@ -153,6 +153,27 @@ def prepare_features(df: DataFrame, slots: Sequence[str], stages: Sequence = ())
     return assembler(slots).transform(df)
 
 
+def export_csv(df: DataFrame, path: str) -> None:
+    """Write predictions to a CSV folder with a header; vectors and arrays become JSON arrays.
+
+    A distributed write: every task writes its own part file, nothing is
+    collected to the driver.
+    """
+    from pyspark.ml.linalg import VectorUDT
+
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, VectorUDT):
+            cols.append(F.to_json(vector_to_array(F.col(f.name))).alias(f.name))
+        elif isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)):
+            cols.append(F.to_json(F.col(f.name)).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    (df.select(*cols).write.mode("overwrite").option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 

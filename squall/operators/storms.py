@@ -19,6 +19,11 @@ INT_COLUMNS = ("InitialMax", "MaximumWind_p", "Latitude_p", "Longitude_p", "diff
                "persistence", "product", "rapid_int")
 DOUBLE_COLUMNS = ("speed", "speed_z", "speed_m")
 
+# Columns a clean file already holds as numbers; a CSV read with schema inference
+# returns them as text when they contain NA, and they are then converted the same way.
+NATIVE_INT_COLUMNS = ("MaximumWind", "i", "n", "Jday")
+NATIVE_DOUBLE_COLUMNS = ("Latitude", "Longitude")
+
 OBSERVATION_COLUMNS = ("_c0", "storm_id", "name", "obs_time", "Status", "Latitude", "Longitude",
                        "MaximumWind", "i", "n", "Jday", "InitialMax", "MaximumWind_p",
                        "Latitude_p", "Longitude_p", "diff", "persistence", "product", "speed",
@@ -40,11 +45,12 @@ def typed_observations(raw: DataFrame) -> DataFrame:
     pushed below it and each conversion runs once per value.
     """
     present = [c for c in OBSERVATION_COLUMNS if c in raw.columns]
+    text = {name for name, dtype in raw.dtypes if dtype == "string"}
     cols = []
     for c in present:
-        if c in INT_COLUMNS:
+        if c in INT_COLUMNS or (c in NATIVE_INT_COLUMNS and c in text):
             cols.append(text_to_int(F.col(c)).alias(c))
-        elif c in DOUBLE_COLUMNS:
+        elif c in DOUBLE_COLUMNS or (c in NATIVE_DOUBLE_COLUMNS and c in text):
             cols.append(text_to_double(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))

@@ -23,8 +23,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     """
     df = spark.read.parquet(table_path(base_dir, name))
     if spread_by:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
+        try:
+            target = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+            return df
+        if splits < target:
             df = df.repartition(target, *spread_by)
     return df
 
