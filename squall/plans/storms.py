@@ -9,6 +9,9 @@ jobs load the saved model instead of refitting it.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +32,16 @@ OBSERVATIONS = "storm_observations"
 SCORING = "storm_scoring"
 
 
+@contextmanager
+def persisted(df: DataFrame):
+    """Keep ``df`` cached (memory, spilling to disk) while a model is fitted on it."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def raw_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, OBSERVATIONS, spread_by=("_c0",))
 
@@ -144,17 +157,14 @@ def intensification_model_folder(spark: SparkSession, base_dir: str, refit: bool
                            table_path(base_dir, OBSERVATIONS))
     if not refit and _exists(spark, f"{folder}/metrics"):
         return folder
-    rows = clean(spark, base_dir)
-    index_model = fit_status_index(rows)
-    prepared = prepare_features(rows, INTENSIFICATION_SLOTS, [index_model]).persist()
-    try:
+    with persisted(clean(spark, base_dir)) as rows:
+        index_model = fit_status_index(rows)
+        prepared = prepare_features(rows, INTENSIFICATION_SLOTS, [index_model])
         forest = fit_forest(train_rows(prepared), "rapid_int")
         save_model(forest_pipeline([index_model, assembler(INTENSIFICATION_SLOTS)], forest),
                    f"{folder}/model")
         predictions = vectors_as_arrays(forest.transform(test_rows(prepared)))
         predictions.write.mode("overwrite").parquet(f"{folder}/predictions")
-    finally:
-        prepared.unpersist()
     exported = spark.read.parquet(f"{folder}/predictions")
     p, n, auc = ev.exact_auc(exported, F.col("probability")[1], F.col("rapid_int") == 1)
     acc = ev.accuracy(exported, "rapid_int")
@@ -187,17 +197,14 @@ def status_model_folder(spark: SparkSession, base_dir: str, refit: bool = False)
     folder = stable_folder(spark, "status_model", table_path(base_dir, OBSERVATIONS))
     if not refit and _exists(spark, f"{folder}/metrics"):
         return folder
-    rows = clean(spark, base_dir)
-    label_model = fit_status_index(rows, output_col="label").setHandleInvalid("error")
-    prepared = prepare_features(rows, STATUS_SLOTS, [label_model]).persist()
-    try:
+    with persisted(clean(spark, base_dir)) as rows:
+        label_model = fit_status_index(rows, output_col="label").setHandleInvalid("error")
+        prepared = prepare_features(rows, STATUS_SLOTS, [label_model])
         forest = fit_forest(train_rows(prepared), "label")
         save_model(forest_pipeline([label_model, assembler(STATUS_SLOTS)], forest),
                    f"{folder}/model")
         predictions = vectors_as_arrays(forest.transform(test_rows(prepared)))
         predictions.write.mode("overwrite").parquet(f"{folder}/predictions")
-    finally:
-        prepared.unpersist()
     exported = spark.read.parquet(f"{folder}/predictions")
     ev.one_vs_rest_auc(spark, exported, list(label_model.labels)).write.mode(
         "overwrite").parquet(f"{folder}/one_vs_rest_auc")
@@ -240,32 +247,44 @@ def storm_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- linear and logistic
 
-def _intensification_prepared(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = clean(spark, base_dir)
-    return prepare_features(rows, INTENSIFICATION_SLOTS, [fit_status_index(rows)])
+def _preparation(rows: DataFrame, model: str):
+    """Fitted preparation stages, feature slots and label column of a storm model.
+
+    ``model`` is ``rapid_int`` (Status index as a feature) or ``status``
+    (Status index as the label, rapid_int as a feature).
+    """
+    if model == "rapid_int":
+        return [fit_status_index(rows)], INTENSIFICATION_SLOTS, "rapid_int"
+    label = fit_status_index(rows, output_col="label").setHandleInvalid("error")
+    return [label], STATUS_SLOTS, "label"
 
 
-def _status_prepared(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
+def prepared_features(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
+    """Cleaned rows with the model's ``features`` vector (and label) for every row."""
     rows = clean(spark, base_dir)
-    label_model = fit_status_index(rows, output_col="label").setHandleInvalid("error")
-    return prepare_features(rows, STATUS_SLOTS, [label_model]), list(label_model.labels)
+    stages, slots, _ = _preparation(rows, model)
+    return prepare_features(rows, slots, stages)
 
 
-def _linear(prepared: DataFrame, label_col: str, slots):
-    arr = prepared.withColumn("x", vector_to_array("features"))
-    fit = fit_least_squares(train_rows(arr), "x", label_col, len(slots))
-    return fit, test_rows(arr).withColumn("prediction", fit.predict(F.col("x")))
+def _fit_linear(spark: SparkSession, base_dir: str, model: str):
+    """Least squares on cached training rows; returns the fit and lazy test predictions."""
+    with persisted(clean(spark, base_dir)) as rows:
+        stages, slots, label = _preparation(rows, model)
+        train = prepare_features(train_rows(rows), slots, stages)
+        fit = fit_least_squares(train.withColumn("x", vector_to_array("features")), "x", label,
+                                len(slots))
+    test = prepare_features(test_rows(clean(spark, base_dir)), slots, stages)
+    test = test.withColumn("x", vector_to_array("features"))
+    return fit, test.withColumn("prediction", fit.predict(F.col("x")))
 
 
 def linear_regression_rapid_int(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, test = _linear(_intensification_prepared(spark, base_dir), "rapid_int",
-                      INTENSIFICATION_SLOTS)
+    _, test = _fit_linear(spark, base_dir, "rapid_int")
     return test.select("_c0", "rapid_int", "prediction")
 
 
 def linear_regression_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    prepared, _ = _status_prepared(spark, base_dir)
-    _, test = _linear(prepared, "label", STATUS_SLOTS)
+    _, test = _fit_linear(spark, base_dir, "status")
     return test.select("_c0", "label", "prediction")
 
 
@@ -286,34 +305,41 @@ def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def linear_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
-    fit_a, _ = _linear(_intensification_prepared(spark, base_dir), "rapid_int",
-                       INTENSIFICATION_SLOTS)
-    prepared, _ = _status_prepared(spark, base_dir)
-    fit_b, _ = _linear(prepared, "label", STATUS_SLOTS)
+    fit_a, _ = _fit_linear(spark, base_dir, "rapid_int")
+    fit_b, _ = _fit_linear(spark, base_dir, "status")
     rows = (linear_coefficient_rows(fit_a, INTENSIFICATION_SLOTS, "rapid_int")
             + linear_coefficient_rows(fit_b, STATUS_SLOTS, "status"))
     return spark.createDataFrame(rows, "model string, slot int, feature string, weight double")
 
 
+def _fit_logistic(spark: SparkSession, base_dir: str, model: str):
+    """Elastic-net logistic regression on cached training rows, with its preparation."""
+    family = "binomial" if model == "rapid_int" else "multinomial"
+    with persisted(clean(spark, base_dir)) as rows:
+        stages, slots, label = _preparation(rows, model)
+        fitted = fit_logistic(prepare_features(train_rows(rows), slots, stages), label, family)
+    return fitted, stages, slots
+
+
+def _logistic_test_predictions(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
+    fitted, stages, slots = _fit_logistic(spark, base_dir, model)
+    test = prepare_features(test_rows(clean(spark, base_dir)), slots, stages)
+    return vectors_as_arrays(fitted.transform(test))
+
+
 def logistic_regression_rapid_int(spark: SparkSession, base_dir: str) -> DataFrame:
-    prepared = _intensification_prepared(spark, base_dir)
-    model = fit_logistic(train_rows(prepared), "rapid_int", "binomial")
-    out = vectors_as_arrays(model.transform(test_rows(prepared)))
+    out = _logistic_test_predictions(spark, base_dir, "rapid_int")
     return out.select("_c0", "rapid_int", "prediction", "probability")
 
 
 def logistic_regression_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    prepared, _ = _status_prepared(spark, base_dir)
-    model = fit_logistic(train_rows(prepared), "label", "multinomial")
-    out = vectors_as_arrays(model.transform(test_rows(prepared)))
+    out = _logistic_test_predictions(spark, base_dir, "status")
     return out.select("_c0", "label", "prediction", "probability")
 
 
 def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
-    prepared = _intensification_prepared(spark, base_dir)
-    m_a = fit_logistic(train_rows(prepared), "rapid_int", "binomial")
-    prepared_s, _ = _status_prepared(spark, base_dir)
-    m_b = fit_logistic(train_rows(prepared_s), "label", "multinomial")
+    m_a, _, _ = _fit_logistic(spark, base_dir, "rapid_int")
+    m_b, _, _ = _fit_logistic(spark, base_dir, "status")
     rows = (logistic_coefficient_rows(m_a, INTENSIFICATION_SLOTS, "rapid_int")
             + logistic_coefficient_rows(m_b, STATUS_SLOTS, "status"))
     return spark.createDataFrame(

@@ -78,10 +78,10 @@ def test_scoring_uses_training_encoding(spark, data_dir):
 
 def test_least_squares_matches_numpy(spark, data_dir):
     from squall.ml.features import train_rows
-    from squall.plans.storms import _intensification_prepared
     from pyspark.ml.functions import vector_to_array
 
-    prepared = _intensification_prepared(spark, data_dir).withColumn("x", vector_to_array("features"))
+    prepared = storms.prepared_features(spark, data_dir, "rapid_int").withColumn(
+        "x", vector_to_array("features"))
     train = train_rows(prepared).select("x", "rapid_int").collect()
     x = np.array([list(r.x) + [1.0] for r in train])
     y = np.array([r.rapid_int for r in train], dtype=float)
