@@ -23,7 +23,8 @@ def build_session(app_name: str = "squall", master: str | None = None,
 
     AQE stays on so shuffle partition counts and skewed joins are re-planned
     at run time; the session time zone is UTC because every timestamp in the
-    inputs is UTC.
+    inputs is UTC; streaming state (de-duplication digests, windowed counts)
+    lives in RocksDB so it can grow beyond executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,6 +35,8 @@ def build_session(app_name: str = "squall", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -301,6 +301,20 @@ def account_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def account_sessions_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same activity sessions from one batch read of the whole topic (a backfill).
+
+    Payments are first folded per (account, hour) in parallel, then merged per
+    account, so a hot account never sorts all its payments in one task.
+    """
+    from squall.operators.routing import route_envelopes
+    from squall.sources.tables import read_table
+
+    routed = route_envelopes(read_table(spark, base_dir, MESSAGES, spread_by=("partition", "offset")),
+                             keep=("timestamp",))
+    return sess.sessions_view(sess.sessionize(routed.select("DebitAccountNumber", "timestamp")))
+
+
 # ---------------------------------------------------------------- user rule
 
 def user_rule_ledger(spark: SparkSession, base_dir: str, rule=None) -> DataFrame:

@@ -198,3 +198,10 @@ def test_stream_scoring_equals_batch_scoring(spark, data_dir, scratch):
     want = {r._c0: (r.Status, r.prediction, tuple(r.probability))
             for r in storms.storm_scoring(spark, data_dir).collect()}
     assert got == want
+
+
+def test_batch_sessions_equal_stream_sessions(spark, odd_dir, topic):
+    got = sorted(tuple(r) for r in sp.account_sessions_batch(spark, odd_dir).collect())
+    want = _python_sessions((m["fields"]["DebitAccountNumber"], m["timestamp"])
+                            for m in topic if m["reason"] is None)
+    assert got == want
