@@ -29,6 +29,7 @@ def spark():
     checkpoints = tempfile.mkdtemp(prefix="squall-test-")
     session = (SparkSession.builder.master("local[*]")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", checkpoints)
