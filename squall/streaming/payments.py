@@ -278,11 +278,18 @@ def dedupe_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sessions
 
 def start_account_sessions(envelopes: DataFrame, state_dir: str, checkpoint: str,
-                           trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Maintain per-account activity sessions (30 quiet minutes) as a versioned table."""
+                           trigger: str = DEFAULT_TRIGGER,
+                           lateness_seconds: int = sess.ALLOWED_LATENESS_SECONDS
+                           ) -> StreamingQuery:
+    """Maintain per-account activity sessions (30 quiet minutes) in ``state_dir``.
+
+    Open sessions are versioned per batch; sessions out of reach of on-time
+    payments are closed into an append-only table (see ``streaming.sessions``).
+    """
     routed = route_envelopes(envelopes, keep=("timestamp",))
-    return foreach_batch_query(routed.select("DebitAccountNumber", "timestamp"),
-                               sess.session_state_writer(state_dir), checkpoint, trigger)
+    writer = sess.session_state_writer(state_dir, lateness_seconds=lateness_seconds)
+    return foreach_batch_query(routed.select("DebitAccountNumber", "timestamp"), writer,
+                               checkpoint, trigger)
 
 
 def account_sessions(spark: SparkSession, base_dir: str) -> DataFrame:

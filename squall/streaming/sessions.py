@@ -7,10 +7,10 @@ kept as intervals ``(start, last, payments)`` and updated by merging new
 payments into the intervals of the accounts they touch. That makes late and
 out-of-order records exact, with no watermark and no record dropped.
 
-Each micro-batch writes a full new version of the table under its batch id
-and then a commit marker; a replayed batch recomputes its version from the
-last committed one and overwrites it, so restarts neither lose nor repeat
-payments.
+Each micro-batch writes a new version of the open sessions, appends the
+sessions it closes, and then a commit marker; a replayed batch recomputes its
+outputs from the last committed batch and overwrites them, so restarts neither
+lose nor repeat payments.
 
 Hot accounts are split before they are merged: new payments are first folded
 into sessions per (account, hour bucket), in parallel, and only those
@@ -27,6 +27,9 @@ from pyspark.sql.utils import AnalysisException
 
 SESSION_GAP_SECONDS = 30 * 60
 PRE_MERGE_BUCKET_SECONDS = 60 * 60
+# How far behind the newest event time a payment may arrive and still be merged
+# without reopening closed sessions.
+ALLOWED_LATENESS_SECONDS = 2 * 24 * 60 * 60
 
 _INTERVAL_COLS = ("start_us", "last_us", "payments")
 
@@ -78,53 +81,142 @@ def sessions_view(intervals: DataFrame, key: str = "DebitAccountNumber",
         F.col("payments").cast("bigint").alias("payments"))
 
 
-def _committed_before(spark: SparkSession, state_dir: str, batch_id: int) -> int | None:
+def _committed(spark: SparkSession, state_dir: str) -> DataFrame | None:
     try:
-        row = (spark.read.parquet(f"{state_dir}/_committed")
-               .where(F.col("batch_id") < F.lit(batch_id))
-               .agg(F.max("batch_id").alias("v")).first())
+        return spark.read.parquet(f"{state_dir}/_committed")
     except AnalysisException:
         return None
-    return None if row["v"] is None else int(row["v"])
+
+
+def _committed_before(spark: SparkSession, state_dir: str, batch_id: int) -> tuple[int, int] | None:
+    """(batch id, greatest event time seen) of the last committed batch before ``batch_id``."""
+    log = _committed(spark, state_dir)
+    if log is None:
+        return None
+    row = (log.where(F.col("batch_id") < F.lit(batch_id))
+           .agg(F.max_by(F.struct("batch_id", "max_us"), F.col("batch_id")).alias("v")).first())
+    return None if row["v"] is None else (int(row["v"]["batch_id"]), int(row["v"]["max_us"]))
 
 
 def latest_committed(spark: SparkSession, state_dir: str) -> int | None:
-    return _committed_before(spark, state_dir, 1 << 62)
+    last = _committed_before(spark, state_dir, 1 << 62)
+    return None if last is None else last[0]
 
 
-def read_state(spark: SparkSession, state_dir: str, version: int | None,
-               key: str) -> DataFrame | None:
-    if version is None:
+def _read_part(spark: SparkSession, path: str, key: str, cols) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path).select(key, *cols)
+    except AnalysisException:
         return None
-    return spark.read.parquet(f"{state_dir}/version={version}").select(key, *_INTERVAL_COLS)
+
+
+def closed_sessions(spark: SparkSession, state_dir: str, key: str, upto: int) -> DataFrame | None:
+    """Closed sessions written up to batch ``upto`` that no later batch (up to ``upto``) reopened."""
+    closed = _read_part(spark, f"{state_dir}/closed", key, _INTERVAL_COLS + ("batch_id",))
+    if closed is None:
+        return None
+    closed = closed.where(F.col("batch_id") <= F.lit(upto))
+    reopened = _read_part(spark, f"{state_dir}/reopened", key, ("start_us", "batch_id"))
+    if reopened is not None:
+        t = reopened.where(F.col("batch_id") <= F.lit(upto)).alias("t")
+        c = closed.alias("c")
+        closed = c.join(t, (F.col(f"c.{key}") == F.col(f"t.{key}"))
+                        & (F.col("c.start_us") == F.col("t.start_us"))
+                        & (F.col("t.batch_id") > F.col("c.batch_id")), "left_anti")
+    return closed.select(key, *_INTERVAL_COLS)
 
 
 def session_state_writer(state_dir: str, key: str = "DebitAccountNumber",
                          ts_col: str = "timestamp", gap_seconds: int = SESSION_GAP_SECONDS,
-                         bucket_seconds: int = PRE_MERGE_BUCKET_SECONDS
+                         bucket_seconds: int = PRE_MERGE_BUCKET_SECONDS,
+                         lateness_seconds: int = ALLOWED_LATENESS_SECONDS
                          ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function merging each batch into the versioned session table."""
+    """A ``foreachBatch`` function merging each batch into the session tables.
+
+    Open sessions live in ``active/version=<batch>`` and are rewritten each
+    batch. A session whose end (last payment plus the gap) lies more than
+    ``lateness_seconds`` before the greatest event time seen can no longer be
+    reached by on-time payments, so it moves to the append-only
+    ``closed/batch_id=<batch>`` table and leaves the active state, which
+    therefore stays bounded by recent activity. A payment older than that
+    horizon is still handled exactly: its account's closed sessions are pulled
+    back into the merge and marked in ``reopened/batch_id=<batch>``.
+    """
     gap_us = gap_seconds * 1_000_000
+    late_us = lateness_seconds * 1_000_000
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prior = read_state(spark, state_dir, _committed_before(spark, state_dir, batch_id), key)
-        fresh = payment_intervals(batch, key, ts_col, gap_us, bucket_seconds * 1_000_000)
-        if prior is None:
-            updated = merge_intervals(fresh, [key], gap_us)
-        else:
-            touched = fresh.select(key).distinct()
-            untouched = prior.join(touched, key, "left_anti")
-            affected = prior.join(touched, key, "left_semi").unionByName(fresh)
-            updated = untouched.unionByName(merge_intervals(affected, [key], gap_us))
-        updated.write.mode("overwrite").parquet(f"{state_dir}/version={batch_id}")
-        spark.range(1).select(F.lit(True).alias("committed")).write.mode(
-            "overwrite").parquet(f"{state_dir}/_committed/batch_id={batch_id}")
+        batch = batch.persist()
+        try:
+            prev = _committed_before(spark, state_dir, batch_id)
+            fresh = payment_intervals(batch, key, ts_col, gap_us, bucket_seconds * 1_000_000).persist()
+            batch_max = batch.agg(F.max(F.unix_micros(F.col(ts_col))).alias("m")).first()["m"]
+            prev_max = None if prev is None else prev[1]
+            new_max = max(v for v in (prev_max, batch_max, 0) if v is not None)
+            active = None if prev is None else _read_part(
+                spark, f"{state_dir}/active/version={prev[0]}", key, _INTERVAL_COLS)
+            pulled = None
+            if prev is not None:
+                late = fresh.where(F.col("start_us") < F.lit(prev_max - late_us))
+                earliest = late.agg(F.min("start_us").alias("m")).first()["m"]
+                closed = None if earliest is None else closed_sessions(
+                    spark, state_dir, key, prev[0])
+                if closed is not None:
+                    # Only sessions ending after the earliest late payment can merge with it.
+                    reachable = closed.where(F.col("last_us") + F.lit(gap_us) > F.lit(earliest))
+                    pulled = reachable.join(late.select(key).distinct(), key, "left_semi")
+            parts = [fresh] + [p for p in (pulled,) if p is not None]
+            if active is not None:
+                touched = fresh.select(key).distinct()
+                parts.append(active.join(touched, key, "left_semi"))
+                untouched = active.join(touched, key, "left_anti")
+            else:
+                untouched = None
+            affected = parts[0]
+            for p in parts[1:]:
+                affected = affected.unionByName(p)
+            merged = merge_intervals(affected, [key], gap_us)
+            if untouched is not None:
+                merged = merged.unionByName(untouched)
+            merged = merged.persist()
+            horizon = F.lit(new_max - late_us)
+            is_closed = (F.col("last_us") + F.lit(gap_us)) <= horizon
+            merged.where(~is_closed).write.mode("overwrite").parquet(
+                f"{state_dir}/active/version={batch_id}")
+            merged.where(is_closed).write.mode("overwrite").parquet(
+                f"{state_dir}/closed/batch_id={batch_id}")
+            if pulled is not None:
+                pulled.select(key, "start_us").write.mode("overwrite").parquet(
+                    f"{state_dir}/reopened/batch_id={batch_id}")
+            spark.range(1).select(F.lit(int(new_max)).alias("max_us")).write.mode(
+                "overwrite").parquet(f"{state_dir}/_committed/batch_id={batch_id}")
+            merged.unpersist()
+            fresh.unpersist()
+        finally:
+            batch.unpersist()
 
     return merge
 
 
+def current_intervals(spark: SparkSession, state_dir: str,
+                      key: str = "DebitAccountNumber") -> DataFrame | None:
+    """Open and closed sessions as of the last committed batch."""
+    last = latest_committed(spark, state_dir)
+    if last is None:
+        return None
+    active = _read_part(spark, f"{state_dir}/active/version={last}", key, _INTERVAL_COLS)
+    closed = closed_sessions(spark, state_dir, key, last)
+    parts = [p for p in (active, closed) if p is not None]
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def current_sessions(spark: SparkSession, state_dir: str, key: str = "DebitAccountNumber",
                      gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame | None:
-    state = read_state(spark, state_dir, latest_committed(spark, state_dir), key)
+    state = current_intervals(spark, state_dir, key)
     return None if state is None else sessions_view(state, key, gap_seconds)

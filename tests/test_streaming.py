@@ -135,12 +135,13 @@ def _python_sessions(rows, gap=dt.timedelta(minutes=30)):
     return sorted(out)
 
 
-def test_account_sessions_across_batches_and_restart(spark, odd_dir, scratch, topic):
+@pytest.mark.parametrize("lateness", [2 * 24 * 3600, 3600])
+def test_account_sessions_across_batches_and_restart(spark, odd_dir, scratch, topic, lateness):
     src = f"{scratch}/topic"
     table = f"{odd_dir}/payment_messages.parquet"
     run = lambda: await_all([sp.start_account_sessions(
         envelope_file_stream(spark, src, max_files_per_trigger=1), f"{scratch}/state",
-        f"{scratch}/ck", AVAILABLE_NOW)])
+        f"{scratch}/ck", AVAILABLE_NOW, lateness_seconds=lateness)])
     stage_slices(table, src, "partition", 4, which=[3, 1])
     run()
     stage_slices(table, src, "partition", 4, which=[0, 2])
@@ -149,6 +150,10 @@ def test_account_sessions_across_batches_and_restart(spark, odd_dir, scratch, to
     want = _python_sessions((m["fields"]["DebitAccountNumber"], m["timestamp"])
                             for m in topic if m["reason"] is None)
     assert got == want
+    if lateness == 3600:
+        closed = spark.read.parquet(f"{scratch}/state/closed").count()
+        reopened = spark.read.parquet(f"{scratch}/state/reopened").count()
+        assert closed > 0 and reopened > 0
 
 
 def test_landing_routes_each_listed_line_once(spark, odd_dir, scratch):
