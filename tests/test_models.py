@@ -113,3 +113,15 @@ def test_logistic_models(spark, data_dir, majority):
     for r in rows:
         assert len(r.probability) == n_classes and abs(sum(r.probability) - 1) < 1e-9
     assert np.mean([r.prediction == r.label for r in rows]) >= majority["Status"] - 0.01
+
+
+def test_reloaded_model_predicts_the_same(spark, data_dir):
+    from squall.ml.features import test_rows
+    from squall.ml.models import load_model, vectors_as_arrays
+
+    folder = storms.intensification_model_folder(spark, data_dir)
+    exported = {r._c0: tuple(r.probability) for r in storms.storm_intensification_model(spark, data_dir).collect()}
+    reloaded = vectors_as_arrays(load_model(f"{folder}/model").transform(
+        test_rows(storms.clean(spark, data_dir))))
+    got = {r._c0: tuple(r.probability) for r in reloaded.select("_c0", "probability").collect()}
+    assert got == exported

@@ -210,3 +210,23 @@ def test_batch_sessions_equal_stream_sessions(spark, odd_dir, topic):
     want = _python_sessions((m["fields"]["DebitAccountNumber"], m["timestamp"])
                             for m in topic if m["reason"] is None)
     assert got == want
+
+
+def test_replayed_batch_after_lost_commit_writes_rows_once(spark, odd_dir, scratch, topic):
+    src = f"{scratch}/topic"
+    stage_slices(f"{odd_dir}/payment_messages.parquet", src, "offset", 2)
+    run = lambda: await_all([sp.start_ledger_files(
+        envelope_file_stream(spark, src, max_files_per_trigger=1), f"{scratch}/ledger",
+        f"{scratch}/audit", f"{scratch}/ck", AVAILABLE_NOW)])
+    run()
+    # Simulate a crash after batch 1 wrote its files but before its commit was recorded.
+    for name in ("1", ".1.crc"):
+        if os.path.exists(f"{scratch}/ck/commits/{name}"):
+            os.remove(f"{scratch}/ck/commits/{name}")
+    run()
+    got = collections.Counter(tuple(r) for r in read_csv_folder(spark, f"{scratch}/ledger")
+                              .select(*ROUTED_COLUMNS).collect())
+    want = _routed_counter(dict(m["fields"], Ledger=m["Ledger"]) for m in topic
+                           if m["reason"] is None and m["Ledger"] == "Sap")
+    assert got == want
+    assert sorted(r.batch_id for r in spark.read.parquet(f"{scratch}/audit").collect()) == [0, 1]
