@@ -134,5 +134,3 @@ def payments_offset_range_route(spark: SparkSession, base_dir: str,
         ranges = topic_offset_ranges(env)
     return offset_range_route(spark, env, ranges, run_folder(spark, "offset_range_route") + "/out")
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["ROUTED_COLUMNS", "routed_payments"]
