@@ -125,6 +125,17 @@ def offset_range_route(spark: SparkSession, envelopes: DataFrame,
     return spark.read.parquet(out_dir)
 
 
+def kafka_offset_range_route(spark: SparkSession, bootstrap_servers: str, topic: str,
+                             ranges: Mapping[int, tuple[int, int]], out_dir: str) -> DataFrame:
+    """Bounded backfill straight from a Kafka topic (needs the spark-sql-kafka package)."""
+    from squall.sources.kafka import kafka_offset_range
+
+    env = kafka_offset_range(spark, bootstrap_servers, topic, ranges)
+    out = route_envelopes(env, keep=("partition", "offset"))
+    out.write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def payments_offset_range_route(spark: SparkSession, base_dir: str,
                                 ranges: Mapping[int, tuple[int, int]] | None = None
                                 ) -> DataFrame:

@@ -6,6 +6,7 @@ within the topic and ``timestamp`` is the producer's create time.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,33 @@ def kafka_batch(spark: SparkSession, bootstrap_servers: str, topic: str,
     return reader.load()
 
 
+def offset_specs(topic: str, ranges: Mapping[int, tuple[int, int]]) -> tuple[str, str]:
+    """Kafka ``startingOffsets`` / ``endingOffsets`` JSON for per-partition [start, end) ranges.
+
+    Kafka's ending offset is exclusive, so the ranges map directly; partitions
+    not named are not read.
+    """
+    import json
+
+    starts = {str(p): int(lo) for p, (lo, _) in sorted(ranges.items())}
+    ends = {str(p): int(hi) for p, (_, hi) in sorted(ranges.items())}
+    return json.dumps({topic: starts}), json.dumps({topic: ends})
+
+
+def kafka_offset_range(spark: SparkSession, bootstrap_servers: str, topic: str,
+                       ranges: Mapping[int, tuple[int, int]],
+                       options: Mapping[str, str] | None = None) -> DataFrame:
+    """Read exactly the records of ``topic`` inside per-partition [start, end) offset ranges."""
+    start, end = offset_specs(topic, ranges)
+    extra = dict(options or {})
+    extra["assign"] = json.dumps({topic: sorted(int(p) for p in ranges)})
+    reader = (spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("startingOffsets", start).option("endingOffsets", end))
+    for k, v in extra.items():
+        reader = reader.option(k, v)
+    return reader.load()
+
+
 def envelope_file_stream(spark: SparkSession, path: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Read Parquet files holding Kafka envelope rows as a stream.

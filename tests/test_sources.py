@@ -37,3 +37,11 @@ def test_export_csv_writes_vectors_as_json_arrays(spark, scratch):
 def test_kafka_stream_uses_the_kafka_source(spark):
     with pytest.raises(AnalysisException, match="(?i)kafka"):
         kafka_stream(spark, "localhost:9092", "payments", max_offsets_per_trigger=100)
+
+
+def test_offset_specs_are_kafka_json():
+    from squall.sources.kafka import offset_specs
+
+    start, end = offset_specs("payments", {3: (10, 200), 0: (0, 5)})
+    assert json.loads(start) == {"payments": {"0": 0, "3": 10}}
+    assert json.loads(end) == {"payments": {"0": 5, "3": 200}}
