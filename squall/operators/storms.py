@@ -66,21 +66,32 @@ def clean_observations(raw: DataFrame) -> DataFrame:
     return typed.where(F.col("nulls_in_row") == 0).drop("nulls_in_row")
 
 
-def lag_consistency(typed: DataFrame) -> DataFrame:
+def lag_consistency(typed: DataFrame, block_seconds: int = 7 * 24 * 3600) -> DataFrame:
     """Rows whose previous-wind or wind-change column disagrees with the track.
 
     ``prev_wind`` is the greatest wind at the storm's latest earlier
     observation time. Repeated observations are first folded to one row per
-    (storm, time), so the window sees each time once; a window per storm is
-    bounded by the track length. Rows without a storm id or time have no
-    previous observation.
+    (storm, time). The previous time is found with a blocked scan, so even a
+    storm holding a large share of all rows is spread over many tasks: a
+    window over each (storm, week) gives the previous time inside the week,
+    and a window over the small per-week summary gives the last time of the
+    storm's earlier weeks. Rows without a storm id or time have no previous
+    observation.
     """
     keyed = typed.where(F.col("storm_id").isNotNull() & F.col("obs_time").isNotNull())
+    block = F.floor(F.unix_seconds(F.col("obs_time")) / F.lit(block_seconds)).alias("block")
     per_time = (keyed.groupBy("storm_id", "obs_time")
-                .agg(F.max("MaximumWind").alias("wind_at_time")))
-    track = Window.partitionBy("storm_id").orderBy("obs_time")
-    prev = per_time.select("storm_id", "obs_time",
-                           F.lag("wind_at_time").over(track).alias("prev_wind"))
+                .agg(F.max("MaximumWind").alias("wind_at_time"))
+                .select("storm_id", "obs_time", block,
+                        F.struct("obs_time", "wind_at_time").alias("obs")))
+    in_block = per_time.withColumn(
+        "prev_in_block", F.lag("obs").over(Window.partitionBy("storm_id", "block").orderBy("obs_time")))
+    summary = per_time.groupBy("storm_id", "block").agg(F.max_by("obs", "obs_time").alias("last"))
+    carry = summary.select("storm_id", "block", F.lag("last").over(
+        Window.partitionBy("storm_id").orderBy("block")).alias("prev_block_last"))
+    prev = (in_block.join(carry, ["storm_id", "block"], "left")
+            .select("storm_id", "obs_time",
+                    F.coalesce("prev_in_block", "prev_block_last")["wind_at_time"].alias("prev_wind")))
     joined = typed.join(prev, ["storm_id", "obs_time"], "left")
     wind_p_ok = F.col("MaximumWind_p").eqNullSafe(F.col("prev_wind"))
     diff_ok = F.coalesce(F.col("diff") == (F.col("MaximumWind") - F.col("MaximumWind_p")),

@@ -72,3 +72,12 @@ def test_feature_vectors_follow_slot_order(spark, odd_dir):
             row = clean[r._c0]
             want = [index[row.Status] if s == "StatusInt" else float(row[s]) for s in slots]
             assert r.features == want
+
+
+def test_lag_consistency_block_size_does_not_change_result(spark, odd_dir):
+    from squall.operators.storms import lag_consistency, typed_observations
+
+    typed = typed_observations(storms.raw_observations(spark, odd_dir))
+    a = sorted(tuple(r) for r in lag_consistency(typed).collect())
+    b = sorted(tuple(r) for r in lag_consistency(typed, block_seconds=6 * 3600).collect())
+    assert a == b and a
