@@ -23,6 +23,7 @@ LANDING = "payment_landing"
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The payment topic as Kafka envelope rows, spread over all cores when it is one small file."""
     return read_table(spark, base_dir, MESSAGES, spread_by=("partition", "offset"))
 
 
@@ -42,62 +43,77 @@ def payment_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def payment_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per topic partition and outcome (quarantine reason or ledger): a data-quality report."""
     return reports.payment_outcome_counts(classify_envelopes(messages(spark, base_dir)))
 
 
 def preview_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 20 routed payments in topic order, with partition and offset."""
     return reports.preview_payments(routed(spark, base_dir, keep=("partition", "offset")))
 
 
 def first_routed_payment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Partition, offset and ledger of the first routed payment in topic order."""
     return reports.first_routed_payment(routed(spark, base_dir, keep=("partition", "offset")))
 
 
 def ledger_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routed payments and summed amounts per ledger and indicator text."""
     return reports.ledger_totals(routed(spark, base_dir, keep=()))
 
 
 def ledger_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day of record time and ledger: payments, amount total and distinct debit accounts."""
     return reports.ledger_daily_totals(routed(spark, base_dir))
 
 
 def debit_account_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per debit account: payments per ledger and first/last record time."""
     return reports.debit_account_activity(routed(spark, base_dir))
 
 
 def top_debit_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 debit accounts with the most routed payments."""
     return reports.top_debit_accounts(routed(spark, base_dir, keep=()))
 
 
 def sort_code_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments and amounts per (debit sort code, credit sort code), codes trimmed of spaces."""
     return reports.sort_code_flows(routed(spark, base_dir, keep=()))
 
 
 def partition_offset_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition: records, offset range, missing offsets and repeated records."""
     return reports.partition_offset_audit(messages(spark, base_dir))
 
 
 def late_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records more than ten minutes older than the high water of earlier offsets in their partition."""
     return reports.late_records(messages(spark, base_dir))
 
 
 def payload_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which top-level keys the payloads carry, and how often as JSON null or non-string."""
     return reports.payload_key_report(decode_payload(messages(spark, base_dir), keep=()))
 
 
 def distinct_debit_accounts_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct debit accounts per UTC day and ledger."""
     return reports.distinct_debit_accounts_approx(routed(spark, base_dir))
 
 
 def amount_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile amount per ledger."""
     return reports.amount_quantiles_approx(routed(spark, base_dir, keep=()))
 
 
 def heavy_debit_accounts_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Debit accounts with at least 1% of routed payments, from one sketch pass."""
     return reports.heavy_debit_accounts_approx(routed(spark, base_dir, keep=()))
 
 
 def landing_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed file: lines, outcomes per reason and how often the file was listed."""
     return reports.landing_file_audit(
         read_table(spark, base_dir, LANDING, spread_by=("file_name", "modified")))
 

@@ -43,56 +43,69 @@ def persisted(df: DataFrame):
 
 
 def raw_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labelled storm observation file as read (text columns still text)."""
     return read_table(spark, base_dir, OBSERVATIONS, spread_by=("_c0",))
 
 
 def clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned training observations: text converted to numbers, incomplete rows dropped."""
     return ops.clean_observations(raw_observations(spark, base_dir))
 
 
 def clean_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The file to score, cleaned the same way (it has no rapid_int label)."""
     return ops.clean_observations(read_table(spark, base_dir, SCORING, spread_by=("_c0",)))
 
 
 # ---------------------------------------------------------------- cleaning and reports
 
 def storm_typed_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every observation with text columns converted and its count of nulls."""
     return ops.typed_observations(raw_observations(spark, base_dir))
 
 
 def storm_clean_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cleaned observations every storm model starts from."""
     return clean(spark, base_dir)
 
 
 def storm_lag_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows whose previous-wind or wind-change columns disagree with the track."""
     return ops.lag_consistency(ops.typed_observations(raw_observations(spark, base_dir)))
 
 
 def storm_duplicate_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(storm, time) pairs recorded more than once, and whether the copies agree."""
     return ops.duplicate_observations(raw_observations(spark, base_dir))
 
 
 def storm_track_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per storm: distinct times, first and last time, peak wind, declared length."""
     return ops.track_summary(raw_observations(spark, base_dir))
 
 
 def strongest_storms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten storms with the highest peak wind among cleaned rows."""
     return ops.strongest_storms(clean(spark, base_dir))
 
 
 def rapid_int_rate_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of rapid intensification per Status text."""
     return ops.rapid_int_rate_by_status(clean(spark, base_dir))
 
 
 def feature_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of each numeric feature."""
     return ops.feature_summary(clean(spark, base_dir))
 
 
 def feature_label_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of each numeric feature with rapid_int."""
     return ops.feature_label_correlation(clean(spark, base_dir))
 
 
 def feature_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quartiles of each numeric feature."""
     return ops.feature_quantiles_approx(clean(spark, base_dir))
 
 
@@ -103,29 +116,35 @@ def eval_auc_by_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def status_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status categories numbered by falling frequency, the encoding both models use."""
     rows = clean(spark, base_dir)
     return status_index_table(spark, rows, fit_status_index(rows))
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hash bucket (0-99) and train/test split of every cleaned row."""
     return with_split(clean(spark, base_dir)).select("_c0", "bucket", "split")
 
 
 def majority_class_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy of always predicting the most frequent training value, per label."""
     return ev.majority_class_accuracy(with_split(clean(spark, base_dir)), ("Status", "rapid_int"))
 
 
 def intensification_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 18-slot feature vector of the intensification model per row."""
     rows = clean(spark, base_dir)
     indexed = fit_status_index(rows).transform(rows)
     return feature_arrays(indexed, INTENSIFICATION_SLOTS)
 
 
 def status_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 18-slot feature vector of the Status model per row."""
     return feature_arrays(clean(spark, base_dir), STATUS_SLOTS)
 
 
 def status_frequency_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status frequencies of the training and scoring files side by side."""
     train = clean(spark, base_dir)
     index = status_index_table(spark, train, fit_status_index(train))
     score = clean_scoring(spark, base_dir)
@@ -133,6 +152,7 @@ def status_frequency_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unseen_status_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows to score whose Status never occurs in cleaned training data."""
     return ops.unseen_status_rows(clean(spark, base_dir), clean_scoring(spark, base_dir))
 
 
@@ -175,16 +195,19 @@ def intensification_model_folder(spark: SparkSession, base_dir: str, refit: bool
 
 
 def storm_intensification_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out predictions of the rapid-intensification forest."""
     folder = intensification_model_folder(spark, base_dir)
     return spark.read.parquet(f"{folder}/predictions").select(
         "_c0", "rapid_int", "prediction", "probability")
 
 
 def intensification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test AUC and accuracy of the rapid-intensification forest."""
     return spark.read.parquet(f"{intensification_model_folder(spark, base_dir)}/metrics")
 
 
 def forest_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Importance of each feature slot in the rapid-intensification forest."""
     forest = load_model(f"{intensification_model_folder(spark, base_dir)}/model").stages[-1]
     imp = forest.featureImportances.toArray()
     return spark.createDataFrame(
@@ -215,16 +238,19 @@ def status_model_folder(spark: SparkSession, base_dir: str, refit: bool = False)
 
 
 def storm_status_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out predictions of the Status forest."""
     folder = status_model_folder(spark, base_dir)
     return spark.read.parquet(f"{folder}/predictions").select(
         "_c0", "Status", "label", "prediction", "probability")
 
 
 def status_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out Status forest predictions counted per true and predicted class."""
     return ev.confusion_matrix(storm_status_model(spark, base_dir))
 
 
 def status_one_vs_rest_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-versus-rest AUC of the Status forest for each class in the test rows."""
     return spark.read.parquet(f"{status_model_folder(spark, base_dir)}/one_vs_rest_auc")
 
 
@@ -279,11 +305,13 @@ def _fit_linear(spark: SparkSession, base_dir: str, model: str):
 
 
 def linear_regression_rapid_int(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out predictions of least squares on the intensification features."""
     _, test = _fit_linear(spark, base_dir, "rapid_int")
     return test.select("_c0", "rapid_int", "prediction")
 
 
 def linear_regression_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out predictions of least squares for the Status index."""
     _, test = _fit_linear(spark, base_dir, "status")
     return test.select("_c0", "label", "prediction")
 
@@ -299,12 +327,14 @@ def _regression_metrics(test: DataFrame, label_col: str, model: str) -> DataFram
 
 
 def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RMSE and R-squared of both least-squares models on held-out rows."""
     a = _regression_metrics(linear_regression_rapid_int(spark, base_dir), "rapid_int", "rapid_int")
     b = _regression_metrics(linear_regression_status(spark, base_dir), "label", "status")
     return a.unionByName(b)
 
 
 def linear_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares weights per feature slot and intercepts of both models."""
     fit_a, _ = _fit_linear(spark, base_dir, "rapid_int")
     fit_b, _ = _fit_linear(spark, base_dir, "status")
     rows = (linear_coefficient_rows(fit_a, INTENSIFICATION_SLOTS, "rapid_int")
@@ -328,16 +358,19 @@ def _logistic_test_predictions(spark: SparkSession, base_dir: str, model: str) -
 
 
 def logistic_regression_rapid_int(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out predictions of the elastic-net logistic model for rapid_int."""
     out = _logistic_test_predictions(spark, base_dir, "rapid_int")
     return out.select("_c0", "rapid_int", "prediction", "probability")
 
 
 def logistic_regression_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out predictions of the multinomial elastic-net logistic model for Status."""
     out = _logistic_test_predictions(spark, base_dir, "status")
     return out.select("_c0", "label", "prediction", "probability")
 
 
 def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coefficient matrices and intercept vectors of both logistic models."""
     m_a, _, _ = _fit_logistic(spark, base_dir, "rapid_int")
     m_b, _, _ = _fit_logistic(spark, base_dir, "status")
     rows = (logistic_coefficient_rows(m_a, INTENSIFICATION_SLOTS, "rapid_int")

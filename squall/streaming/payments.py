@@ -38,11 +38,13 @@ LANDING_DEDUPE_DELAY = "1 day"
 
 def topic_stream(spark: SparkSession, base_dir: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The payment topic table read as a stream of arriving files."""
     return table_stream(spark, base_dir, MESSAGES, ENVELOPE_SCHEMA, max_files_per_trigger)
 
 
 def landing_stream(spark: SparkSession, base_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """The catalogued landing lines read as a stream of arriving files."""
     return table_stream(spark, base_dir, LANDING, LANDING_SCHEMA, max_files_per_trigger)
 
 
@@ -70,6 +72,7 @@ def start_route_sinks(envelopes: DataFrame, csv_dir: str, checkpoint_dir: str,
 
 
 def payments_stream_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Route the topic as a stream to the console and a CSV folder; return the CSV rows."""
     run = run_folder(spark, "payments_stream_route")
     await_all(start_route_sinks(topic_stream(spark, base_dir), f"{run}/routed",
                                 f"{run}/checkpoints", AVAILABLE_NOW))
@@ -99,16 +102,19 @@ def _read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def payments_ledger_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the topic and write the Sap ledger per micro-batch as CSV; return the files' rows."""
     run = _ledger_files_run(spark, base_dir, "per_row")
     return _read_ledger_csv(spark, f"{run}/ledger")
 
 
 def payments_first_row_ledger_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-row routing: write a whole micro-batch when its first payment is Sap."""
     run = _ledger_files_run(spark, base_dir, "first_row")
     return _read_ledger_csv(spark, f"{run}/ledger")
 
 
 def payments_batch_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-micro-batch audit rows of the ledger-file stream."""
     run = _ledger_files_run(spark, base_dir, "per_row")
     return spark.read.parquet(f"{run}/audit").select("batch_id", "batch_time", "rows",
                                                      "leading_ledger")
@@ -122,6 +128,7 @@ def start_ledger_folders(envelopes: DataFrame, out_dir: str, checkpoint: str,
 
 
 def payments_ledger_folders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the topic into one folder per ledger; return the rows read back."""
     run = run_folder(spark, "ledger_folders")
     await_all([start_ledger_folders(topic_stream(spark, base_dir), f"{run}/ledgers",
                                     f"{run}/checkpoint", AVAILABLE_NOW)])
@@ -153,6 +160,7 @@ def start_landing_route(lines: DataFrame, csv_dir: str, checkpoint: str,
 
 
 def payments_file_stream_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Route landed JSON lines as a stream into a CSV folder; return the rows."""
     run = run_folder(spark, "file_stream_route")
     await_all([start_landing_route(landing_stream(spark, base_dir), f"{run}/routed",
                                    f"{run}/checkpoint", AVAILABLE_NOW)])
@@ -169,6 +177,7 @@ def start_two_source_route(envelopes: DataFrame, lines: DataFrame, csv_dir: str,
 
 
 def payments_two_source_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Route the topic and the landing folder as one stream, tagged by source."""
     from pyspark.sql import types as T
 
     run = run_folder(spark, "two_source_route")
@@ -209,6 +218,7 @@ def _with_batch_id(log_dir: str):
 
 
 def ledger_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly routed payments per ledger, updated as batches arrive (latest counts)."""
     run = run_folder(spark, "hourly_counts")
     await_all([start_hourly_counts(topic_stream(spark, base_dir), f"{run}/updates",
                                    f"{run}/checkpoint", AVAILABLE_NOW)])
@@ -232,6 +242,7 @@ def start_hourly_counts_watermarked(envelopes: DataFrame, out_dir: str, checkpoi
 
 
 def ledger_hourly_counts_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly counts finalised by a 10-minute watermark; late records dropped."""
     from pyspark.sql import types as T
 
     run = run_folder(spark, "hourly_counts_watermarked")
@@ -267,6 +278,7 @@ def start_dedupe(envelopes: DataFrame, log_dir: str, checkpoint: str,
 
 
 def dedupe_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First record and number of copies of every distinct (key, value) message."""
     run = run_folder(spark, "dedupe_messages")
     await_all([start_dedupe(topic_stream(spark, base_dir), f"{run}/updates",
                             f"{run}/checkpoint", AVAILABLE_NOW)])
@@ -293,6 +305,7 @@ def start_account_sessions(envelopes: DataFrame, state_dir: str, checkpoint: str
 
 
 def account_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-account activity sessions (30 quiet minutes) maintained by a stream."""
     from pyspark.sql import types as T
 
     run = run_folder(spark, "account_sessions")

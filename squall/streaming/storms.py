@@ -30,6 +30,7 @@ def start_stream_scoring(observations: DataFrame, model_path: str, out_dir: str,
 
 
 def storm_stream_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the file to score as a stream with the saved intensification model; return the rows."""
     model_path = f"{intensification_model_folder(spark, base_dir)}/model"
     schema = read_table(spark, base_dir, SCORING).schema
     run = run_folder(spark, "storm_stream_scoring")
