@@ -22,9 +22,7 @@ def exact_auc(df: DataFrame, score: Column, is_positive: Column) -> tuple[int, i
         p, n = int(counts["p"]), int(counts["n"])
         if p == 0 or n == 0:
             return p, n, None
-        auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
-                                            metricName="areaUnderROC", numBins=0).evaluate(scored)
-        return p, n, float(auc)
+        return p, n, _roc_auc(scored)
     finally:
         scored.unpersist()
 
@@ -42,16 +40,44 @@ def confusion_matrix(predictions: DataFrame, label_col: str = "label",
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def _roc_auc(scored: DataFrame) -> float:
+    return float(BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
+                                               metricName="areaUnderROC", numBins=0)
+                 .evaluate(scored))
+
+
 def one_vs_rest_auc(spark: SparkSession, predictions: DataFrame, labels: list[str],
-                    label_col: str = "label", probability_col: str = "probability") -> DataFrame:
-    """Per class present among the labels: positives, negatives, AUC of probability[c]."""
-    present = sorted(r[0] for r in predictions.select(label_col).distinct().collect())
-    rows = []
-    for c in present:
-        idx = int(c)
-        p, n, auc = exact_auc(predictions, F.col(probability_col)[idx], F.col(label_col) == c)
-        status = labels[idx] if idx < len(labels) else None
-        rows.append((float(c), status, p, n, auc))
+                    label_col: str = "label", probability_col: str = "probability",
+                    parallel: int = 4) -> DataFrame:
+    """Per class present among the labels: positives, negatives, AUC of probability[c].
+
+    Class counts come from one aggregation; the per-class ROC computations
+    (each a distributed sort, no binning) run as concurrent Spark jobs over
+    predictions cached once.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    cached = predictions.select(F.col(label_col).cast("double").alias("y"),
+                                F.col(probability_col).alias("p")).cache()
+    try:
+        counts = {r["y"]: r["n"] for r in cached.groupBy("y").agg(F.count(F.lit(1)).alias("n"))
+                  .collect()}
+        total = sum(counts.values())
+        present = sorted(counts)
+
+        def auc_for(c: float):
+            if counts[c] == total:
+                return None
+            scored = cached.select(F.col("p")[int(c)].alias("score"),
+                                   (F.col("y") == F.lit(c)).cast("double").alias("label"))
+            return _roc_auc(scored)
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            aucs = list(pool.map(auc_for, present))
+    finally:
+        cached.unpersist()
+    rows = [(float(c), labels[int(c)] if int(c) < len(labels) else None, int(counts[c]),
+             int(total - counts[c]), auc) for c, auc in zip(present, aucs)]
     return spark.createDataFrame(rows, "label double, Status string, positives bigint, "
                                        "negatives bigint, auc double")
 
