@@ -163,7 +163,15 @@ def payload_key_report(decoded: DataFrame, text_col: str = "payload") -> DataFra
     parsed = decoded.select(
         F.from_json(F.col(text_col), "map<string,variant>",
                     {"allowSingleQuotes": "true"}).alias("obj"))
-    entries = parsed.select(F.explode("obj").alias("key_name", "v"))
+    # A key repeated inside one object counts once, with its last value (as when routing).
+    entries = F.map_entries("obj")
+
+    def repeated_later(e, i):
+        rest = F.slice(entries, i + 2, F.size(entries) - i - 1)
+        return F.exists(rest, lambda x: x["key"] == e["key"])
+
+    unique = F.filter(entries, lambda e, i: ~repeated_later(e, i))
+    entries = parsed.select(F.inline(unique).alias("key_name", "v"))
     kind = F.schema_of_variant("v")
     return (entries.groupBy("key_name")
             .agg(F.count(F.lit(1)).alias("messages"),

@@ -175,3 +175,15 @@ def test_late_records_block_size_does_not_change_result(spark, odd_dir):
     a = sorted(tuple(r) for r in late_records(env).collect())
     b = sorted(tuple(r) for r in late_records(env, block_size=16).collect())
     assert a == b and a
+
+
+def test_payload_key_report_counts_a_repeated_key_once(spark):
+    from squall.operators.payment_reports import payload_key_report
+
+    # Payloads made up for the test: a repeated key (last value null), a nested value,
+    # single quotes, and text that is not one object.
+    rows = [('{"NM":"a","NM":null,"x":{"y":1}}',), ("{'NM':'b','amt':5}",), ("[1]",), (None,)]
+    df = spark.createDataFrame(rows, "payload string")
+    got = {r.key_name: (r.messages, r.null_values, r.non_string, r.expected)
+           for r in payload_key_report(df).collect()}
+    assert got == {"NM": (2, 1, 0, True), "x": (1, 0, 1, False), "amt": (1, 0, 1, False)}
