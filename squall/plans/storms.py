@@ -216,7 +216,11 @@ def forest_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def status_model_folder(spark: SparkSession, base_dir: str, refit: bool = False) -> str:
-    """Train (once) the 100-tree Status forest; export test predictions, accuracy and AUCs."""
+    """Train (once) the 100-tree Status forest; export test predictions, accuracy and AUCs.
+
+    Its label index is fitted on all cleaned rows before the split. Nothing scores
+    with this forest later, so only its predictions and metrics are kept.
+    """
     folder = stable_folder(spark, "status_model", table_path(base_dir, OBSERVATIONS))
     if not refit and _exists(spark, f"{folder}/metrics"):
         return folder
@@ -224,8 +228,6 @@ def status_model_folder(spark: SparkSession, base_dir: str, refit: bool = False)
         label_model = fit_status_index(rows, output_col="label").setHandleInvalid("error")
         prepared = prepare_features(rows, STATUS_SLOTS, [label_model])
         forest = fit_forest(train_rows(prepared), "label")
-        save_model(forest_pipeline([label_model, assembler(STATUS_SLOTS)], forest),
-                   f"{folder}/model")
         predictions = vectors_as_arrays(forest.transform(test_rows(prepared)))
         predictions.write.mode("overwrite").parquet(f"{folder}/predictions")
     exported = spark.read.parquet(f"{folder}/predictions")
