@@ -263,3 +263,37 @@ def landing_file_audit(landing: DataFrame) -> DataFrame:
     return counts.select("file_name", "modified", "lines", "routed", "malformed", "incomplete",
                          "invalid_sort_code",
                          (F.col("rows") / F.col("lines")).cast("bigint").alias("listings"))
+
+
+# Forms of sort-code text, checked in this order; the first match names the form.
+SORT_CODE_FORMS = (
+    ("standard", r"^([0-9]{3}|[0-9]{6})\z"),
+    ("nonstandard_length", r"^[0-9]+\z"),
+    ("padded", r"^ +[0-9]+ *\z|^[0-9]+ +\z"),
+    ("signed", r"^ *[+-][0-9]+ *\z"),
+    ("empty", r"^ *\z"),
+    ("hex", r"^0[xX][0-9a-fA-F]+\z"),
+    ("non_ascii_digits", r"^\s*\p{Nd}+\s*\z"),
+    ("separators", r"^[0-9]+([-._ ][0-9]+)+\z"),
+)
+
+
+def sort_code_forms(classified: DataFrame) -> DataFrame:
+    """Count the text forms of both sort codes of every complete message.
+
+    Complete messages are those that reach the sort-code check (routed or
+    rejected for an invalid code). ``valid`` tells whether the form passes the
+    routing rule; anything matching no listed form is ``text``.
+    """
+    from squall.functions.payments import sort_code_valid
+
+    complete = classified.where(F.col("reason").isNull()
+                                | (F.col("reason") == F.lit("invalid_sort_code")))
+    codes = complete.select(F.inline(F.array(
+        F.struct(F.lit("DebitSortCode").alias("field"), F.col("DebitSortCode").alias("code")),
+        F.struct(F.lit("CreditSortCode").alias("field"), F.col("CreditSortCode").alias("code")))))
+    form = F.lit("text")
+    for name, pattern in reversed(SORT_CODE_FORMS):
+        form = F.when(F.col("code").rlike(pattern), F.lit(name)).otherwise(form)
+    return (codes.groupBy("field", form.alias("form"), sort_code_valid(F.col("code")).alias("valid"))
+            .agg(F.count(F.lit(1)).alias("records")))

@@ -118,6 +118,11 @@ def landing_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, LANDING, spread_by=("file_name", "modified")))
 
 
+def sort_code_form_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text forms of the sort codes of complete messages, with their validity: a data-quality report."""
+    return reports.sort_code_forms(classify_envelopes(messages(spark, base_dir)))
+
+
 def topic_offset_ranges(envelopes: DataFrame) -> dict[int, tuple[int, int]]:
     """Whole-partition [earliest, latest + 1) ranges, as a Kafka offset lookup would give.
 

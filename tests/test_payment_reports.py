@@ -187,3 +187,28 @@ def test_payload_key_report_counts_a_repeated_key_once(spark):
     got = {r.key_name: (r.messages, r.null_values, r.non_string, r.expected)
            for r in payload_key_report(df).collect()}
     assert got == {"NM": (2, 1, 0, True), "x": (1, 0, 1, False), "amt": (1, 0, 1, False)}
+
+
+def _python_form(code):
+    import re
+
+    forms = [("standard", r"([0-9]{3}|[0-9]{6})"), ("nonstandard_length", r"[0-9]+"),
+             ("padded", r" +[0-9]+ *|[0-9]+ +"), ("signed", r" *[+-][0-9]+ *"), ("empty", r" *"),
+             ("hex", r"0[xX][0-9a-fA-F]+"), ("non_ascii_digits", r"\s*\d+\s*"),
+             ("separators", r"[0-9]+([-._ ][0-9]+)+")]
+    for name, pattern in forms:
+        if re.fullmatch(pattern, code):
+            return name
+    return "text"
+
+
+def test_sort_code_form_report(spark, odd_dir, truth):
+    want = collections.Counter()
+    for m in truth:
+        if m["reason"] in (None, "invalid_sort_code"):
+            for field in ("DebitSortCode", "CreditSortCode"):
+                code = m["fields"][field]
+                want[(field, _python_form(code), bool(bruteforce.VALID.match(code)))] += 1
+    got = {(r.field, r.form, r.valid): r.records
+           for r in payments.sort_code_form_report(spark, odd_dir).collect()}
+    assert got == dict(want)
