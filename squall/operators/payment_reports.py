@@ -297,3 +297,25 @@ def sort_code_forms(classified: DataFrame) -> DataFrame:
         form = F.when(F.col("code").rlike(pattern), F.lit(name)).otherwise(form)
     return (codes.groupBy("field", form.alias("form"), sort_code_valid(F.col("code")).alias("valid"))
             .agg(F.count(F.lit(1)).alias("records")))
+
+
+# Forms of amount text, checked in this order; the first match names the form.
+AMOUNT_FORMS = (
+    ("whole", r"^[0-9]+\z"),
+    ("negative", r"^-[0-9]+\z"),
+    ("padded", r"^ *-?[0-9]+ *\z"),
+    ("decimal", r"^ *[+-]?[0-9]*\.[0-9]+ *\z"),
+    ("exponent", r"^ *[+-]?[0-9]*\.?[0-9]+[eE][+-]?[0-9]+ *\z"),
+    ("thousands_separator", r"^ *-?[0-9]{1,3}([,.' ][0-9]{3})+ *\z"),
+    ("empty", r"^ *\z"),
+)
+
+
+def amount_forms(routed: DataFrame) -> DataFrame:
+    """Count the text forms of Amount per Ledger, with whether each parses as minor units."""
+    form = F.lit("text")
+    for name, pattern in reversed(AMOUNT_FORMS):
+        form = F.when(F.col("Amount").rlike(pattern), F.lit(name)).otherwise(form)
+    parsed = amount_minor_units(F.col("Amount")).isNotNull()
+    return (routed.groupBy("Ledger", form.alias("form"), parsed.alias("parsed"))
+            .agg(F.count(F.lit(1)).alias("payments")))

@@ -123,6 +123,11 @@ def sort_code_form_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.sort_code_forms(classify_envelopes(messages(spark, base_dir)))
 
 
+def amount_form_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text forms of Amount per ledger among routed payments, and whether each parses."""
+    return reports.amount_forms(routed(spark, base_dir, keep=()))
+
+
 def topic_offset_ranges(envelopes: DataFrame) -> dict[int, tuple[int, int]]:
     """Whole-partition [earliest, latest + 1) ranges, as a Kafka offset lookup would give.
 

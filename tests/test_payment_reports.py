@@ -212,3 +212,21 @@ def test_sort_code_form_report(spark, odd_dir, truth):
     got = {(r.field, r.form, r.valid): r.records
            for r in payments.sort_code_form_report(spark, odd_dir).collect()}
     assert got == dict(want)
+
+
+def test_amount_form_report(spark, odd_dir, routed):
+    import re
+
+    forms = [("whole", r"[0-9]+"), ("negative", r"-[0-9]+"), ("padded", r" *-?[0-9]+ *"),
+             ("decimal", r" *[+-]?[0-9]*\.[0-9]+ *"),
+             ("exponent", r" *[+-]?[0-9]*\.?[0-9]+[eE][+-]?[0-9]+ *"),
+             ("thousands_separator", r" *-?[0-9]{1,3}([,.' ][0-9]{3})+ *"), ("empty", r" *")]
+
+    def form(text):
+        return next((n for n, p in forms if re.fullmatch(p, text, flags=re.ASCII)), "text")
+
+    want = collections.Counter((r["Ledger"], form(r["Amount"]), bruteforce.amount(r["Amount"]) is not None)
+                               for r in routed)
+    got = {(r.Ledger, r.form, r.parsed): r.payments
+           for r in payments.amount_form_report(spark, odd_dir).collect()}
+    assert got == dict(want)
