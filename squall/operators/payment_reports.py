@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -319,3 +319,48 @@ def amount_forms(routed: DataFrame) -> DataFrame:
     parsed = amount_minor_units(F.col("Amount")).isNotNull()
     return (routed.groupBy("Ledger", form.alias("form"), parsed.alias("parsed"))
             .agg(F.count(F.lit(1)).alias("payments")))
+
+
+# DateTime text forms: name, pattern of the text, and how it is read (all times UTC).
+DATETIME_FORMS = (
+    ("iso_utc", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z",
+     "yyyy-MM-dd'T'HH:mm:ssX"),
+    ("space_utc", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
+     "yyyy-MM-dd HH:mm:ssX"),
+    ("day_first_minutes", r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z", "dd/MM/yyyy HH:mmX"),
+    ("epoch_seconds", r"^[0-9]{10}\z", None),
+)
+
+
+def _payment_time(dt: Column, form: Column) -> Column:
+    """DateTime text as an instant, or null when its form has no meaning as a time."""
+    out = F.lit(None).cast("timestamp")
+    for name, _, fmt in reversed(DATETIME_FORMS):
+        if fmt is None:
+            parsed = F.timestamp_seconds(dt.try_cast("bigint"))
+        else:
+            # The Z appended to zone-less forms reads them as UTC in any session time zone.
+            text = dt if name == "iso_utc" else F.concat(dt, F.lit("Z"))
+            parsed = F.try_to_timestamp(text, F.lit(fmt))
+        out = F.when(form == F.lit(name), parsed).otherwise(out)
+    return out
+
+
+def datetime_lag(routed: DataFrame, ts_col: str = "timestamp", ahead_seconds: int = 3600) -> DataFrame:
+    """Per DateTime form: payments, parsed times, and how far the record time trails the payment time.
+
+    ``lag`` is record time minus payment time in seconds; ``over_an_hour`` counts
+    payments stamped more than ``ahead_seconds`` before their record time.
+    """
+    form = F.lit("other")
+    for name, pattern, _ in reversed(DATETIME_FORMS):
+        form = F.when(F.col("DateTime").rlike(pattern), F.lit(name)).otherwise(form)
+    rows = routed.select(form.alias("form"), _payment_time(F.col("DateTime"), form).alias("paid"),
+                         F.col(ts_col).alias("recorded"))
+    lag = (F.unix_micros("recorded") - F.unix_micros("paid")) / F.lit(1_000_000)
+    return (rows.groupBy("form")
+            .agg(F.count(F.lit(1)).alias("payments"),
+                 F.count("paid").alias("parsed"),
+                 F.count_if(lag > F.lit(ahead_seconds)).alias("over_an_hour"),
+                 F.min(lag).alias("min_lag_seconds"),
+                 F.max(lag).alias("max_lag_seconds")))

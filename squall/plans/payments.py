@@ -128,6 +128,11 @@ def amount_form_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.amount_forms(routed(spark, base_dir, keep=()))
 
 
+def datetime_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per DateTime text form: payments, parsed times and lag of record time behind payment time."""
+    return reports.datetime_lag(routed(spark, base_dir))
+
+
 def topic_offset_ranges(envelopes: DataFrame) -> dict[int, tuple[int, int]]:
     """Whole-partition [earliest, latest + 1) ranges, as a Kafka offset lookup would give.
 

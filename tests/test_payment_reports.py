@@ -230,3 +230,35 @@ def test_amount_form_report(spark, odd_dir, routed):
     got = {(r.Ledger, r.form, r.parsed): r.payments
            for r in payments.amount_form_report(spark, odd_dir).collect()}
     assert got == dict(want)
+
+
+def test_datetime_lag_report(spark, odd_dir, routed):
+    import re
+
+    def paid(text):
+        if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z", text, re.ASCII):
+            return "iso_utc", dt.datetime.strptime(text, "%Y-%m-%dT%H:%M:%SZ")
+        if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", text, re.ASCII):
+            return "space_utc", dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+        if re.fullmatch(r"[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}", text, re.ASCII):
+            try:
+                return "day_first_minutes", dt.datetime.strptime(text, "%d/%m/%Y %H:%M")
+            except ValueError:
+                return "day_first_minutes", None
+        if re.fullmatch(r"[0-9]{10}", text, re.ASCII):
+            return "epoch_seconds", dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(text))
+        return "other", None
+
+    groups = collections.defaultdict(list)
+    for r in routed:
+        form, when = paid(r["DateTime"])
+        groups[form].append(None if when is None else (r["timestamp"] - when).total_seconds())
+    got = {r.form: r for r in payments.datetime_lag_report(spark, odd_dir).collect()}
+    assert set(got) == set(groups)
+    for form, lags in groups.items():
+        known = [x for x in lags if x is not None]
+        row = got[form]
+        assert (row.payments, row.parsed) == (len(lags), len(known))
+        assert row.over_an_hour == sum(x > 3600 for x in known)
+        if known:
+            assert abs(row.min_lag_seconds - min(known)) < 1e-6 and abs(row.max_lag_seconds - max(known)) < 1e-6
