@@ -11,10 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.functions.payments import ROUTED_COLUMNS
 from squall.operators import payment_reports as reports
 from squall.operators.routing import (classify_envelopes, decode_payload, quarantined,
-                                      route_envelopes, routed_payments)
+                                      route_envelopes)
 from squall.session import run_folder
 from squall.sources.tables import read_table
 

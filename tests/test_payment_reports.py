@@ -1,6 +1,5 @@
 import collections
 import datetime as dt
-import json
 from decimal import Decimal
 
 import pytest

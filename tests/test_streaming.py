@@ -55,8 +55,6 @@ def test_stream_route_is_batch_route_across_batches_and_restart(spark, odd_dir,
 
 
 def test_ledger_files_replay_empty_and_first_row(spark, scratch):
-    from squall.sources.tables import read_table
-
     schema = "partition int, offset bigint, " + ", ".join(f"{c} string" for c in ROUTED_COLUMNS)
     row = lambda p, o, ledger: (p, o, "Ann", "Debit", "", "1", " 455 ", "2", "3", "x", ledger)
     batch = spark.createDataFrame([row(0, 5, "Unisys"), row(0, 2, "Sap"), row(1, 1, "Sap")], schema)
