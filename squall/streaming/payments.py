@@ -39,13 +39,15 @@ LANDING_DEDUPE_DELAY = "1 day"
 def topic_stream(spark: SparkSession, base_dir: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The payment topic table read as a stream of arriving files."""
-    return table_stream(spark, base_dir, MESSAGES, ENVELOPE_SCHEMA, max_files_per_trigger)
+    return table_stream(spark, base_dir, MESSAGES, ENVELOPE_SCHEMA, max_files_per_trigger,
+                        spread_by=("partition", "offset"))
 
 
 def landing_stream(spark: SparkSession, base_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The catalogued landing lines read as a stream of arriving files."""
-    return table_stream(spark, base_dir, LANDING, LANDING_SCHEMA, max_files_per_trigger)
+    return table_stream(spark, base_dir, LANDING, LANDING_SCHEMA, max_files_per_trigger,
+                        spread_by=("file_name", "modified"))
 
 
 def _read_or_empty(spark: SparkSession, reader, schema) -> DataFrame:

@@ -34,6 +34,7 @@ def storm_stream_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     model_path = f"{intensification_model_folder(spark, base_dir)}/model"
     schema = read_table(spark, base_dir, SCORING).schema
     run = run_folder(spark, "storm_stream_scoring")
-    await_all([start_stream_scoring(table_stream(spark, base_dir, SCORING, schema), model_path,
+    await_all([start_stream_scoring(table_stream(spark, base_dir, SCORING, schema,
+                                                 spread_by=("_c0",)), model_path,
                                     f"{run}/scored", f"{run}/checkpoint", AVAILABLE_NOW)])
     return spark.read.parquet(f"{run}/scored")
