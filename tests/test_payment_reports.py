@@ -261,3 +261,18 @@ def test_datetime_lag_report(spark, odd_dir, routed):
         assert row.over_an_hour == sum(x > 3600 for x in known)
         if known:
             assert abs(row.min_lag_seconds - min(known)) < 1e-6 and abs(row.max_lag_seconds - max(known)) < 1e-6
+
+
+def test_offset_ranges_are_pushed_to_the_scan(spark, data_dir):
+    import contextlib
+    import io
+
+    from squall.operators.payment_reports import offset_range_filter
+
+    raw = spark.read.parquet(f"{data_dir}/payment_messages.parquet")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        offset_range_filter(raw, {3: (10, 200), 5: (0, 7)}).select("partition", "offset", "value").explain()
+    plan = buf.getvalue()
+    assert "GreaterThanOrEqual(offset,10)" in plan and "LessThan(offset,200)" in plan
+    assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in plan
