@@ -35,15 +35,20 @@ def _kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str,
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                  starting_offsets: str = "earliest",
                  max_offsets_per_trigger: int | None = None,
+                 min_partitions: int | None = None,
                  options: Mapping[str, str] | None = None) -> DataFrame:
     """Subscribe to ``topic`` as a stream (needs the spark-sql-kafka package).
 
     ``max_offsets_per_trigger`` bounds each micro-batch so a large backlog is
     consumed in steady slices rather than as one huge first batch.
+    ``min_partitions`` lets Spark split large (or skewed) topic partitions
+    into several tasks, so parsing uses every core without a shuffle.
     """
     extra = dict(options or {})
     if max_offsets_per_trigger:
         extra["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        extra["minPartitions"] = str(min_partitions)
     reader = spark.readStream.format("kafka")
     for k, v in _kafka_options(bootstrap_servers, topic, starting_offsets, extra).items():
         reader = reader.option(k, v)
