@@ -228,3 +228,11 @@ def test_replayed_batch_after_lost_commit_writes_rows_once(spark, odd_dir, scrat
                            if m["reason"] is None and m["Ledger"] == "Sap")
     assert got == want
     assert sorted(r.batch_id for r in spark.read.parquet(f"{scratch}/audit").collect()) == [0, 1]
+
+
+def test_dedupe_matches_reference_sql(spark, odd_dir):
+    from compare import assert_same_rows, duck_rows
+    from squall.plans.sql import reference_sql
+
+    cols, rows = duck_rows(odd_dir, reference_sql("dedupe_messages"))
+    assert_same_rows(sp.dedupe_messages(spark, odd_dir).collect(), rows, cols)
