@@ -147,10 +147,12 @@ def session_state_writer(state_dir: str, key: str = "DebitAccountNumber",
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        cached = [batch.persist()]
         try:
+            batch = cached[0]
             prev = _committed_before(spark, state_dir, batch_id)
             fresh = payment_intervals(batch, key, ts_col, gap_us, bucket_seconds * 1_000_000).persist()
+            cached.append(fresh)
             batch_max = batch.agg(F.max(F.unix_micros(F.col(ts_col))).alias("m")).first()["m"]
             prev_max = None if prev is None else prev[1]
             new_max = max(v for v in (prev_max, batch_max, 0) if v is not None)
@@ -180,6 +182,7 @@ def session_state_writer(state_dir: str, key: str = "DebitAccountNumber",
             if untouched is not None:
                 merged = merged.unionByName(untouched)
             merged = merged.persist()
+            cached.append(merged)
             horizon = F.lit(new_max - late_us)
             is_closed = (F.col("last_us") + F.lit(gap_us)) <= horizon
             merged.where(~is_closed).write.mode("overwrite").parquet(
@@ -191,10 +194,9 @@ def session_state_writer(state_dir: str, key: str = "DebitAccountNumber",
                     f"{state_dir}/reopened/batch_id={batch_id}")
             spark.range(1).select(F.lit(int(new_max)).alias("max_us")).write.mode(
                 "overwrite").parquet(f"{state_dir}/_committed/batch_id={batch_id}")
-            merged.unpersist()
-            fresh.unpersist()
         finally:
-            batch.unpersist()
+            for df in reversed(cached):
+                df.unpersist()
 
     return merge
 
