@@ -125,3 +125,21 @@ def test_routing_plan_parses_once_without_python_or_shuffle(spark, data_dir):
     assert plan.count("from_json") == 1
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_user_rule_routes_row_by_row_and_never_fails(spark):
+    from squall.operators.routing import route_with_user_rule
+
+    # A rule made up for the test: by indicator, with a failure and a refusal.
+    def rule(debit, credit, indicator):
+        if indicator == "Refund":
+            raise ValueError("no ledger for refunds")
+        if indicator == "":
+            return None
+        return "Credits" if indicator == "Credit" else "Debits"
+
+    rows = [(i, _message(ind, "1", "n/a")) for i, ind in enumerate(["Credit", "Debit", "Refund", ""])]
+    rows.append((9, "not json"))
+    classified = classify_messages(spark.createDataFrame(rows, "id int, payload string"))
+    got = {r.id: r.Ledger for r in route_with_user_rule(classified, rule, keep=("id",)).collect()}
+    assert got == {0: "Credits", 1: "Debits"}
