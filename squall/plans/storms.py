@@ -246,6 +246,12 @@ def storm_status_model(spark: SparkSession, base_dir: str) -> DataFrame:
         "_c0", "Status", "label", "prediction", "probability")
 
 
+def status_model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test rows and accuracy of the Status forest, as one row."""
+    return spark.read.parquet(f"{status_model_folder(spark, base_dir)}/metrics").select(
+        "label", "test_rows", "accuracy")
+
+
 def status_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out Status forest predictions counted per true and predicted class."""
     return ev.confusion_matrix(storm_status_model(spark, base_dir))

@@ -125,3 +125,10 @@ def test_reloaded_model_predicts_the_same(spark, data_dir):
         test_rows(storms.clean(spark, data_dir))))
     got = {r._c0: tuple(r.probability) for r in reloaded.select("_c0", "probability").collect()}
     assert got == exported
+
+
+def test_status_model_metrics_agree_with_predictions(spark, data_dir):
+    rows = storms.storm_status_model(spark, data_dir).collect()
+    m = storms.status_model_metrics(spark, data_dir).first()
+    assert m.test_rows == len(rows)
+    assert abs(m.accuracy - np.mean([r.prediction == r.label for r in rows])) < 1e-12
