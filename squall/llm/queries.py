@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm import bpe, packing
+from squall.llm import bpe, packing, paragraph_sketch
 from squall.llm.tables import table
 
 
@@ -44,3 +44,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", F.size("token_ids").cast("long").alias("length"),
                          ids_crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset", "tier", "step_group")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's paragraph fingerprint, and how like it is to an edited version and to the next document."""
+    return paragraph_sketch.compare_with_next(table(spark, folder, "documents"))
