@@ -113,8 +113,8 @@ def encode(df: DataFrame, vocabulary_file: str, text: str = "text", ids: str = "
     """Add the array ``ids`` with the tokens of each whole text; a null or empty text has none."""
     load = _loader(df, vocabulary_file)
 
-    def compute(part: pa.RecordBatch) -> dict[str, object]:
-        texts = Texts(part.column(text))
+    def compute(column: pa.Array) -> dict[str, object]:
+        texts = Texts(column)
         words = Words(texts)
         pieces = load().pieces.lookup(texts, words.hash, words.start, words.end)
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4

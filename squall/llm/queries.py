@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm import bpe, packing, paragraph_sketch
+from squall.llm import bpe, packing, paragraph_sketch, secret_scan
 from squall.llm.tables import table
 
 
@@ -49,3 +49,14 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's paragraph fingerprint, and how like it is to an edited version and to the next document."""
     return paragraph_sketch.compare_with_next(table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: how many stand openly per kind, and all spans with the hidden ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = secret_scan.scan(docs)
+    plain = F.filter("secrets", lambda s: ~s.hidden)
+    counts = [F.size(F.filter(plain, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
+              for kind in secret_scan.KINDS]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.span_list(plain), 256).alias("base_sha256"),
+                        secret_scan.span_list(F.col("secrets")).alias("spans"), "closed_layers")

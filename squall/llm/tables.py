@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from squall.llm.words import slices
 from squall.session import run_folder
@@ -34,7 +35,7 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def add_columns(df: DataFrame, text: str, results: str,
-                compute: Callable[[pa.RecordBatch], dict[str, object]], max_rows: int = 2048) -> DataFrame:
+                compute: Callable[[pa.Array], dict[str, object]], max_rows: int = 2048) -> DataFrame:
     """Add columns that ``compute`` derives from slices of about a megabyte of text.
 
     ``results`` declares the new columns. Input columns of the same names are
@@ -43,16 +44,16 @@ def add_columns(df: DataFrame, text: str, results: str,
     added = T.StructType.fromDDL(results)
     kept = without(df, added.names)
     schema = T.StructType(kept.schema.fields + added.fields)
-    source = df if text in kept.columns else kept.withColumn("text of a replaced column", df[text])
-    column = text if text in kept.columns else source.columns[-1]
-    names = kept.columns
+    column = text if text in kept.columns else "replaced text"
+    source = df.select(*[F.col(f"`{c}`") for c in kept.columns if c != text], F.col(f"`{text}`").alias(column))
+    names, kinds = kept.columns, [to_arrow_type(f.dataType) for f in added.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, column, max_rows):
-                new = compute(part)
+                new = compute(part.column(column))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(c) for c in names] + [pa.array(new[f.name]) for f in added.fields],
+                    [part.column(c) for c in names] + [pa.array(new[f.name], kind) for f, kind in zip(added.fields, kinds)],
                     names=names + added.names)
 
-    return source.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*names, column])]).mapInArrow(run, schema)
+    return source.mapInArrow(run, schema)
