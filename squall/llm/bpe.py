@@ -12,6 +12,7 @@ import hashlib
 import heapq
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -38,39 +39,48 @@ class Vocabulary:
     def __init__(self, spec: str):
         data = json.loads(spec)
         model = data["model"]
-        self.suffix = model["end_of_word_suffix"]
-        self.ids = model["vocab"]
-        self.merges = {tuple(pair): (rank, "".join(pair)) for rank, pair in enumerate(model["merges"])}
+        ids = model["vocab"]
+        self.size = len(ids)
+        self.pairs = [(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]]
+        self.ranks = {a * self.size + b: rank for rank, (a, b, _) in enumerate(self.pairs)}
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.word_pattern = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        strings = {i: s for s, i in [*self.ids.items(), *self.special.items()]}
+        strings = {i: s for s, i in [*ids.items(), *self.special.items()]}
         self.strings = np.array([strings.get(i, "") for i in range(max(strings) + 1)], object)
-        self.characters = byte_characters()
-        self.pieces = PieceCache(self.encode_pieces)
+        self.inner = [ids[c] for c in byte_characters()]
+        self.final = [ids[c + model["end_of_word_suffix"]] for c in byte_characters()]
+        self.pieces = PieceCache(self.encode_pieces, limit=200_000)
+        self.words: dict[str, list[int]] = {}
 
-    def merge(self, symbols: list[str]) -> list[str]:
+    def merge(self, symbols: list[int]) -> list[int]:
         """Merge neighbours, lowest rank first and leftmost among equals, until no merge applies."""
-        merges, n = self.merges, len(symbols)
-        queue = [(found[0], i, found[1]) for i in range(n - 1)
-                 if (found := merges.get((symbols[i], symbols[i + 1])))]
+        ranks, pairs, size, n = self.ranks, self.pairs, self.size, len(symbols)
+        # A queue entry holds the rank above 32 bits of position, so that plain numbers order the queue.
+        queue = [ranks[pair] << 32 | i for i, pair in enumerate([a * size + b for a, b in zip(symbols, symbols[1:])])
+                 if pair in ranks]
         heapq.heapify(queue)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         while queue:
-            _, i, merged = heapq.heappop(queue)
+            entry = heapq.heappop(queue)
+            i = entry & 0xFFFFFFFF
             j = after[i]
-            if not symbols[i] or j >= n or symbols[i] + symbols[j] != merged:
+            left, right, merged = pairs[entry >> 32]
+            if j >= n or symbols[i] != left or symbols[j] != right:
                 continue  # one of the two has been merged since
-            symbols[i], symbols[j] = merged, ""
+            symbols[i], symbols[j] = merged, -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if found := merges.get((merged, symbols[k])):
-                    heapq.heappush(queue, (found[0], i, found[1]))
+                pair = merged * size + symbols[k]
+                if pair in ranks:
+                    heapq.heappush(queue, ranks[pair] << 32 | i)
             h = before[i]
-            if h >= 0 and (found := merges.get((symbols[h], merged))):
-                heapq.heappush(queue, (found[0], h, found[1]))
-        return [s for s in symbols if s]
+            if h >= 0:
+                pair = symbols[h] * size + merged
+                if pair in ranks:
+                    heapq.heappush(queue, ranks[pair] << 32 | h)
+        return [s for s in symbols if s >= 0]
 
     def encode(self, text: str) -> list[int]:
         """Token ids of any text; the strings of special tokens stand for those tokens."""
@@ -83,13 +93,19 @@ class Vocabulary:
             # str.lower treats a final capital sigma by its context; the vocabulary's rule goes letter by letter.
             part = "".join(map(str.lower, part)) if "Σ" in part else part.lower()
             for word in self.word_pattern.findall(part):
-                symbols = [self.characters[b] for b in word.encode()]
-                symbols[-1] += self.suffix
-                out += [self.ids[s] for s in self.merge(symbols)]
+                out += self.words.get(word) or self.encode_word(word)
         return out
 
+    def encode_word(self, word: str) -> list[int]:
+        spelled = word.encode()
+        ids = self.merge([*map(self.inner.__getitem__, spelled[:-1]), self.final[spelled[-1]]])
+        if len(self.words) >= 200_000:
+            self.words.clear()
+        self.words[word] = ids
+        return ids
+
     def encode_pieces(self, pieces: list[str]) -> Iterable[bytes]:
-        return (np.array(self.encode(piece), np.int32).tobytes() for piece in pieces)
+        return (array("i", self.encode(piece)).tobytes() for piece in pieces)
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' vocabulary strings, word-end marks included, with a space between."""
@@ -109,8 +125,12 @@ def _loader(df: DataFrame, vocabulary_file: str):
     return lambda: _vocabulary(digest, shared)
 
 
-def encode(df: DataFrame, vocabulary_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Add the array ``ids`` with the tokens of each whole text; a null or empty text has none."""
+def encode(df: DataFrame, vocabulary_file: str, text: str = "text", ids: str = "token_ids",
+           decoded: str | None = None) -> DataFrame:
+    """Add the array ``ids`` with the tokens of each whole text; a null or empty text has none.
+
+    With ``decoded``, a column of that name gets the text that the tokens spell.
+    """
     load = _loader(df, vocabulary_file)
 
     def compute(column: pa.Array) -> dict[str, object]:
@@ -119,9 +139,13 @@ def encode(df: DataFrame, vocabulary_file: str, text: str = "text", ids: str = "
         pieces = load().pieces.lookup(texts, words.hash, words.start, words.end)
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
         bounds = np.concatenate(([0], np.cumsum(sizes)))[words.first].astype(np.int32)
-        return {ids: pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(pieces), np.int32))}
+        flat = np.frombuffer(b"".join(pieces), np.int32)
+        new: dict[str, object] = {ids: pa.ListArray.from_arrays(bounds, flat)}
+        if decoded:
+            new[decoded] = [load().decode(flat[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        return new
 
-    return add_columns(df, text, f"`{ids}` array<int>", compute)
+    return add_columns(df, text, f"`{ids}` array<int>" + (f", `{decoded}` string" if decoded else ""), compute)
 
 
 def decode(df: DataFrame, vocabulary_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:

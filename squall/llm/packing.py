@@ -3,66 +3,38 @@
 from __future__ import annotations
 
 import hashlib
-import re
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squall.llm.words import PieceCache, Texts, Words, slices
+from squall.llm.bpe import byte_characters
+from squall.llm.words import slices
 
-#: White space besides that of ``Words``, in UTF-8; the splitting pattern may join it to a neighbouring run.
-_OTHER_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class Encoder:
-    """Token ids of whole texts from a public byte-level tokenizer, each distinct piece encoded once.
+def byte_level_encoding(spec: str) -> tiktoken.Encoding:
+    """A public byte-level tokenizer's JSON text as an encoding that works several times as fast.
 
-    A piece is a word with the white space before it. The tokenizer's pattern
-    never lets a token span two pieces, unless a word ends in unusual white
-    space; such texts are encoded in one go.
+    The ids are the same, because such a vocabulary numbers its tokens in the order of their merges.
     """
-
-    def __init__(self, spec: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.pieces = PieceCache(self._encode)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def __call__(self, column: pa.Array) -> list[np.ndarray]:
-        texts = Texts(column)
-        words = Words(texts)
-        # Each piece starts where the last word ended; white space at a text's end is a piece of its own.
-        first, last = texts.bounds[:-1], texts.bounds[1:]
-        start = np.insert(words.end, words.first[:-1], first)
-        end = np.insert(words.end, words.first[1:], last)
-        pieces = self.pieces.lookup(texts, words.span_hash(start, end), start, end)
-        bounds = words.first + np.arange(len(words.first))
-        raw = texts.bytes.tobytes()
-        unusual = _OTHER_SPACE.search(raw)
-        out = []
-        for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-            if unusual and _OTHER_SPACE.search(text := raw[first[i]:last[i]]):
-                ids = self._encode([text.decode()])[0]
-            else:
-                ids = b"".join(pieces[a:b])
-            out.append(np.frombuffer(ids, "<u4"))
-        return out
+    data = json.loads(spec)
+    values = {character: bytes([value]) for value, character in enumerate(byte_characters())}
+    ranks = {b"".join(values[c] for c in token): i for token, i in data["model"]["vocab"].items()}
+    special = {token["content"]: token["id"] for token in data["added_tokens"]}
+    return tiktoken.Encoding("byte level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 @lru_cache(maxsize=2)
-def _encoder(digest: str, shared) -> Encoder:
-    return Encoder(shared.value)
+def _encoding(digest: str, shared) -> tiktoken.Encoding:
+    return byte_level_encoding(shared.value)
 
 
 class Tiers:
@@ -151,7 +123,7 @@ def pack(df: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "t
     end = np.array([end_id], "<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(digest, shared)
+        encoding = _encoding(digest, shared)
         tiers = Tiers(lengths, TaskContext.get().partitionId() << 40)
 
         def packed() -> pa.RecordBatch:
@@ -169,7 +141,8 @@ def pack(df: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "t
         for batch in batches:
             key_type = batch.schema.field("key").type
             for part in slices(batch, "text"):
-                for name, ids in zip(part.column("key").to_pylist(), encoder(part.column("text"))):
+                for name, value in zip(part.column("key").to_pylist(), part.column("text").to_pylist()):
+                    ids = encoding.encode_to_numpy(value or "", allowed_special="all")
                     tiers.add(name, np.concatenate((ids, end)))
                 yield packed()
         if key_type is not None:

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm import bpe, packing, paragraph_sketch, secret_scan
+from squall.llm import bpe, near_duplicates, packing, paragraph_sketch, secret_scan
 from squall.llm.tables import table
 
 
@@ -23,10 +23,8 @@ def tokenizer(name: str) -> str:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's token ids and of the text they decode to."""
-    vocabulary = tokenizer("word_bpe_49k.json")
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    done = bpe.decode(bpe.encode(docs, vocabulary).drop("text"), vocabulary)
-    return done.select(
+    return bpe.encode(docs, tokenizer("word_bpe_49k.json"), decoded="decoded").select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -56,7 +54,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     found = secret_scan.scan(docs)
     plain = F.filter("secrets", lambda s: ~s.hidden)
-    counts = [F.size(F.filter(plain, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform(plain, lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in secret_scan.KINDS]
     return found.select("doc_id", *counts, F.sha2(secret_scan.span_list(plain), 256).alias("base_sha256"),
                         secret_scan.span_list(F.col("secrets")).alias("spans"), "closed_layers")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near-duplicates by runs of four words, and whether it leads the group."""
+    return near_duplicates.find(table(spark, folder, "documents"), size=4)

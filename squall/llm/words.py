@@ -116,9 +116,10 @@ def windows(words: Words, size: int, short: bool) -> tuple[np.ndarray, np.ndarra
     at = np.arange(bounds[-1]) + np.repeat(words.first[:-1] - bounds[:-1], per_text)
     last = np.repeat(words.first[1:], per_text)
     padded = np.concatenate((words.hash, np.zeros(size, np.uint64)))
+    steps = np.arange(1, size + 1, dtype=np.uint64) * _BASE
     total = np.zeros(len(at), np.uint64)
     for k in range(size):
-        part = mix(padded[at + k] + np.uint64(k + 1) * _BASE)
+        part = mix(padded[at + k] + steps[k])
         total += part if not short else np.where(at + k < last, part, np.uint64(0))
     return mix(total), at, bounds
 

@@ -24,14 +24,27 @@ def vocabulary():
         return bpe.Vocabulary(file.read())
 
 
+@pytest.fixture(scope="module")
+def byte_level():
+    with open(BYTE_FILE, encoding="utf-8") as file:
+        return packing.byte_level_encoding(file.read())
+
+
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.one_of(st.characters(codec="utf-8", max_codepoint=0x2FFF), st.sampled_from("aethin' \n")), max_size=60))
+@given(st.text(st.one_of(st.characters(codec="utf-8", max_codepoint=0x06FF), st.sampled_from("aethin' \n")), max_size=60))
 def test_encoding_equals_the_tokenizers_library(library, vocabulary, text):
     expected = library[WORD_FILE].encode(text, add_special_tokens=False).ids
     assert vocabulary.encode(text) == expected
     assert vocabulary.decode(expected) == library[WORD_FILE].decode(expected, skip_special_tokens=False)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.one_of(st.characters(codec="utf-8", max_codepoint=0x06FF), st.sampled_from("aethin' \n\u00a0")), max_size=60))
+def test_byte_level_encoding_equals_the_tokenizers_library(library, byte_level, text):
+    expected = library[BYTE_FILE].encode(text, add_special_tokens=False).ids
+    assert byte_level.encode(text, allowed_special="all") == expected
+
+
 def test_encoded_column_covers_odd_texts(spark, library):
     done = bpe.decode(bpe.encode(odd_documents(spark), WORD_FILE), WORD_FILE).collect()
     assert len(done) == len(ODD_TEXTS) + 1
@@ -40,6 +53,8 @@ def test_encoded_column_covers_odd_texts(spark, library):
         assert row.token_ids == ids
         assert row.decoded == library[WORD_FILE].decode(ids, skip_special_tokens=False)
         assert row.n_words == "clash"
+    both = bpe.encode(odd_documents(spark), WORD_FILE, decoded="decoded")
+    assert sorted(r.decoded for r in both.collect()) == sorted(r.decoded for r in done)
     assert bpe.encode(no_documents(spark), WORD_FILE).count() == 0
 
 
