@@ -83,7 +83,8 @@ def _neighbours(distinct: DataFrame, least: int) -> DataFrame:
                 part = batch.slice(at, 2000)
                 rows = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8).reshape(-1, HASHES)
                 for tree, order in enumerate(_ORDERS):
-                    places = np.concatenate((np.full((len(rows), 1), tree, np.uint8), rows[:, order]), axis=1)
+                    places = np.full((len(rows), HASHES + 1), tree, np.uint8)
+                    places[:, 1:] = rows[:, order]
                     offsets = pa.py_buffer((np.arange(len(rows) + 1) * (HASHES + 1)).astype(np.int32))
                     yield pa.RecordBatch.from_arrays(
                         [part.column("id"), pa.Array.from_buffers(pa.binary(), len(rows), [None, offsets, pa.py_buffer(places)])],
