@@ -115,14 +115,33 @@ def _neighbours(distinct: DataFrame, least: int) -> DataFrame:
     return pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.first("same").alias("same"))
 
 
-def _toward_centres(near: DataFrame) -> DataFrame:
-    """Pair each document with the most central ones within a few steps of ``near`` pairs.
+def _toward_centres(near: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Pair each document with its closest neighbour and the most central ones within a few steps.
 
-    A document is the more central the better its neighbours agree with it.
+    Copies of an original differ from it in different places, so most bytes that
+    its neighbours have in common are the original's. A document is the more central
+    the more of these it has. It has a bounded number of neighbours.
     """
+    kind = distinct.schema["id"].dataType.simpleString()
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, HASHES)
+            scores = []
+            for signature, others in zip(own, batch.column("others").to_pylist()):
+                around = np.frombuffer(b"".join(others), np.uint8).reshape(-1, HASHES)
+                # The middle of the sorted bytes is the one that most have, if there is such a byte.
+                usual = np.sort(around, axis=0)[len(around) // 2]
+                scores.append(int(np.count_nonzero(usual == signature)))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("closest"), pa.array(scores, pa.int32())],
+                                             names=["id", "closest", "score"])
+
     both = near.union(near.select("b", "a", "same"))
-    best = saved(both.groupBy("a").agg(F.avg("same").alias("score"), F.max_by("b", "same").alias("closest"))
-                 .select(F.col("a").alias("id"), "closest", F.struct("score", F.col("a").alias("id")).alias("centre")), "centres")
+    around = (both.join(distinct.select(F.col("id").alias("b"), "signature"), "b")
+              .groupBy("a").agg(F.collect_list("signature").alias("others"), F.max_by("b", "same").alias("closest")))
+    best = saved(distinct.join(around, distinct["id"] == around["a"]).select("id", "signature", "others", "closest")
+                 .mapInArrow(scored, f"id {kind}, closest {kind}, score int")
+                 .select("id", "closest", F.struct("score", "id").alias("centre")), "centres")
     pairs = best.select(F.col("id").alias("a"), F.col("closest").alias("b"))
     for _ in range(CLIMBS):
         seen = both.join(best.select(F.col("id").alias("b"), "centre"), "b").groupBy("a").agg(F.max("centre").alias("found"))
@@ -179,7 +198,7 @@ def find(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
 
     sets = saved(add_columns(docs.join(involved, "key", "left_semi"), "text", "shingles binary", shingles)
                  .select(F.col("key").alias("id"), "shingles").dropDuplicates(["id"]), "shingles")
-    links = saved(_confirmed(_toward_centres(near), sets, percent), "links")
+    links = saved(_confirmed(_toward_centres(near, distinct), sets, percent), "links")
     groups = saved(components(links), "groups")
     # Only pairs between different groups can still change anything.
     a, b = groups.toDF("a", "group_a"), groups.toDF("b", "group_b")

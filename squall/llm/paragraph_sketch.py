@@ -25,6 +25,7 @@ from squall.llm.words import Texts, Words, mix, slices
 TABLES = 3
 CELLS = 5
 GROWTH = 4
+PEELS = 64
 _CHECK = np.uint64(0xFFFF)
 
 
@@ -100,7 +101,8 @@ def differences(a: Paragraphs, b: Paragraphs) -> tuple[np.ndarray, np.ndarray, n
         count, total = _filled(owner, digest, sign, len(names), cells)
         peeled = []
         at = np.flatnonzero(np.abs(count) == 1)
-        while len(at):
+        # Peeling takes a few rounds. It could go round forever on a sum that passes for a digest by chance.
+        for _ in range(PEELS):
             value = total[at] * count[at].astype(np.uint64)
             alone = (mix(value & ~_CHECK) & _CHECK) == (value & _CHECK)
             at, value = at[alone], value[alone]
