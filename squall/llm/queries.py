@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm import bpe, near_duplicates, packing, paragraph_sketch, secret_scan
+from squall.llm import bpe, near_duplicates, outliers, packing, paragraph_sketch, secret_scan
 from squall.llm.tables import table
 
 
@@ -64,3 +64,16 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near-duplicates by runs of four words, and whether it leads the group."""
     return near_duplicates.find(table(spark, folder, "documents"), size=4)
+
+
+def with_quality(documents: DataFrame) -> DataFrame:
+    """Add counts, ``base_failed`` and ``kept``: enough words, little repetition, and typical statistics."""
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    judged = outliers.judge(documents)
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("typical"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts and whether the quality rules keep it."""
+    return with_quality(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
