@@ -10,10 +10,11 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm import bpe, near_duplicates, outliers, packing, paragraph_sketch, secret_scan
+from squall.llm import (bpe, language, near_duplicates, outliers, packing, paragraph_sketch, secret_scan,
+                        url_filter)
 from squall.llm.tables import table
 
 
@@ -77,3 +78,29 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts and whether the quality rules keep it."""
     return with_quality(table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def language_model(documents: DataFrame) -> language.Model:
+    """Centroids learned from the documents that aren't held out."""
+    return language.fit(documents.where(~held_out(5, 0)))
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document belongs to a fixed test share, told by the CRC-32 of its id as text."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language as predicted from its text alone."""
+    documents = table(spark, folder, "documents")
+    found = language.identify(documents.select("doc_id", "text"), language_model(documents))
+    return found.select("doc_id", held_out(5, 0).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+URL_RULES = [url_filter.Rule("block", "net/"), url_filter.Rule("allow", "example.net/en/"),
+             url_filter.Rule("block", "example.com/de/"), url_filter.Rule("allow", "org/fr/")]
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path and verdict, with the rule that gave it."""
+    return url_filter.judge(table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
