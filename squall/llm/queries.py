@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.llm import (bpe, language, near_duplicates, outliers, packing, paragraph_sketch, secret_scan,
-                        url_filter)
+                        url_filter, warc)
 from squall.llm.tables import table
 
 
@@ -104,3 +104,8 @@ URL_RULES = [url_filter.Rule("block", "net/"), url_filter.Rule("allow", "example
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host, path and verdict, with the rule that gave it."""
     return url_filter.judge(table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its record in freshly written archives tells it."""
+    return warc.read(warc.write(table(spark, folder, "pages"))).drop("payload")
