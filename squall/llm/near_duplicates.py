@@ -74,7 +74,11 @@ def signed(df: DataFrame, text: str, size: int) -> DataFrame:
 
 
 def _neighbours(distinct: DataFrame, least: int) -> DataFrame:
-    """Pairs of documents that stand close in some tree and agree in at least ``least`` signature bytes."""
+    """Pairs x, y that stand close in some tree and agree in at least ``least`` signature bytes (``same``).
+
+    Each tree also gives such a document a row without y. There, ``same`` is how many
+    of its bytes are the usual ones among the documents around it.
+    """
     kind = distinct.schema["id"].dataType.simpleString()
 
     def planted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +100,7 @@ def _neighbours(distinct: DataFrame, least: int) -> DataFrame:
             batch = batch.select(["id", "place"])
             if held is not None:
                 batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-            fresh = 0 if held is None else held.num_rows
+            fresh, alike = 0 if held is None else held.num_rows, []
             places = np.frombuffer(b"".join(batch.column("place").to_pylist()), np.uint8).reshape(-1, HASHES + 1)
             for step in range(1, min(NEIGHBOURS, batch.num_rows - 1) + 1):
                 # Rows before ``fresh`` were paired with each other when their own batch came.
@@ -107,46 +111,41 @@ def _neighbours(distinct: DataFrame, least: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").take(pa.array(found)), batch.column("id").take(pa.array(found + step)),
                      pa.array(same[found - first], pa.int32())], names=["x", "y", "same"])
+                alike += [found, found + step]
+            alike = np.unique(np.concatenate(alike)) if alike else np.zeros(0, int)
+            for part in np.array_split(alike, len(alike) // 2000 + 1):
+                around = np.clip(part[:, None] + np.arange(-NEIGHBOURS, NEIGHBOURS + 1), 0, len(places) - 1)
+                # The middle of the sorted bytes is the one that most have, if there is such a byte.
+                usual = np.sort(places[around], axis=1)[:, NEIGHBOURS]
+                agreed = np.count_nonzero(usual == places[part], axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(part)), pa.nulls(len(part), batch.column("id").type),
+                     pa.array(agreed, pa.int32())], names=["x", "y", "same"])
             held = batch.slice(max(0, batch.num_rows - NEIGHBOURS))
 
     forest = distinct.select("id", "signature").mapInArrow(planted, f"id {kind}, place binary")
-    pairs = (forest.repartitionByRange("place", "id").sortWithinPartitions("place", "id")
-             .mapInArrow(paired, f"x {kind}, y {kind}, same int"))
-    return pairs.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.first("same").alias("same"))
+    return (forest.repartitionByRange("place", "id").sortWithinPartitions("place", "id")
+            .mapInArrow(paired, f"x {kind}, y {kind}, same int"))
 
 
-def _toward_centres(near: DataFrame, distinct: DataFrame) -> DataFrame:
+def _toward_centres(near: DataFrame, scores: DataFrame) -> DataFrame:
     """Pair each document with its closest neighbour and the most central ones within a few steps.
 
     Copies of an original differ from it in different places, so most bytes that
-    its neighbours have in common are the original's. A document is the more central
-    the more of these it has. It has a bounded number of neighbours.
+    documents around it have in common are the original's. A document is the more
+    central the more of these it has.
     """
-    kind = distinct.schema["id"].dataType.simpleString()
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, HASHES)
-            scores = []
-            for signature, others in zip(own, batch.column("others").to_pylist()):
-                around = np.frombuffer(b"".join(others), np.uint8).reshape(-1, HASHES)
-                # The middle of the sorted bytes is the one that most have, if there is such a byte.
-                usual = np.sort(around, axis=0)[len(around) // 2]
-                scores.append(int(np.count_nonzero(usual == signature)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("closest"), pa.array(scores, pa.int32())],
-                                             names=["id", "closest", "score"])
-
     both = near.union(near.select("b", "a", "same"))
-    around = (both.join(distinct.select(F.col("id").alias("b"), "signature"), "b")
-              .groupBy("a").agg(F.collect_list("signature").alias("others"), F.max_by("b", "same").alias("closest")))
-    best = saved(distinct.join(around, distinct["id"] == around["a"]).select("id", "signature", "others", "closest")
-                 .mapInArrow(scored, f"id {kind}, closest {kind}, score int")
-                 .select("id", "closest", F.struct("score", "id").alias("centre")), "centres")
+    centre = F.struct("score", "id")
+    around = (both.join(scores.select(F.col("id").alias("b"), centre.alias("centre")), "b")
+              .groupBy("a").agg(F.max("centre").alias("centre"), F.max_by("b", "same").alias("closest")))
+    best = saved(scores.join(around, scores["id"] == around["a"])
+                 .select("id", "closest", F.greatest("centre", centre).getField("id").alias("centre")), "centres")
     pairs = best.select(F.col("id").alias("a"), F.col("closest").alias("b"))
+    steps, onward = best.select("id", "centre"), best.select(F.col("id").alias("centre"), F.col("centre").alias("next"))
     for _ in range(CLIMBS):
-        seen = both.join(best.select(F.col("id").alias("b"), "centre"), "b").groupBy("a").agg(F.max("centre").alias("found"))
-        best = saved(best.join(seen, best["id"] == seen["a"]).select("id", F.greatest("centre", "found").alias("centre")), "centres")
-        pairs = pairs.union(best.select("id", "centre.id"))
+        pairs = pairs.union(steps)
+        steps = steps.join(onward, "centre").select("id", F.col("next").alias("centre"))
     return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -188,7 +187,10 @@ def find(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
     # At the least similarity, 5 standard deviations below the expected agreement.
     share = percent / 100
     least = int(HASHES * share - 5 * (HASHES * share * (1 - share)) ** 0.5)
-    near = saved(_neighbours(distinct, least), "candidates")
+    found = saved(_neighbours(distinct, least), "neighbours")
+    near = saved(found.where("y is not null").groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+                 .agg(F.first("same").alias("same")), "candidates")
+    scores = saved(found.where("y is null").groupBy(F.col("x").alias("id")).agg(F.avg("same").alias("score")), "scores")
 
     involved = saved(near.select("a").union(near.select("b")).distinct().withColumnRenamed("a", "key"), "candidate_ids")
 
@@ -198,7 +200,7 @@ def find(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
 
     sets = saved(add_columns(docs.join(involved, "key", "left_semi"), "text", "shingles binary", shingles)
                  .select(F.col("key").alias("id"), "shingles").dropDuplicates(["id"]), "shingles")
-    links = saved(_confirmed(_toward_centres(near, distinct), sets, percent), "links")
+    links = saved(_confirmed(_toward_centres(near, scores), sets, percent), "links")
     groups = saved(components(links), "groups")
     # Only pairs between different groups can still change anything.
     a, b = groups.toDF("a", "group_a"), groups.toDF("b", "group_b")
