@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm import (bpe, language, near_duplicates, outliers, packing, paragraph_sketch, secret_scan,
+from squall.llm import (bpe, language, near_duplicates, neural_lm, outliers, packing, paragraph_sketch, secret_scan,
                         url_filter, warc)
 from squall.llm.tables import table
 
@@ -109,3 +109,9 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as its record in freshly written archives tells it."""
     return warc.read(warc.write(table(spark, folder, "pages"))).drop("payload")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability by single words and by a neural model of the training share."""
+    found = neural_lm.score(table(spark, folder, "documents").select("doc_id", "text"), ~held_out(7, 2))
+    return found.withColumn("held_out", held_out(7, 2))
