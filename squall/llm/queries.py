@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from squall.llm import (bpe, language, near_duplicates, neural_lm, outliers, packing, paragraph_sketch, secret_scan,
                         url_filter, warc)
@@ -31,7 +32,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def ids_crc32(ids: pd.Series) -> pd.Series:
     """CRC-32 of token ids laid out as little-endian 32-bit numbers."""
     return ids.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes()))
