@@ -39,6 +39,7 @@ REASON_INCOMPLETE = "incomplete"
 REASON_INVALID_SORT_CODE = "invalid_sort_code"
 
 CORRUPT_FIELD = "_corrupt_record"
+END_FIELD = "end of message"
 
 # Spaces, an optional sign, one or more ASCII digits, spaces; \z is end of input.
 SORT_CODE_PATTERN = r"^ *[+-]?[0-9]+ *\z"
@@ -46,26 +47,41 @@ SORT_CODE_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 AMOUNT_PATTERN = r"^ *-?[0-9]+ *\z"
 
 
-def payload_schema(with_corrupt_field: bool = False) -> T.StructType:
+def payload_schema() -> T.StructType:
     """The fixed all-string payment schema; never inferred, never evolved."""
-    fields = [T.StructField(k, T.StringType(), True) for k in PAYLOAD_KEYS]
-    if with_corrupt_field:
-        fields.append(T.StructField(CORRUPT_FIELD, T.StringType(), True))
-    return T.StructType(fields)
+    return T.StructType([T.StructField(k, T.StringType(), True) for k in PAYLOAD_KEYS])
+
+
+def parse_object(text: Column, kind: T.DataType) -> Column:
+    """Parse text that should be one JSON object; ``single_object`` takes it out.
+
+    A JSON parser stops after the first value, so the text is put into an array in
+    front of an end mark. Whatever follows the object then spoils the array, adds
+    to it, or hides the mark. (Only text made to close this array and open another
+    could pass.)
+    """
+    schema = T.StructType([T.StructField("v", T.ArrayType(kind)), T.StructField(END_FIELD, T.IntegerType()),
+                           T.StructField(CORRUPT_FIELD, T.StringType())])
+    return F.from_json(F.concat(F.lit('{"v":['), text, F.lit(f'],"{END_FIELD}":1}}')), schema,
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD,
+                        "allowSingleQuotes": "true", "allowNonNumericNumbers": "false"})
+
+
+def single_object(parsed: Column) -> Column:
+    """The object that ``parse_object`` found, or null if the text isn't exactly one."""
+    whole = parsed[CORRUPT_FIELD].isNull() & parsed[END_FIELD].isNotNull() & (F.size(parsed["v"]) == 1)
+    return F.when(whole, F.get(parsed["v"], F.lit(0)))
 
 
 def parse_payload(text: Column) -> Column:
     """Parse message text against the payment schema in PERMISSIVE mode.
 
     Key names match exactly; numbers, booleans and nested values become their
-    JSON text; extra keys are ignored; single quotes are accepted. Text that is
-    not one JSON object fills ``_corrupt_record`` (or gives a null struct for
-    blank text), which is how malformed messages are told apart from objects
-    that merely lack keys.
+    JSON text; extra keys are ignored; single quotes are accepted.
+    ``single_object`` gives the message, or null for text that is not one JSON
+    object, which tells malformed messages from objects that merely lack keys.
     """
-    return F.from_json(text, payload_schema(with_corrupt_field=True),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD,
-                        "allowSingleQuotes": "true"})
+    return parse_object(text, payload_schema())
 
 
 def sort_code_valid(code: Column) -> Column:

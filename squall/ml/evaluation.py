@@ -101,4 +101,4 @@ def majority_class_accuracy(split_rows: DataFrame, label_cols: tuple[str, ...])
                  F.min_by("test_n", order).alias("hits"),
                  F.sum("test_n").alias("test_rows"))
             .select("label_column", "majority", F.col("test_rows").cast("bigint"),
-                    (F.col("hits") / F.col("test_rows")).alias("accuracy")))
+                    F.try_divide("hits", "test_rows").alias("accuracy")))

@@ -27,15 +27,16 @@ FOREST_TREES = 100
 FOREST_SEED = 42
 
 
-def training_layout(df: DataFrame, id_col: str = "_c0", partitions: int | None = None) -> DataFrame:
+def training_layout(df: DataFrame, id_col: str = "_c0") -> DataFrame:
     """Fix the partitioning and row order of training rows.
 
     MLlib samples rows per partition with seeds derived from the partition
     index, so a seeded fit is repeatable only when each partition holds the
     same rows in the same order: hash on the row id, then sort within
-    partitions.
+    partitions. The number of partitions depends on the rows alone, not on the
+    cluster or its settings: about 10 for 20,000 rows, 2,000 for a billion.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = int(df.count() ** 0.5 / 16) + 1
     return df.repartition(n, id_col).sortWithinPartitions(id_col)
 
 
@@ -49,10 +50,14 @@ def vectors_as_arrays(df: DataFrame) -> DataFrame:
 
 
 def fit_forest(train: DataFrame, label_col: str, features_col: str = "features",
-               num_trees: int = FOREST_TREES, seed: int = FOREST_SEED):
-    """A random forest classifier with MLlib defaults (depth 5, 32 bins, Gini)."""
+               num_trees: int = FOREST_TREES, seed: int = FOREST_SEED, categories: int = 0):
+    """A random forest classifier with MLlib defaults (depth 5, 32 bins, Gini).
+
+    ``categories`` is the number of values of the largest categorical feature,
+    which needs as many bins.
+    """
     rf = RandomForestClassifier(labelCol=label_col, featuresCol=features_col,
-                                numTrees=num_trees, seed=seed)
+                                numTrees=num_trees, seed=seed, maxBins=max(32, categories + 1))
     return rf.fit(training_layout(train))
 
 

@@ -15,17 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from squall.functions.payments import (LEDGER_EVEN, LEDGER_ODD, PAYLOAD_KEYS, ROUTED_COLUMNS,
-                                       amount_minor_units, utc_day)
+                                       amount_minor_units, parse_object, single_object, utc_day)
 
 _AMOUNT_TYPE = T.DecimalType(38, 0)
 
 
 def ledger_totals(routed: DataFrame) -> DataFrame:
-    """Routed payments and summed amounts per Ledger and Indicator (exact text)."""
+    """Routed payments and summed amounts per Ledger and Indicator (exact text).
+
+    In this and the other reports, a total beyond 38 digits is null.
+    """
     amount = amount_minor_units(F.col("Amount"))
     return (routed.groupBy("Ledger", "Indicator")
             .agg(F.count(F.lit(1)).alias("payments"),
-                 F.sum(amount).cast(_AMOUNT_TYPE).alias("amount_total"),
+                 F.try_sum(amount).cast(_AMOUNT_TYPE).alias("amount_total"),
                  F.count_if(amount.isNull()).alias("bad_amounts")))
 
 
@@ -38,7 +41,7 @@ def ledger_daily_totals(routed: DataFrame, ts_col: str = "timestamp") -> DataFra
     amount = amount_minor_units(F.col("Amount"))
     return (routed.groupBy(utc_day(F.col(ts_col)).alias("day"), "Ledger")
             .agg(F.count(F.lit(1)).alias("payments"),
-                 F.sum(amount).cast(_AMOUNT_TYPE).alias("amount_total"),
+                 F.try_sum(amount).cast(_AMOUNT_TYPE).alias("amount_total"),
                  F.count_distinct("DebitAccountNumber").alias("debit_accounts")))
 
 
@@ -71,7 +74,7 @@ def sort_code_flows(routed: DataFrame) -> DataFrame:
     return (routed.groupBy(F.trim("DebitSortCode").alias("debit_code"),
                            F.trim("CreditSortCode").alias("credit_code"))
             .agg(F.count(F.lit(1)).alias("payments"),
-                 F.sum(amount).cast(_AMOUNT_TYPE).alias("amount_total")))
+                 F.try_sum(amount).cast(_AMOUNT_TYPE).alias("amount_total")))
 
 
 def preview_payments(routed_with_position: DataFrame, n: int = 20) -> DataFrame:
@@ -160,9 +163,9 @@ def payload_key_report(decoded: DataFrame, text_col: str = "payload") -> DataFra
     accepted); text that is not one JSON object yields no keys. Repeated
     records count each time.
     """
-    parsed = decoded.select(
-        F.from_json(F.col(text_col), "map<string,variant>",
-                    {"allowSingleQuotes": "true"}).alias("obj"))
+    wrapped = decoded.select(F.inline(F.array(F.struct(
+        parse_object(F.col(text_col), T.MapType(T.StringType(), T.VariantType())).alias("parsed")))))
+    parsed = wrapped.select(single_object(F.col("parsed")).alias("obj"))
     # A key repeated inside one object counts once, with its last value (as when routing).
     entries = F.map_entries("obj")
 

@@ -13,14 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squall.functions.payments import (BUSINESS_NAMES, CORRUPT_FIELD, LEDGER_EVEN, LEDGER_ODD,
-                                       PAYLOAD_KEYS, PAYMENT_COLUMNS, REASON_INCOMPLETE,
+from squall.functions.payments import (BUSINESS_NAMES, LEDGER_EVEN, LEDGER_ODD,
+                                       PAYLOAD_KEYS, REASON_INCOMPLETE,
                                        REASON_INVALID_SORT_CODE, REASON_MALFORMED,
                                        ROUTED_COLUMNS, ledger_for, parse_payload,
-                                       sort_code_valid)
+                                       single_object, sort_code_valid)
 
 __all__ = ["decode_payload", "classify_messages", "classify_envelopes", "routed_payments",
-           "quarantined", "route_envelopes", "quarantine_envelopes", "route_text",
+           "route_envelopes", "route_text",
            "ROUTED_COLUMNS", "LEDGER_EVEN", "LEDGER_ODD"]
 
 
@@ -38,7 +38,7 @@ def _outcome(msg: Column) -> tuple[Column, Column]:
     incomplete = F.lit(False)
     for f in fields:
         incomplete = incomplete | f.isNull()
-    reason = (F.when(msg.isNull() | msg[CORRUPT_FIELD].isNotNull(), F.lit(REASON_MALFORMED))
+    reason = (F.when(msg.isNull(), F.lit(REASON_MALFORMED))
               .when(incomplete, F.lit(REASON_INCOMPLETE))
               .when(~(sort_code_valid(msg["DSN"]) & sort_code_valid(msg["CSN"])),
                     F.lit(REASON_INVALID_SORT_CODE)))
@@ -58,7 +58,7 @@ def classify_messages(df: DataFrame, text_col: str = "payload") -> DataFrame:
     """
     others = list(df.columns)
     parsed = df.select(*others, F.inline(F.array(F.struct(parse_payload(F.col(text_col)).alias("_msg")))))
-    msg = F.col("_msg")
+    msg = single_object(F.col("_msg"))
     reason, ledger = _outcome(msg)
     return parsed.select(*others, *[msg[k].alias(BUSINESS_NAMES[k]) for k in PAYLOAD_KEYS],
                          reason.alias("reason"), ledger.alias("Ledger"))
@@ -75,50 +75,53 @@ def routed_payments(classified: DataFrame, keep: Sequence[str] = ()) -> DataFram
     return classified.where(F.col("reason").isNull()).select(*keep, *ROUTED_COLUMNS)
 
 
-def quarantined(classified: DataFrame, keep: Sequence[str] = ("partition", "offset"),
-                text_col: str = "payload") -> DataFrame:
-    """Side output of routing: every record that cannot be routed, with its reason."""
-    return (classified.where(F.col("reason").isNotNull())
-            .select(*keep, F.col(text_col).alias("payload"), "reason"))
-
-
 def route_envelopes(envelopes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Routed payments of Kafka envelope rows (batch or stream)."""
     return routed_payments(classify_envelopes(envelopes, keep=tuple(keep)), keep=keep)
 
 
-def quarantine_envelopes(envelopes: DataFrame) -> DataFrame:
-    """Unroutable Kafka envelope rows with partition, offset, payload text and reason."""
-    return quarantined(classify_envelopes(envelopes, keep=("partition", "offset")))
-
-
 def route_text(df: DataFrame, text_col: str, keep: Sequence[str] = ()) -> DataFrame:
     """Routed payments of rows holding message text (landing-file lines)."""
     src = df.select(*keep, F.col(text_col).alias("payload"))
     return routed_payments(classify_messages(src), keep=keep)
 
 
+def classify_with_user_rule(classified: DataFrame, rule,
+                            columns: Sequence[str] = ("DebitSortCode", "CreditSortCode", "Indicator"),
+                            on_error: str = "reject") -> DataFrame:
+    """Replace ``Ledger`` and ``reason`` by what a user's Python function gives for ``columns``.
 
-
-def route_with_user_rule(classified: DataFrame, rule,
-                         columns: Sequence[str] = ("DebitSortCode", "CreditSortCode", "Indicator"),
-                         keep: Sequence[str] = ()) -> DataFrame:
-    """Assign Ledger with a user's Python function applied row by row to ``columns``.
-
-    The rule sees every complete message (all eight fields present); rows for
-    which it returns None, or raises, are left unrouted. It runs as an
-    Arrow-batched Python UDF, so rows cross to Python in columnar batches;
-    the built-in rule (``classify_messages``) stays entirely in the JVM.
+    The rule sees every complete message (all eight fields present), row by
+    row. Where it returns None, ``reason`` is ``rule_declined``; where it
+    raises, ``rule_failed`` followed by the error, so no payment is lost.
+    With ``on_error="raise"`` an error stops the query instead. It runs as an
+    Arrow-batched Python UDF; the built-in rule (``classify_messages``) stays
+    entirely in the JVM.
     """
-    def safe(*args):
-        try:
-            return rule(*args)
-        except Exception:
+    if on_error not in ("reject", "raise"):
+        raise ValueError("on_error must be 'reject' or 'raise'")
+
+    def judged(complete, *args):
+        if not complete:
             return None
+        try:
+            ledger = rule(*args)
+        except Exception as error:
+            if on_error == "raise":
+                raise
+            return None, f"rule_failed: {type(error).__name__}: {error}"
+        return ledger, None if ledger is not None else "rule_declined"
+
+    outcome = F.udf(judged, "Ledger string, reason string", useArrow=True)
+    complete = F.col("reason").isNull() | (F.col("reason") == F.lit(REASON_INVALID_SORT_CODE))
+    others = [c for c in classified.columns if c not in ("reason", "Ledger")]
+    ruled = classified.withColumn("_ruled", outcome(complete, *[F.col(c) for c in columns]))
+    return ruled.select(*others, F.when(complete, F.col("_ruled.reason")).otherwise(F.col("reason")).alias("reason"),
+                        F.col("_ruled.Ledger").alias("Ledger"))
 
-    user_ledger = F.udf(safe, "string", useArrow=True)
-    complete = classified.where(F.col("reason").isNull()
-                                | (F.col("reason") == F.lit(REASON_INVALID_SORT_CODE)))
-    routed = complete.select(*keep, *PAYMENT_COLUMNS,
-                             user_ledger(*[F.col(c) for c in columns]).alias("Ledger"))
-    return routed.where(F.col("Ledger").isNotNull())
+
+def route_with_user_rule(classified: DataFrame, rule,
+                         columns: Sequence[str] = ("DebitSortCode", "CreditSortCode", "Indicator"),
+                         keep: Sequence[str] = (), on_error: str = "reject") -> DataFrame:
+    """Payments to which a user's rule gives a Ledger; ``classify_with_user_rule`` also has the others."""
+    return routed_payments(classify_with_user_rule(classified, rule, columns, on_error), keep=keep)

@@ -168,7 +168,9 @@ def feature_label_correlation(clean: DataFrame, label: str = "rapid_int",
     """Pearson correlation of each feature with ``label`` (null for zero variance)."""
     aggs = [F.count(F.lit(1)).alias("n")]
     for f in features:
-        aggs += [F.corr(F.col(f).cast("double"), F.col(label).cast("double")).alias(f"correlation__{f}")]
+        x, y = F.col(f).cast("double"), F.col(label).cast("double")
+        x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+        aggs += [F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias(f"correlation__{f}")]
     wide = clean.agg(*aggs)
     for f in features:
         wide = wide.withColumn(f"rows__{f}", F.col("n"))
@@ -198,8 +200,8 @@ def status_frequency_drift(train: DataFrame, score: DataFrame, index: DataFrame)
     totals = Window.partitionBy()
     both = both.select(
         "Status", "training_rows", "scoring_rows",
-        (F.col("training_rows") / F.sum("training_rows").over(totals)).alias("training_share"),
-        (F.col("scoring_rows") / F.sum("scoring_rows").over(totals)).alias("scoring_share"))
+        F.try_divide("training_rows", F.sum("training_rows").over(totals)).alias("training_share"),
+        F.try_divide("scoring_rows", F.sum("scoring_rows").over(totals)).alias("scoring_share"))
     return both.join(index.select("Status", F.col("index").alias("training_index")),
                      "Status", "left")
 
@@ -208,3 +210,38 @@ def unseen_status_rows(train: DataFrame, score: DataFrame) -> DataFrame:
     """Scoring rows whose Status text never occurs among the training rows."""
     seen = train.select("Status").distinct()
     return score.join(seen, "Status", "left_anti").select("_c0", "storm_id", "obs_time", "Status")
+
+
+def rebuild_lags(typed: DataFrame) -> DataFrame:
+    """Add ``rebuilt_<column>`` for the lag and motion columns, worked out from each track in time order.
+
+    A track is a storm's distinct times. At each, the greatest non-null wind and
+    position count, and every row of that time gets the same values. A missing part,
+    or a row without storm or time, gives null.
+    """
+    times = (typed.where("storm_id is not null and obs_time is not null").groupBy("storm_id", "obs_time")
+             .agg(F.max("MaximumWind").alias("wind"), F.max("Latitude").alias("lat"), F.max("Longitude").alias("lon")))
+    track = Window.partitionBy("storm_id").orderBy("obs_time")
+    wind1, wind2 = F.lag("wind").over(track), F.lag("wind", 2).over(track)
+    lat1, lon1 = F.lag("lat").over(track), F.lag("lon").over(track)
+    before = times.select("storm_id", "obs_time", "wind", "lat", "lon", wind1.alias("wind1"), wind2.alias("wind2"),
+                          lat1.alias("lat1"), lon1.alias("lon1"))
+    east, north, gain = F.col("lon") - F.col("lon1"), F.col("lat") - F.col("lat1"), F.col("wind1") - F.col("wind2")
+    rebuilt = {"MaximumWind_p": F.col("wind1"), "diff": F.col("wind") - F.col("wind1"), "persistence": gain,
+               "product": F.col("wind1") * gain, "Latitude_p": F.col("lat1").cast("int"), "Longitude_p": F.col("lon1").cast("int"),
+               "speed_z": east, "speed_m": north, "speed": F.abs(east) + F.abs(north)}
+    return typed.join(before.select("storm_id", "obs_time", *[v.alias(f"rebuilt_{k}") for k, v in rebuilt.items()]),
+                      ["storm_id", "obs_time"], "left")
+
+
+def lag_rebuild_report(rebuilt: DataFrame) -> DataFrame:
+    """Per lag or motion column, how many rows agree with ``rebuild_lags``; speeds may differ by 0.05."""
+    columns = [c.removeprefix("rebuilt_") for c in rebuilt.columns if c.startswith("rebuilt_")]
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("given"),
+                               F.col(f"rebuilt_{c}").cast("double").alias("made"),
+                               F.lit(0.05 + 1e-9 if c.startswith("speed") else 0.0).alias("slack")) for c in columns])
+    given, made = F.col("given").isNotNull(), F.col("made").isNotNull()
+    near = F.abs(F.col("given") - F.col("made")) <= F.col("slack")
+    return (rebuilt.select(F.inline(pairs)).groupBy("column_name")
+            .agg(F.count_if(near).alias("agree"), F.count_if(~near).alias("mismatched"), F.count_if(given & ~made).alias("only_file"),
+                 F.count_if(~given & made).alias("only_rebuilt"), F.count_if(~given & ~made).alias("neither")))

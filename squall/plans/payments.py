@@ -12,18 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.operators import payment_reports as reports
-from squall.operators.routing import (classify_envelopes, decode_payload, quarantined,
-                                      route_envelopes)
+from squall.operators import reconciliation
+from squall.operators.routing import classify_envelopes, decode_payload, route_envelopes, route_text
 from squall.session import run_folder
 from squall.sources.tables import read_table
 
 MESSAGES = "payment_messages"
 LANDING = "payment_landing"
+EXPORT = "payment_export"
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The payment topic as Kafka envelope rows, spread over all cores when it is one small file."""
-    return read_table(spark, base_dir, MESSAGES, spread_by=("partition", "offset"))
+    """The payment topic as Kafka envelope rows."""
+    return read_table(spark, base_dir, MESSAGES)
 
 
 def routed(spark: SparkSession, base_dir: str, keep=("timestamp",)) -> DataFrame:
@@ -36,11 +37,6 @@ def payments_route(spark: SparkSession, base_dir: str) -> DataFrame:
     return route_envelopes(messages(spark, base_dir))
 
 
-def payment_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every record that cannot be routed: partition, offset, payload text and reason."""
-    return quarantined(classify_envelopes(messages(spark, base_dir)))
-
-
 def payment_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records per topic partition and outcome (quarantine reason or ledger): a data-quality report."""
     return reports.payment_outcome_counts(classify_envelopes(messages(spark, base_dir)))
@@ -114,7 +110,7 @@ def heavy_debit_accounts_approx(spark: SparkSession, base_dir: str) -> DataFrame
 def landing_file_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed file: lines, outcomes per reason and how often the file was listed."""
     return reports.landing_file_audit(
-        read_table(spark, base_dir, LANDING, spread_by=("file_name", "modified")))
+        read_table(spark, base_dir, LANDING))
 
 
 def sort_code_form_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,3 +171,13 @@ def payments_offset_range_route(spark: SparkSession, base_dir: str,
         ranges = topic_offset_ranges(env)
     return offset_range_route(spark, env, ranges, run_folder(spark, "offset_range_route") + "/out")
 
+
+def topic_landing_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routed payments that only the topic or only its nightly landing files hold."""
+    payments = reconciliation.reconciled(routed(spark, base_dir, keep=()), route_text(read_table(spark, base_dir, EXPORT), "line"))
+    return reconciliation.one_sided(payments)
+
+
+def strict_routing_stops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where strict routing would stop each topic partition, and how many payments that holds back."""
+    return reconciliation.strict_stops(classify_envelopes(messages(spark, base_dir)))

@@ -25,7 +25,7 @@ from squall.ml.models import (fit_forest, fit_least_squares, fit_logistic, fores
                               linear_coefficient_rows, load_model, logistic_coefficient_rows,
                               prepare_features, save_model, vectors_as_arrays)
 from squall.operators import storms as ops
-from squall.session import run_folder, stable_folder
+from squall.session import files_fingerprint, run_folder, stable_folder
 from squall.sources.tables import read_table, table_path
 
 OBSERVATIONS = "storm_observations"
@@ -44,7 +44,7 @@ def persisted(df: DataFrame):
 
 def raw_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The labelled storm observation file as read (text columns still text)."""
-    return read_table(spark, base_dir, OBSERVATIONS, spread_by=("_c0",))
+    return read_table(spark, base_dir, OBSERVATIONS)
 
 
 def clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """The file to score, cleaned the same way (it has no rapid_int label)."""
-    return ops.clean_observations(read_table(spark, base_dir, SCORING, spread_by=("_c0",)))
+    return ops.clean_observations(read_table(spark, base_dir, SCORING))
 
 
 # ---------------------------------------------------------------- cleaning and reports
@@ -156,6 +156,16 @@ def unseen_status_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.unseen_status_rows(clean(spark, base_dir), clean_scoring(spark, base_dir))
 
 
+def storm_feature_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the file's lag and motion columns agree with those rebuilt from the tracks.
+
+    All observations with the rebuilt columns are written to a fresh folder on the way.
+    """
+    out = run_folder(spark, "storm_feature_rebuild")
+    ops.rebuild_lags(ops.typed_observations(raw_observations(spark, base_dir))).write.parquet(out)
+    return ops.lag_rebuild_report(spark.read.parquet(out))
+
+
 # ---------------------------------------------------------------- forests
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -166,6 +176,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _model_folder(spark: SparkSession, base_dir: str, name: str) -> str:
+    """The folder of a model of the observations as they are now: a changed table gets another one."""
+    path = table_path(base_dir, OBSERVATIONS)
+    return stable_folder(spark, name, path, files_fingerprint(spark, path))
+
+
 def intensification_model_folder(spark: SparkSession, base_dir: str, refit: bool = False) -> str:
     """Train (once) the 100-tree forest for rapid_int and keep model, predictions and metrics.
 
@@ -173,14 +189,13 @@ def intensification_model_folder(spark: SparkSession, base_dir: str, refit: bool
     so scoring reuses the training encoding. Predictions of the test rows are
     exported with every input column, vectors as arrays.
     """
-    folder = stable_folder(spark, "intensification_model",
-                           table_path(base_dir, OBSERVATIONS))
+    folder = _model_folder(spark, base_dir, "intensification_model")
     if not refit and _exists(spark, f"{folder}/metrics"):
         return folder
     with persisted(clean(spark, base_dir)) as rows:
         index_model = fit_status_index(rows)
         prepared = prepare_features(rows, INTENSIFICATION_SLOTS, [index_model])
-        forest = fit_forest(train_rows(prepared), "rapid_int")
+        forest = fit_forest(train_rows(prepared), "rapid_int", categories=len(index_model.labels) + 1)
         save_model(forest_pipeline([index_model, assembler(INTENSIFICATION_SLOTS)], forest),
                    f"{folder}/model")
         predictions = vectors_as_arrays(forest.transform(test_rows(prepared)))
@@ -221,7 +236,7 @@ def status_model_folder(spark: SparkSession, base_dir: str, refit: bool = False)
     Its label index is fitted on all cleaned rows before the split. Nothing scores
     with this forest later, so only its predictions and metrics are kept.
     """
-    folder = stable_folder(spark, "status_model", table_path(base_dir, OBSERVATIONS))
+    folder = _model_folder(spark, base_dir, "status_model")
     if not refit and _exists(spark, f"{folder}/metrics"):
         return folder
     with persisted(clean(spark, base_dir)) as rows:
@@ -330,8 +345,8 @@ def _regression_metrics(test: DataFrame, label_col: str, model: str) -> DataFram
     return test.agg(F.count(F.lit(1)).alias("test_rows"),
                     F.sum(err * err).alias("sse"), F.var_pop(y).alias("var_y")).select(
         F.lit(model).alias("model"), "test_rows",
-        F.sqrt(F.col("sse") / F.col("test_rows")).alias("rmse"),
-        (F.lit(1.0) - F.col("sse") / (F.col("var_y") * F.col("test_rows"))).alias("r2"))
+        F.sqrt(F.try_divide("sse", "test_rows")).alias("rmse"),
+        (F.lit(1.0) - F.try_divide("sse", F.col("var_y") * F.col("test_rows"))).alias("r2"))
 
 
 def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -69,6 +70,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/squall/{job}/{uuid.uuid4().hex}"
 
 
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes whenever a file at ``path`` is added, removed or rewritten; reads no contents."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    seen = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor("file").alias("all")).first()
+    return f"{seen.n}:{seen.all}"
+
+
 def stable_folder(spark: SparkSession, job: str, *parts: str) -> str:
     """A folder for ``job`` that later runs find again (for example a model).
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -11,50 +9,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str,
-               spread_by: Sequence[str] = ()) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet`` (a file or a folder).
 
     Column pruning and filters of the calling query reach the Parquet scan.
-    With ``spread_by``, a scan that yields fewer tasks than the cluster has
-    cores (a small table in one file and one row group) is hash-partitioned on
-    those columns so that parsing runs on every core. A large table already
-    scans as many splits and is left alone, so no shuffle is added at scale.
     """
-    df = spark.read.parquet(table_path(base_dir, name))
-    target = _narrow(spark, df) if spread_by else None
-    return df.repartition(target, *spread_by) if target else df
-
-
-def _narrow(spark: SparkSession, df: DataFrame) -> int | None:
-    """The core count to spread ``df`` over when its scan yields fewer splits, else None."""
-    try:
-        target = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
-        return None
-    return target if splits < target else None
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, schema,
-                 max_files_per_trigger: int | None = None,
-                 spread_by: Sequence[str] = ()) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """Read table ``name`` as a file stream: each file is read once, in arrival order.
 
     The path is given as a one-character glob so that a table stored as a
     single file streams the same way as a folder of files (a file stream
-    source otherwise requires a folder). With ``spread_by``, a table whose
-    files give fewer splits than the cluster has cores is hash-partitioned on
-    those columns in every micro-batch, as ``read_table`` does for batch reads.
+    source otherwise requires a folder). A backlog is worked off in batches of
+    at most ``max_files_per_trigger`` files.
     """
     path = table_path(base_dir, name)
-    glob = path[:-1] + "[" + path[-1] + "]"
-    reader = spark.readStream.schema(schema).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(glob)
-    if spread_by:
-        target = _narrow(spark, spark.read.schema(schema).parquet(path))
-        if target:
-            stream = stream.repartition(target, *spread_by)
-    return stream
+    return (spark.readStream.schema(schema).format("parquet").option("maxFilesPerTrigger", str(max_files_per_trigger))
+            .load(path[:-1] + "[" + path[-1] + "]"))

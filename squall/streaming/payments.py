@@ -15,45 +15,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from squall.functions.payments import ROUTED_COLUMNS, parity_ledger_rule
+from squall.functions.payments import REASON_INVALID_SORT_CODE, ROUTED_COLUMNS, parity_ledger_rule
 from squall.operators.routing import (classify_envelopes, route_envelopes, route_text,
                                       route_with_user_rule)
 from squall.session import run_folder
 from squall.sources.files import LANDING_SCHEMA
 from squall.sources.kafka import ENVELOPE_SCHEMA
-from squall.sources.tables import table_stream
+from squall.sources.tables import read_table, table_stream
 from squall.streaming import sessions as sess
 from squall.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, await_all
 from squall.streaming.sinks import (ROUTED_SCHEMA, batch_log_writer, console_query,
                                     csv_append_query, foreach_batch_query, latest_versions,
+                                    outcome_writer,
                                     ledger_file_writer, ledger_folder_writer,
                                     parquet_append_query, read_csv_folder)
 
 MESSAGES = "payment_messages"
 LANDING = "payment_landing"
 
-# Repeated listings of a landed file arrive within this delay of its modification time.
-LANDING_DEDUPE_DELAY = "1 day"
-
-
 def topic_stream(spark: SparkSession, base_dir: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = 1000) -> DataFrame:
     """The payment topic table read as a stream of arriving files."""
-    return table_stream(spark, base_dir, MESSAGES, ENVELOPE_SCHEMA, max_files_per_trigger,
-                        spread_by=("partition", "offset"))
+    return table_stream(spark, base_dir, MESSAGES, ENVELOPE_SCHEMA, max_files_per_trigger)
 
 
 def landing_stream(spark: SparkSession, base_dir: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int = 1000) -> DataFrame:
     """The catalogued landing lines read as a stream of arriving files."""
-    return table_stream(spark, base_dir, LANDING, LANDING_SCHEMA, max_files_per_trigger,
-                        spread_by=("file_name", "modified"))
+    return table_stream(spark, base_dir, LANDING, LANDING_SCHEMA, max_files_per_trigger)
 
 
-def _read_or_empty(spark: SparkSession, reader, schema) -> DataFrame:
+def read_or_empty(spark: SparkSession, reader, schema) -> DataFrame:
+    """What ``reader`` reads, or no rows if a stream without output has left no folder."""
     try:
         return reader()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -91,35 +89,40 @@ def start_ledger_files(envelopes: DataFrame, out_dir: str, audit_dir: str, check
                                trigger)
 
 
-def _ledger_files_run(spark: SparkSession, base_dir: str, mode: str) -> str:
-    run = run_folder(spark, f"ledger_files_{mode}")
-    await_all([start_ledger_files(topic_stream(spark, base_dir), f"{run}/ledger",
-                                  f"{run}/audit", f"{run}/checkpoint", AVAILABLE_NOW, mode)])
-    return run
-
-
-def _read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
-    return _read_or_empty(spark, lambda: read_csv_folder(spark, path).select(*ROUTED_COLUMNS),
-                          ROUTED_SCHEMA)
-
-
 def payments_ledger_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the topic and write the Sap ledger per micro-batch as CSV; return the files' rows."""
-    run = _ledger_files_run(spark, base_dir, "per_row")
-    return _read_ledger_csv(spark, f"{run}/ledger")
-
+    run = run_folder(spark, "ledger_files")
+    await_all([start_ledger_files(topic_stream(spark, base_dir), f"{run}/ledger", f"{run}/audit",
+                                  f"{run}/checkpoint", AVAILABLE_NOW)])
+    return read_or_empty(spark, lambda: read_csv_folder(spark, f"{run}/ledger").select(*ROUTED_COLUMNS),
+                          ROUTED_SCHEMA)
 
-def payments_first_row_ledger_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First-row routing: write a whole micro-batch when its first payment is Sap."""
-    run = _ledger_files_run(spark, base_dir, "first_row")
-    return _read_ledger_csv(spark, f"{run}/ledger")
 
+def start_outcomes(envelopes: DataFrame, out_dir: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER,
+                   on_invalid: str = "reject") -> StreamingQuery:
+    """Write routed payments, and beside them every message that can't be routed with its reason.
 
-def payments_batch_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The per-micro-batch audit rows of the ledger-file stream."""
-    run = _ledger_files_run(spark, base_dir, "per_row")
-    return spark.read.parquet(f"{run}/audit").select("batch_id", "batch_time", "rows",
-                                                     "leading_ledger")
+    With ``on_invalid="error"``, an invalid sort code stops the query instead of
+    being rejected.
+    """
+    if on_invalid not in ("reject", "error"):
+        raise ValueError("on_invalid must be 'reject' or 'error'")
+    classified = classify_envelopes(envelopes)
+    if on_invalid == "error":
+        fail = F.raise_error(F.concat_ws(" ", F.lit("invalid sort code: partition"), "partition", F.lit("offset"), "offset",
+                                          F.lit("codes"), F.to_json(F.array("DebitSortCode", "CreditSortCode"))))
+        reason = F.when(F.col("reason") == REASON_INVALID_SORT_CODE, fail.cast("string")).otherwise(F.col("reason"))
+        classified = classified.withColumn("reason", reason)
+    return foreach_batch_query(classified, outcome_writer(out_dir), checkpoint, trigger)
+
+
+def payment_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the topic into routed and rejected payments; return the rejected ones with their reasons."""
+    run = run_folder(spark, "payment_outcomes")
+    await_all([start_outcomes(topic_stream(spark, base_dir), f"{run}/outcomes", f"{run}/checkpoint", AVAILABLE_NOW)])
+    schema = "partition int, offset bigint, payload string, reason string, outcome string"
+    written = read_or_empty(spark, lambda: spark.read.parquet(f"{run}/outcomes"), schema)
+    return written.where("outcome = 'rejected'").select("partition", "offset", "payload", "reason")
 
 
 def start_ledger_folders(envelopes: DataFrame, out_dir: str, checkpoint: str,
@@ -134,19 +137,19 @@ def payments_ledger_folders(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_folder(spark, "ledger_folders")
     await_all([start_ledger_folders(topic_stream(spark, base_dir), f"{run}/ledgers",
                                     f"{run}/checkpoint", AVAILABLE_NOW)])
-    return _read_or_empty(spark, lambda: spark.read.parquet(f"{run}/ledgers")
+    return read_or_empty(spark, lambda: spark.read.parquet(f"{run}/ledgers")
                           .select(*ROUTED_COLUMNS), ROUTED_SCHEMA)
 
 
 # ---------------------------------------------------------------- landing folder
 
-def landing_lines_once(lines: DataFrame, delay: str = LANDING_DEDUPE_DELAY) -> DataFrame:
+def landing_lines_once(lines: DataFrame) -> DataFrame:
     """Keep each (file, modification time, line number) once: repeated listings collapse.
 
-    The watermark on the modification time bounds the de-duplication state.
+    Files may arrive at any time after they were modified, so the keys seen are
+    kept for good (on disk, in the state store).
     """
-    return (lines.withWatermark("modified", delay)
-            .dropDuplicates(["file_name", "modified", "line_no"]))
+    return lines.dropDuplicates(["file_name", "modified", "line_no"])
 
 
 def start_landing_route(lines: DataFrame, csv_dir: str, checkpoint: str,
@@ -166,7 +169,7 @@ def payments_file_stream_route(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_folder(spark, "file_stream_route")
     await_all([start_landing_route(landing_stream(spark, base_dir), f"{run}/routed",
                                    f"{run}/checkpoint", AVAILABLE_NOW)])
-    return _read_or_empty(spark, lambda: read_csv_folder(spark, f"{run}/routed"), ROUTED_SCHEMA)
+    return read_or_empty(spark, lambda: read_csv_folder(spark, f"{run}/routed"), ROUTED_SCHEMA)
 
 
 def start_two_source_route(envelopes: DataFrame, lines: DataFrame, csv_dir: str,
@@ -243,20 +246,6 @@ def start_hourly_counts_watermarked(envelopes: DataFrame, out_dir: str, checkpoi
     return parquet_append_query(counts, out_dir, checkpoint, trigger)
 
 
-def ledger_hourly_counts_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly counts finalised by a 10-minute watermark; late records dropped."""
-    from pyspark.sql import types as T
-
-    run = run_folder(spark, "hourly_counts_watermarked")
-    await_all([start_hourly_counts_watermarked(topic_stream(spark, base_dir), f"{run}/windows",
-                                               f"{run}/checkpoint", AVAILABLE_NOW)])
-    schema = T.StructType([T.StructField("window_start", T.TimestampType()),
-                           T.StructField("window_end", T.TimestampType()),
-                           T.StructField("Ledger", T.StringType()),
-                           T.StructField("payments", T.LongType())])
-    return _read_or_empty(spark, lambda: spark.read.parquet(f"{run}/windows"), schema)
-
-
 # ---------------------------------------------------------------- de-duplication
 
 def start_dedupe(envelopes: DataFrame, log_dir: str, checkpoint: str,
@@ -271,8 +260,8 @@ def start_dedupe(envelopes: DataFrame, log_dir: str, checkpoint: str,
     first = F.min_by(F.struct("partition", "offset", "timestamp"),
                      F.struct("partition", "offset"))
     grouped = (envelopes.where(F.col("value").isNotNull())
-               .groupBy(F.sha2(F.col("key"), 256).alias("key_digest"),
-                        F.sha2(F.col("value"), 256).alias("value_digest"))
+               .groupBy(F.unhex(F.sha2(F.col("key"), 256)).alias("key_digest"),
+                        F.unhex(F.sha2(F.col("value"), 256)).alias("value_digest"))
                .agg(first.alias("first"), F.count(F.lit(1)).alias("copies")))
     out = grouped.select("key_digest", "value_digest", "first.*", "copies")
     return foreach_batch_query(out, _with_batch_id(log_dir), checkpoint, trigger,
@@ -291,57 +280,42 @@ def dedupe_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sessions
 
-def start_account_sessions(envelopes: DataFrame, state_dir: str, checkpoint: str,
-                           trigger: str = DEFAULT_TRIGGER,
-                           lateness_seconds: int = sess.ALLOWED_LATENESS_SECONDS
-                           ) -> StreamingQuery:
-    """Maintain per-account activity sessions (30 quiet minutes) in ``state_dir``.
+def start_account_sessions(envelopes: DataFrame, log_dir: str, checkpoint: str,
+                           trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
+    """Keep per-account activity up to date; ``current_sessions`` reads it as sessions.
 
-    Open sessions are versioned per batch; sessions out of reach of on-time
-    payments are closed into an append-only table (see ``streaming.sessions``).
+    Spark's state store holds a row per account and half hour with payments. There is
+    no watermark: payments count however late they arrive.
     """
     routed = route_envelopes(envelopes, keep=("timestamp",))
-    writer = sess.session_state_writer(state_dir, lateness_seconds=lateness_seconds)
-    return foreach_batch_query(routed.select("DebitAccountNumber", "timestamp"), writer,
-                               checkpoint, trigger)
+    return foreach_batch_query(sess.payment_stretches(routed), _with_batch_id(log_dir), checkpoint,
+                               trigger, output_mode="update")
+
+
+def current_sessions(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Sessions (30 quiet minutes apart) as of the last batch that ``start_account_sessions`` logged."""
+    log = spark.read.parquet(log_dir).drop("batch_id")
+    return sess.sessions(latest_versions(log, ["DebitAccountNumber", "stretch"], "version").select(
+        "DebitAccountNumber", "stretch", "start_us", "last_us", "payments"))
 
 
 def account_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-account activity sessions (30 quiet minutes) maintained by a stream."""
-    from pyspark.sql import types as T
-
     run = run_folder(spark, "account_sessions")
-    await_all([start_account_sessions(topic_stream(spark, base_dir), f"{run}/state",
+    await_all([start_account_sessions(topic_stream(spark, base_dir), f"{run}/updates",
                                       f"{run}/checkpoint", AVAILABLE_NOW)])
-    out = sess.current_sessions(spark, f"{run}/state")
-    if out is None:
-        return spark.createDataFrame([], T.StructType([
-            T.StructField("DebitAccountNumber", T.StringType()),
-            T.StructField("session_start", T.TimestampType()),
-            T.StructField("session_end", T.TimestampType()),
-            T.StructField("payments", T.LongType())]))
-    return out
+    return current_sessions(spark, f"{run}/updates")
 
 
 def account_sessions_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The same activity sessions from one batch read of the whole topic (a backfill).
-
-    Payments are first folded per (account, hour) in parallel, then merged per
-    account, so a hot account never sorts all its payments in one task.
-    """
-    from squall.operators.routing import route_envelopes
-    from squall.sources.tables import read_table
-
-    routed = route_envelopes(read_table(spark, base_dir, MESSAGES, spread_by=("partition", "offset")),
-                             keep=("timestamp",))
-    return sess.sessions_view(sess.sessionize(routed.select("DebitAccountNumber", "timestamp")))
+    """The same activity sessions from one batch read of the whole topic (a backfill)."""
+    routed = route_envelopes(read_table(spark, base_dir, MESSAGES), keep=("timestamp",))
+    return sess.sessions(sess.payment_stretches(routed))
 
 
 # ---------------------------------------------------------------- user rule
 
 def user_rule_ledger(spark: SparkSession, base_dir: str, rule=None) -> DataFrame:
     """Route the topic with a user's row-by-row rule (default: the parity rule in Python)."""
-    from squall.sources.tables import read_table
-
     classified = classify_envelopes(read_table(spark, base_dir, MESSAGES))
     return route_with_user_rule(classified, rule or parity_ledger_rule())

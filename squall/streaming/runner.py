@@ -16,14 +16,7 @@ def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     return writer.trigger(processingTime=trigger)
 
 
-def await_all(queries: list[StreamingQuery], timeout_s: float = 3600.0) -> None:
-    """Wait for bounded queries to finish; re-raise the first failure."""
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for bounded queries to finish, however long their backlog takes; re-raise the first failure."""
     for q in queries:
-        q.awaitTermination(timeout_s)
-    for q in queries:
-        if q.isActive:
-            q.stop()
-            raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout_s}s")
-        err = q.exception()
-        if err is not None:
-            raise err
+        q.awaitTermination()

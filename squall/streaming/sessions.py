@@ -1,224 +1,47 @@
-"""Gap-based activity sessions kept as a versioned table across micro-batches.
+"""Gap-based activity sessions of accounts.
 
 A session is a run of an account's payments in time order where each payment
-falls less than ``gap`` after the latest one already in the session. Adding
-payments can only merge sessions, never split them, so a session table can be
-kept as intervals ``(start, last, payments)`` and updated by merging new
-payments into the intervals of the accounts they touch. That makes late and
-out-of-order records exact, with no watermark and no record dropped.
-
-Each micro-batch writes a new version of the open sessions, appends the
-sessions it closes, and then a commit marker; a replayed batch recomputes its
-outputs from the last committed batch and overwrites them, so restarts neither
-lose nor repeat payments.
-
-Hot accounts are split before they are merged: new payments are first folded
-into sessions per (account, hour bucket), in parallel, and only those
-per-bucket intervals are merged per account.
+falls less than ``gap`` after the latest one already in the session. Payments of
+one account within the same stretch of ``gap`` length always share a session,
+so they are first folded into one row per stretch. That combines map-side, so
+a hot account costs no more than its number of stretches, and it suits a
+streaming aggregation: late and out-of-order payments update their stretch, and
+none is dropped. Stretches are merged into sessions when they are read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 SESSION_GAP_SECONDS = 30 * 60
-PRE_MERGE_BUCKET_SECONDS = 60 * 60
-# How far behind the newest event time a payment may arrive and still be merged
-# without reopening closed sessions.
-ALLOWED_LATENESS_SECONDS = 2 * 24 * 60 * 60
-
-_INTERVAL_COLS = ("start_us", "last_us", "payments")
 
 
-def merge_intervals(intervals: DataFrame, group_cols: Sequence[str], gap_us: int) -> DataFrame:
-    """Merge intervals of each group into sessions.
-
-    Ordered by start, an interval opens a new session when its start is at
-    least ``gap_us`` after the greatest ``last`` of all earlier intervals.
-    """
-    order = Window.partitionBy(*group_cols).orderBy("start_us", "last_us")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    prev_last = F.max("last_us").over(before)
-    flagged = intervals.withColumn(
-        "_new", (prev_last.isNull() | (F.col("start_us") >= prev_last + F.lit(gap_us))).cast("int"))
-    numbered = flagged.withColumn("_sid", F.sum("_new").over(upto))
-    return (numbered.groupBy(*group_cols, "_sid")
-            .agg(F.min("start_us").alias("start_us"), F.max("last_us").alias("last_us"),
-                 F.sum("payments").alias("payments"))
-            .drop("_sid"))
+def _micros(seconds: int) -> Column:
+    return F.lit(seconds * 1_000_000)
 
 
-def payment_intervals(payments: DataFrame, key: str, ts_col: str, gap_us: int,
-                      bucket_us: int) -> DataFrame:
-    """Fold raw payments into per-(key, time bucket) session intervals."""
+def payment_stretches(payments: DataFrame, key: str = "DebitAccountNumber", ts_col: str = "timestamp",
+                      gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """First and last time and number of payments per key and stretch (batch or stream)."""
     us = F.unix_micros(F.col(ts_col))
-    points = payments.select(F.col(key), us.alias("start_us"), us.alias("last_us"),
-                             F.lit(1).cast("bigint").alias("payments"))
-    bucketed = points.withColumn("_bucket", F.floor(F.col("start_us") / F.lit(bucket_us)))
-    return merge_intervals(bucketed, [key, "_bucket"], gap_us).drop("_bucket")
-
-
-def sessionize(payments: DataFrame, key: str = "DebitAccountNumber", ts_col: str = "timestamp",
-               gap_seconds: int = SESSION_GAP_SECONDS,
-               bucket_seconds: int = PRE_MERGE_BUCKET_SECONDS) -> DataFrame:
-    """Batch sessionization: intervals (key, start_us, last_us, payments)."""
-    gap_us = gap_seconds * 1_000_000
-    pre = payment_intervals(payments, key, ts_col, gap_us, bucket_seconds * 1_000_000)
-    return merge_intervals(pre, [key], gap_us)
-
-
-def sessions_view(intervals: DataFrame, key: str = "DebitAccountNumber",
-                  gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Intervals as sessions: key, first timestamp, last timestamp plus the gap, payments."""
-    return intervals.select(
-        key, F.timestamp_micros("start_us").alias("session_start"),
-        F.timestamp_micros(F.col("last_us") + F.lit(gap_seconds * 1_000_000)).alias("session_end"),
-        F.col("payments").cast("bigint").alias("payments"))
-
-
-def _committed(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{state_dir}/_committed")
-    except AnalysisException:
-        return None
-
+    return (payments.groupBy(key, F.floor(us / _micros(gap_seconds)).alias("stretch"))
+            .agg(F.min(us).alias("start_us"), F.max(us).alias("last_us"), F.count(F.lit(1)).alias("payments")))
 
-def _committed_before(spark: SparkSession, state_dir: str, batch_id: int) -> tuple[int, int] | None:
-    """(batch id, greatest event time seen) of the last committed batch before ``batch_id``."""
-    log = _committed(spark, state_dir)
-    if log is None:
-        return None
-    row = (log.where(F.col("batch_id") < F.lit(batch_id))
-           .agg(F.max_by(F.struct("batch_id", "max_us"), F.col("batch_id")).alias("v")).first())
-    return None if row["v"] is None else (int(row["v"]["batch_id"]), int(row["v"]["max_us"]))
 
+def sessions(stretches: DataFrame, key: str = "DebitAccountNumber",
+             gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Merge stretches into sessions: key, first timestamp, last timestamp plus the gap, payments.
 
-def latest_committed(spark: SparkSession, state_dir: str) -> int | None:
-    last = _committed_before(spark, state_dir, 1 << 62)
-    return None if last is None else last[0]
-
-
-def _read_part(spark: SparkSession, path: str, key: str, cols) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select(key, *cols)
-    except AnalysisException:
-        return None
-
-
-def closed_sessions(spark: SparkSession, state_dir: str, key: str, upto: int) -> DataFrame | None:
-    """Closed sessions written up to batch ``upto`` that no later batch (up to ``upto``) reopened."""
-    closed = _read_part(spark, f"{state_dir}/closed", key, _INTERVAL_COLS + ("batch_id",))
-    if closed is None:
-        return None
-    closed = closed.where(F.col("batch_id") <= F.lit(upto))
-    reopened = _read_part(spark, f"{state_dir}/reopened", key, ("start_us", "batch_id"))
-    if reopened is not None:
-        t = reopened.where(F.col("batch_id") <= F.lit(upto)).alias("t")
-        c = closed.alias("c")
-        closed = c.join(t, (F.col(f"c.{key}") == F.col(f"t.{key}"))
-                        & (F.col("c.start_us") == F.col("t.start_us"))
-                        & (F.col("t.batch_id") > F.col("c.batch_id")), "left_anti")
-    return closed.select(key, *_INTERVAL_COLS)
-
-
-def session_state_writer(state_dir: str, key: str = "DebitAccountNumber",
-                         ts_col: str = "timestamp", gap_seconds: int = SESSION_GAP_SECONDS,
-                         bucket_seconds: int = PRE_MERGE_BUCKET_SECONDS,
-                         lateness_seconds: int = ALLOWED_LATENESS_SECONDS
-                         ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function merging each batch into the session tables.
-
-    Open sessions live in ``active/version=<batch>`` and are rewritten each
-    batch. A session whose end (last payment plus the gap) lies more than
-    ``lateness_seconds`` before the greatest event time seen can no longer be
-    reached by on-time payments, so it moves to the append-only
-    ``closed/batch_id=<batch>`` table and leaves the active state, which
-    therefore stays bounded by recent activity. A payment older than that
-    horizon is still handled exactly: its account's closed sessions are pulled
-    back into the merge and marked in ``reopened/batch_id=<batch>``.
+    A stretch opens a new session when it starts at least the gap after the end of
+    the one before.
     """
-    gap_us = gap_seconds * 1_000_000
-    late_us = lateness_seconds * 1_000_000
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cached = [batch.persist()]
-        try:
-            batch = cached[0]
-            prev = _committed_before(spark, state_dir, batch_id)
-            fresh = payment_intervals(batch, key, ts_col, gap_us, bucket_seconds * 1_000_000).persist()
-            cached.append(fresh)
-            batch_max = batch.agg(F.max(F.unix_micros(F.col(ts_col))).alias("m")).first()["m"]
-            prev_max = None if prev is None else prev[1]
-            new_max = max(v for v in (prev_max, batch_max, 0) if v is not None)
-            active = None if prev is None else _read_part(
-                spark, f"{state_dir}/active/version={prev[0]}", key, _INTERVAL_COLS)
-            pulled = None
-            if prev is not None:
-                late = fresh.where(F.col("start_us") < F.lit(prev_max - late_us))
-                earliest = late.agg(F.min("start_us").alias("m")).first()["m"]
-                closed = None if earliest is None else closed_sessions(
-                    spark, state_dir, key, prev[0])
-                if closed is not None:
-                    # Only sessions ending after the earliest late payment can merge with it.
-                    reachable = closed.where(F.col("last_us") + F.lit(gap_us) > F.lit(earliest))
-                    pulled = reachable.join(late.select(key).distinct(), key, "left_semi")
-            parts = [fresh] + [p for p in (pulled,) if p is not None]
-            if active is not None:
-                touched = fresh.select(key).distinct()
-                parts.append(active.join(touched, key, "left_semi"))
-                untouched = active.join(touched, key, "left_anti")
-            else:
-                untouched = None
-            affected = parts[0]
-            for p in parts[1:]:
-                affected = affected.unionByName(p)
-            merged = merge_intervals(affected, [key], gap_us)
-            if untouched is not None:
-                merged = merged.unionByName(untouched)
-            merged = merged.persist()
-            cached.append(merged)
-            horizon = F.lit(new_max - late_us)
-            is_closed = (F.col("last_us") + F.lit(gap_us)) <= horizon
-            merged.where(~is_closed).write.mode("overwrite").parquet(
-                f"{state_dir}/active/version={batch_id}")
-            merged.where(is_closed).write.mode("overwrite").parquet(
-                f"{state_dir}/closed/batch_id={batch_id}")
-            if pulled is not None:
-                pulled.select(key, "start_us").write.mode("overwrite").parquet(
-                    f"{state_dir}/reopened/batch_id={batch_id}")
-            spark.range(1).select(F.lit(int(new_max)).alias("max_us")).write.mode(
-                "overwrite").parquet(f"{state_dir}/_committed/batch_id={batch_id}")
-        finally:
-            for df in reversed(cached):
-                df.unpersist()
-
-    return merge
-
-
-def current_intervals(spark: SparkSession, state_dir: str,
-                      key: str = "DebitAccountNumber") -> DataFrame | None:
-    """Open and closed sessions as of the last committed batch."""
-    last = latest_committed(spark, state_dir)
-    if last is None:
-        return None
-    active = _read_part(spark, f"{state_dir}/active/version={last}", key, _INTERVAL_COLS)
-    closed = closed_sessions(spark, state_dir, key, last)
-    parts = [p for p in (active, closed) if p is not None]
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def current_sessions(spark: SparkSession, state_dir: str, key: str = "DebitAccountNumber",
-                     gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame | None:
-    state = current_intervals(spark, state_dir, key)
-    return None if state is None else sessions_view(state, key, gap_seconds)
+    order = Window.partitionBy(key).orderBy("stretch")
+    before = F.lag("last_us").over(order)
+    opens = (before.isNull() | (F.col("start_us") >= before + _micros(gap_seconds))).cast("int")
+    numbered = stretches.withColumn("opens", opens).withColumn("session", F.sum("opens").over(order))
+    return (numbered.groupBy(key, "session")
+            .agg(F.timestamp_micros(F.min("start_us")).alias("session_start"),
+                 F.timestamp_micros(F.max("last_us") + _micros(gap_seconds)).alias("session_end"),
+                 F.sum("payments").alias("payments"))
+            .drop("session"))

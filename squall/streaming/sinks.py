@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -43,10 +43,12 @@ def read_csv_folder(spark: SparkSession, path: str,
 
 def console_query(df: DataFrame, checkpoint: str, trigger: str = DEFAULT_TRIGGER,
                   num_rows: int = 20) -> StreamingQuery:
-    """Print each micro-batch with whole cell text."""
-    writer = (df.writeStream.format("console").outputMode("append")
-              .option("truncate", "false").option("numRows", str(num_rows))
-              .option("checkpointLocation", checkpoint))
+    """Print the first rows of each micro-batch with whole cell text; only these reach the driver."""
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}")
+        batch.show(num_rows, truncate=False)
+
+    writer = df.writeStream.foreachBatch(show).outputMode("append").option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 
@@ -79,10 +81,10 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-def leading_ledger(batch: DataFrame) -> DataFrame:
-    """One row: the batch's row count and the Ledger of its first row in topic order."""
-    return batch.agg(F.count(F.lit(1)).alias("rows"),
-                     F.min_by("Ledger", F.struct("partition", "offset")).alias("leading_ledger"))
+def batch_summary() -> list[Column]:
+    """A batch's row count and the Ledger of its first row in topic order, as aggregates."""
+    return [F.count(F.lit(1)).alias("rows"),
+            F.min_by("Ledger", F.struct("partition", "offset")).alias("leading_ledger")]
 
 
 def ledger_file_writer(out_dir: str, audit_dir: str | None = None, mode: str = "per_row",
@@ -99,30 +101,28 @@ def ledger_file_writer(out_dir: str, audit_dir: str | None = None, mode: str = "
     if mode not in ("per_row", "first_row"):
         raise ValueError("mode must be 'per_row' or 'first_row'")
 
+    def store(rows: DataFrame, batch_id: int) -> None:
+        (rows.select(*ROUTED_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS)
+         .csv(_batch_path(out_dir, batch_id)))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            summary = leading_ledger(batch).first()
-            if audit_dir is not None:
-                spark = batch.sparkSession
-                spark.createDataFrame(
-                    [(int(batch_id), int(summary["rows"]), summary["leading_ledger"])],
-                    "batch_id bigint, rows bigint, leading_ledger string",
-                ).withColumn("batch_time", F.current_timestamp()).select(
-                    "batch_id", "batch_time", "rows", "leading_ledger"
-                ).write.mode("overwrite").parquet(_batch_path(audit_dir, batch_id))
-            if summary["rows"] == 0:
-                return
-            if mode == "per_row":
-                selected = batch.where(F.col("Ledger") == ledger)
-            elif summary["leading_ledger"] == ledger:
-                selected = batch
-            else:
-                return
-            (selected.select(*ROUTED_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS)
-             .csv(_batch_path(out_dir, batch_id)))
-        finally:
-            batch.unpersist()
+        if batch.isEmpty():
+            summary = {"rows": 0, "leading_ledger": None}
+        elif mode == "per_row":  # counted while the rows are written
+            seen = Observation()
+            store(batch.observe(seen, *batch_summary()).where(F.col("Ledger") == ledger), batch_id)
+            summary = seen.get
+        else:
+            summary = batch.agg(*batch_summary()).first().asDict()
+            if summary["leading_ledger"] == ledger:
+                store(batch, batch_id)
+        if audit_dir is not None:
+            batch.sparkSession.createDataFrame(
+                [(int(batch_id), int(summary["rows"]), summary["leading_ledger"])],
+                "batch_id bigint, rows bigint, leading_ledger string",
+            ).withColumn("batch_time", F.current_timestamp()).select(
+                "batch_id", "batch_time", "rows", "leading_ledger"
+            ).write.mode("overwrite").parquet(_batch_path(audit_dir, batch_id))
 
     return write
 
@@ -142,6 +142,21 @@ def ledger_folder_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def outcome_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing classified messages into ``routed`` and ``rejected`` folders.
+
+    Both come from one pass over the batch. Layout ``<out_dir>/outcome=<name>/batch_id=<n>/``;
+    a replay replaces exactly the folders of its batch.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        outcome = F.when(F.col("reason").isNull(), "routed").otherwise("rejected")
+        (batch.withColumn("outcome", outcome).withColumn("batch_id", F.lit(int(batch_id)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("outcome", "batch_id").parquet(out_dir))
+
+    return write
+
+
 def batch_log_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function keeping each batch's rows under its batch id (replay-safe)."""
     def write(batch: DataFrame, batch_id: int) -> None:

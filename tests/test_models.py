@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from squall.ml.features import INTENSIFICATION_SLOTS
 from squall.plans import storms
@@ -132,3 +133,15 @@ def test_status_model_metrics_agree_with_predictions(spark, data_dir):
     m = storms.status_model_metrics(spark, data_dir).first()
     assert m.test_rows == len(rows)
     assert abs(m.accuracy - np.mean([r.prediction == r.label for r in rows])) < 1e-12
+
+
+def test_models_follow_a_replaced_table_with_many_statuses(spark, data_dir, scratch):
+    table = spark.read.parquet(f"{data_dir}/storm_observations.parquet")
+    old = table.where("_c0 % 2 = 0")
+    # Statuses made up for the test: more than a forest's default number of bins.
+    new = table.withColumn("Status", F.concat(F.lit("S"), (F.col("_c0") % 40).cast("string")))
+    for rows in (old, new):
+        rows.write.mode("overwrite").parquet(f"{scratch}/storm_observations.parquet")
+        split = storms.train_test_split(spark, scratch).where("split = 'test'")
+        predicted = storms.storm_intensification_model(spark, scratch)
+        assert sorted(r._c0 for r in predicted.collect()) == sorted(r._c0 for r in split.collect())

@@ -7,6 +7,7 @@ import pytest
 import bruteforce
 from squall.functions.payments import ROUTED_COLUMNS
 from squall.plans import payments
+from squall.streaming import payments as stream_payments
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +89,7 @@ def test_outcomes_and_quarantine(spark, odd_dir, truth):
     got = {(r.partition, r.outcome): r.records
            for r in payments.payment_outcome_counts(spark, odd_dir).collect()}
     assert got == dict(want)
-    q = payments.payment_quarantine(spark, odd_dir).collect()
+    q = stream_payments.payment_quarantine(spark, odd_dir).collect()
     assert collections.Counter((r.partition, r.offset, r.payload, r.reason) for r in q) == \
         collections.Counter((m["partition"], m["offset"], m["payload"], m["reason"])
                             for m in truth if m["reason"] is not None)

@@ -68,6 +68,10 @@ PAYLOAD_CASES = [
     (_message("Credit", "1", "3", AMT=""), "Sap"),
     (_message("Credit", "1", "3", memo="x" * 5000, meta={"src": "mob", "v": 2}), "Sap"),
     (_message("Credit", "1", "3").replace('"', "'"), "Sap"),
+    (f" {_message('Credit', '1', '3')} \n", "Sap"),
+    *[(_message("Credit", "1", "3") + rest, "malformed")
+      for rest in (" xyz", "}", ",", "]", "{}", ',"x":1', "," + _message("Credit", "1", "3"))],
+    (_message("Credit", "1", "3", AMT=float("nan")), "malformed"),
 ]
 
 
@@ -127,8 +131,8 @@ def test_routing_plan_parses_once_without_python_or_shuffle(spark, data_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_user_rule_routes_row_by_row_and_never_fails(spark):
-    from squall.operators.routing import route_with_user_rule
+def test_user_rule_routes_row_by_row_and_loses_no_payment(spark):
+    from squall.operators.routing import classify_with_user_rule, route_with_user_rule
 
     # A rule made up for the test: by indicator, with a failure and a refusal.
     def rule(debit, credit, indicator):
@@ -143,3 +147,8 @@ def test_user_rule_routes_row_by_row_and_never_fails(spark):
     classified = classify_messages(spark.createDataFrame(rows, "id int, payload string"))
     got = {r.id: r.Ledger for r in route_with_user_rule(classified, rule, keep=("id",)).collect()}
     assert got == {0: "Credits", 1: "Debits"}
+    everything = {r.id: r.reason for r in classify_with_user_rule(classified, rule).collect()}
+    assert everything == {0: None, 1: None, 2: "rule_failed: ValueError: no ledger for refunds",
+                          3: "rule_declined", 9: "malformed"}
+    with pytest.raises(Exception, match="no ledger for refunds"):
+        classify_with_user_rule(classified, rule, on_error="raise").collect()

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 import bruteforce
 from squall.functions.payments import ROUTED_COLUMNS
 from squall.plans import payments, storms
+from squall.sources.files import LANDING_SCHEMA
 from squall.sources.kafka import envelope_file_stream
 from squall.streaming import payments as sp
-from squall.streaming import sessions as sess
 from squall.streaming.runner import AVAILABLE_NOW, await_all
 from squall.streaming.sinks import ledger_file_writer, ledger_folder_writer, read_csv_folder
 
@@ -45,7 +45,7 @@ def test_stream_route_is_batch_route_across_batches_and_restart(spark, odd_dir,
     stage_slices(table, src, "offset", 4, which=[0, 1])
     run = lambda: await_all(sp.start_route_sinks(
         envelope_file_stream(spark, src, max_files_per_trigger=1), f"{scratch}/out",
-        f"{scratch}/ck", AVAILABLE_NOW, console=False))
+        f"{scratch}/ck", AVAILABLE_NOW))
     run()
     stage_slices(table, src, "offset", 4, which=[2, 3])
     run()
@@ -133,25 +133,20 @@ def _python_sessions(rows, gap=dt.timedelta(minutes=30)):
     return sorted(out)
 
 
-@pytest.mark.parametrize("lateness", [2 * 24 * 3600, 3600])
-def test_account_sessions_across_batches_and_restart(spark, odd_dir, scratch, topic, lateness):
+def test_account_sessions_across_batches_and_restart(spark, odd_dir, scratch, topic):
     src = f"{scratch}/topic"
     table = f"{odd_dir}/payment_messages.parquet"
     run = lambda: await_all([sp.start_account_sessions(
         envelope_file_stream(spark, src, max_files_per_trigger=1), f"{scratch}/state",
-        f"{scratch}/ck", AVAILABLE_NOW, lateness_seconds=lateness)])
+        f"{scratch}/ck", AVAILABLE_NOW)])
     stage_slices(table, src, "partition", 4, which=[3, 1])
     run()
     stage_slices(table, src, "partition", 4, which=[0, 2])
     run()
-    got = sorted(tuple(r) for r in sess.current_sessions(spark, f"{scratch}/state").collect())
+    got = sorted(tuple(r) for r in sp.current_sessions(spark, f"{scratch}/state").collect())
     want = _python_sessions((m["fields"]["DebitAccountNumber"], m["timestamp"])
                             for m in topic if m["reason"] is None)
     assert got == want
-    if lateness == 3600:
-        closed = spark.read.parquet(f"{scratch}/state/closed").count()
-        reopened = spark.read.parquet(f"{scratch}/state/reopened").count()
-        assert closed > 0 and reopened > 0
 
 
 def test_landing_routes_each_listed_line_once(spark, odd_dir, scratch):
@@ -172,6 +167,41 @@ def test_landing_routes_each_listed_line_once(spark, odd_dir, scratch):
     assert sum(1 for r in both if r.source == "topic") == payments.payments_route(spark, odd_dir).count()
 
 
+def test_late_landing_files_are_routed_once_across_a_restart(spark, scratch):
+    # Made-up payment line for the test, landing in files modified on different days.
+    line = '{"NM":"Ann","CDI":"Credit","AMT":"5","DAN":"1","DSN":"3","CAN":"2","CSN":"4","DT":"x"}'
+    source = f"{scratch}/lines"
+
+    def land(day):
+        when = dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc)
+        spark.createDataFrame([(f"f{day}", when, 1, line)], LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        await_all([sp.start_landing_route(spark.readStream.schema(LANDING_SCHEMA).parquet(source),
+                                          f"{scratch}/out", f"{scratch}/ck", AVAILABLE_NOW)])
+
+    for day in (10, 11, 5, 10):
+        land(day)
+    assert read_csv_folder(spark, f"{scratch}/out").count() == 3
+
+
+def test_outcomes_cover_every_message_across_a_restart(spark, odd_dir, scratch, topic):
+    src = f"{scratch}/topic"
+    table = f"{odd_dir}/payment_messages.parquet"
+
+    def run(**options):
+        await_all([sp.start_outcomes(envelope_file_stream(spark, src, max_files_per_trigger=1), f"{scratch}/all",
+                                     f"{scratch}/ck", AVAILABLE_NOW, **options)])
+
+    stage_slices(table, src, "offset", 4, which=[0, 1])
+    run()
+    stage_slices(table, src, "offset", 4, which=[2, 3])
+    run()
+    got = collections.Counter((r.partition, r.offset, r.reason) for r in spark.read.parquet(f"{scratch}/all").collect())
+    assert got == collections.Counter((m["partition"], m["offset"], m["reason"]) for m in topic)
+    with pytest.raises(Exception, match="invalid sort code"):
+        await_all([sp.start_outcomes(envelope_file_stream(spark, src), f"{scratch}/strict", f"{scratch}/ck2",
+                                     AVAILABLE_NOW, on_invalid="error")])
+
+
 def test_raw_landing_folder(spark, scratch):
     from squall.sources.files import landing_files
 
