@@ -186,27 +186,35 @@ def payload_key_report(decoded: DataFrame, text_col: str = "payload") -> DataFra
 
 
 def distinct_debit_accounts_approx(routed: DataFrame, ts_col: str = "timestamp",
-                                   rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct debit accounts per UTC day and Ledger.
+                                   log_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct debit accounts per UTC day and Ledger.
 
-    ``rsd`` is the relative standard deviation; 0.01 keeps every estimate well
-    within 5% while each sketch stays a few kilobytes.
+    A sketch has 2 ** ``log_buckets`` buckets; 14 keep the standard error under 1%
+    in a few kilobytes.
     """
     return (routed.groupBy(utc_day(F.col(ts_col)).alias("day"), "Ledger")
-            .agg(F.approx_count_distinct("DebitAccountNumber", rsd).cast("double")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("DebitAccountNumber", log_buckets)).cast("double")
                  .alias("accounts_estimate")))
 
 
-def amount_quantiles_approx(routed: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Median, 90th and 99th percentile amount per Ledger (rank error about N / accuracy)."""
-    amount = amount_minor_units(F.col("Amount")).alias("amount")
-    q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
-    return (routed.select("Ledger", amount).where(F.col("amount").isNotNull())
-            .groupBy("Ledger")
-            .agg(q.alias("q"), F.count(F.lit(1)).alias("n_amounts"))
-            .select("Ledger", F.col("q")[0].cast("bigint").alias("p50"),
-                    F.col("q")[1].cast("bigint").alias("p90"),
-                    F.col("q")[2].cast("bigint").alias("p99"), "n_amounts"))
+def amount_quantiles_approx(routed: DataFrame, size: int = 1000, shares: int = 64) -> DataFrame:
+    """Median, 90th and 99th percentile amount per Ledger.
+
+    KLL sketches of whole numbers give amounts that occur, with a rank error well
+    under 1% at this ``size``. Each Ledger's sketches are merged in ``shares`` groups
+    first, so that no task merges those of every scan task. Amounts beyond 64 bits
+    count as the largest or smallest 64-bit number.
+    """
+    most = (1 << 63) - 1
+    amount = F.least(F.greatest(amount_minor_units(F.col("Amount")), F.lit(-most)), F.lit(most)).cast("bigint")
+    sketches = (routed.select("Ledger", F.when(amount_minor_units(F.col("Amount")).isNotNull(), amount).alias("amount"),
+                              (F.spark_partition_id() % shares).alias("share"))
+                .where(F.col("amount").isNotNull()).groupBy("Ledger", "share")
+                .agg(F.kll_sketch_agg_bigint("amount", size).alias("sketch"), F.count(F.lit(1)).alias("n")))
+    merged = sketches.groupBy("Ledger").agg(F.kll_merge_agg_bigint("sketch").alias("sketch"), F.sum("n").alias("n_amounts"))
+    quantiles = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).alias(name)
+                 for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))]
+    return merged.select("Ledger", *quantiles, "n_amounts")
 
 
 def heavy_debit_accounts_approx(routed: DataFrame, share: float = 0.01,

@@ -105,15 +105,14 @@ def duplicate_observations(raw: DataFrame) -> DataFrame:
     """(storm, time) pairs recorded more than once, and whether the copies agree.
 
     Copies agree when every column but ``_c0`` is equal, nulls counting as
-    equal: one distinct struct of those columns.
+    equal: then the least and the greatest row are the same.
     """
     others = [c for c in raw.columns if c not in ("_c0",)]
     return (raw.groupBy("storm_id", "obs_time")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("_c0").alias("first_c0"),
-                 F.count_distinct(F.struct(*others)).alias("variants"))
+                 F.min(F.struct(*others)).eqNullSafe(F.max(F.struct(*others))).alias("identical"))
             .where(F.col("copies") >= 2)
-            .select("storm_id", "obs_time", "copies", "first_c0",
-                    (F.col("variants") == 1).alias("identical")))
+            .select("storm_id", "obs_time", "copies", "first_c0", "identical"))
 
 
 def track_summary(raw: DataFrame) -> DataFrame:

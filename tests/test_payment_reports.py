@@ -277,3 +277,15 @@ def test_offset_ranges_are_pushed_to_the_scan(spark, data_dir):
     plan = buf.getvalue()
     assert "GreaterThanOrEqual(offset,10)" in plan and "LessThan(offset,200)" in plan
     assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in plan
+
+
+def test_reports_survive_huge_amounts(spark):
+    from squall.operators import payment_reports as reports
+
+    # Amounts made up for the test: beyond doubles, beyond 64 bits, and two whose sum passes 38 digits.
+    amounts = ["9007199254740993"] * 5 + ["9" * 38, "9" * 38, "-5", "x"]
+    rows = spark.createDataFrame([("Sap", "Debit", a) for a in amounts], "Ledger string, Indicator string, Amount string")
+    found = reports.amount_quantiles_approx(rows).first()
+    assert (found.p50, found.n_amounts) == (9007199254740993, 8)
+    total = reports.ledger_totals(rows).first()
+    assert (total.payments, total.amount_total, total.bad_amounts) == (9, None, 1)
