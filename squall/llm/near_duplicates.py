@@ -27,7 +27,7 @@ from squall.llm.words import Texts, Words, mix, windows
 HASHES = 128
 TREES = 16
 NEIGHBOURS = 4
-CLIMBS = 3
+CLIMBS = 4
 
 _RANDOM = np.random.default_rng(7)
 _FLIPS = _RANDOM.integers(0, 1 << 32, HASHES, np.uint32)
@@ -133,19 +133,22 @@ def _toward_centres(near: DataFrame, scores: DataFrame) -> DataFrame:
 
     Copies of an original differ from it in different places, so most bytes that
     documents around it have in common are the original's. A document is the more
-    central the more of these it has.
+    central the more of these it has; of equals, the one with the smallest key is
+    most likely the original.
     """
     both = near.union(near.select("b", "a", "same"))
-    centre = F.struct("score", "id")
+    centre = F.struct(-F.col("score"), "id")
     around = (both.join(scores.select(F.col("id").alias("b"), centre.alias("centre")), "b")
-              .groupBy("a").agg(F.max("centre").alias("centre"), F.max_by("b", "same").alias("closest")))
+              .groupBy("a").agg(F.min("centre").alias("centre"), F.max_by("b", "same").alias("closest")))
     best = saved(scores.join(around, scores["id"] == around["a"])
-                 .select("id", "closest", F.greatest("centre", centre).getField("id").alias("centre")), "centres")
+                 .select("id", "closest", F.least("centre", centre).getField("id").alias("centre")), "centres")
     pairs = best.select(F.col("id").alias("a"), F.col("closest").alias("b"))
-    steps, onward = best.select("id", "centre"), best.select(F.col("id").alias("centre"), F.col("centre").alias("next"))
+    steps = best.select("id", "centre")
     for _ in range(CLIMBS):
         pairs = pairs.union(steps)
-        steps = steps.join(onward, "centre").select("id", F.col("next").alias("centre"))
+        onward = steps.toDF("centre", "next")
+        # Twice as far each time: follow the steps found so far from where they end.
+        steps = saved(steps.join(onward, "centre").select("id", F.col("next").alias("centre")), "centres")
     return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

@@ -118,7 +118,9 @@ def read(index: DataFrame, request: int = 1 << 23, gap: int = 1 << 16) -> DataFr
     """
     kind = index.schema["page_id"].dataType.simpleString()
     spread = index.withColumn("stretch", F.floor(F.col("start") / request))
-    ordered = spread.repartition("archive", "stretch").sortWithinPartitions("archive", "start").select("archive", "start", "length", "page_id")
+    # As many tasks as the records' bytes ask for; the index itself is far smaller.
+    tasks = int(index.agg(F.sum("length")).first()[0] or 0) // (2 * request) + 1
+    ordered = spread.repartition(tasks, "archive", "stretch").sortWithinPartitions("archive", "start").select("archive", "start", "length", "page_id")
 
     def ranges(batch: pa.RecordBatch) -> Iterator[tuple[str, int, int, list[tuple]]]:
         """Archive, start and end of each request, with its records."""
