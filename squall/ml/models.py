@@ -25,6 +25,7 @@ from squall.ml.features import assembler
 
 FOREST_TREES = 100
 FOREST_SEED = 42
+FACTOR_GROUPS = 16
 
 
 def training_layout(df: DataFrame, id_col: str = "_c0") -> DataFrame:
@@ -102,16 +103,17 @@ def fit_least_squares(train: DataFrame, features_col: str, label_col: str, num_f
     """Exact least squares with an intercept, tolerant of repeated or dependent slots.
 
     Each task reduces its rows of ``[X, 1, y]`` to a triangular factor R
-    (tall-skinny QR); the driver stacks the per-task factors and factors them
-    again. The solution is the minimum-norm one, so duplicated slots share
+    (tall-skinny QR). A few tasks factor these again, so that the driver stacks a
+    fixed number of factors however many tasks there were. The solution is the minimum-norm one, so duplicated slots share
     their weight and the fitted values equal those of any least-squares fit.
     """
     k = num_features
     width = k + 2
     xy = train.select(F.concat(F.col(features_col).cast("array<double>"),
                                F.array(F.lit(1.0), F.col(label_col).cast("double"))).alias("xy"))
-    blocks = xy.mapInPandas(_block_qr(width), T.StructType([
-        T.StructField("r", T.ArrayType(T.DoubleType()))])).collect()
+    factor = _block_qr(width)
+    blocks = xy.mapInPandas(factor, "r array<double>").select(F.col("r").alias("xy"))
+    blocks = blocks.repartition(FACTOR_GROUPS, "xy").mapInPandas(factor, "r array<double>").collect()
     stacked = np.array([row["r"] for row in blocks], dtype=float)
     r = np.linalg.qr(stacked, mode="r")
     a, b = r[:, :width - 1], r[:, width - 1]
