@@ -26,6 +26,7 @@ from squall.ml.models import (fit_forest, fit_least_squares, fit_logistic, fores
                               prepare_features, save_model, vectors_as_arrays)
 from squall.operators import storms as ops
 from squall.session import files_fingerprint, run_folder, stable_folder
+from squall.sources.files import csv_scan_infer
 from squall.sources.tables import read_table, table_path
 
 OBSERVATIONS = "storm_observations"
@@ -166,6 +167,27 @@ def storm_feature_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.lag_rebuild_report(spark.read.parquet(out))
 
 
+def csv_schema_check(spark: SparkSession, training_csv: str, scoring_csv: str) -> DataFrame:
+    """Inferred type and filled fields of every column of two header CSV files, side by side.
+
+    Run it before scoring a new file: a column that is missing or typed differently
+    would make the model fail or see nulls.
+    """
+    found: dict[str, dict[str, tuple[str, int]]] = {}
+    for side, path in (("training", training_csv), ("scoring", scoring_csv)):
+        rows = csv_scan_infer(spark, path, trim=True)
+        filled = rows.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in rows.columns]).first()
+        for name, kind in rows.dtypes:
+            kind = "double" if kind.startswith("decimal") else kind
+            kind = kind if kind in ("int", "bigint", "double", "timestamp") else "string"
+            found.setdefault(name, {})[side] = (kind, filled[name])
+    lines = [(name, *(sides.get(side, (None, None))[part] for part in (0, 1) for side in ("training", "scoring")))
+             for name, sides in found.items()]
+    report = spark.createDataFrame(lines, "column_name string, training_type string, scoring_type string, "
+                                          "training_filled long, scoring_filled long")
+    return report.withColumn("same_type", F.coalesce(F.col("training_type") == F.col("scoring_type"), F.lit(False)))
+
+
 # ---------------------------------------------------------------- forests
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -44,16 +44,18 @@ def landing_stream(spark: SparkSession, path: str,
     return reader.load(path)
 
 
-def csv_scan_infer(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def csv_scan_infer(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                   trim: bool = False) -> DataFrame:
     """Read a header CSV; infer column types unless ``schema`` is given.
 
     Inference costs a full extra pass over the file, so production jobs pass
     the schema of an earlier read (for example the training file's when
-    scoring). Values are not trimmed and empty text stays empty.
+    scoring). Values are trimmed of spaces only with ``trim``; a blank heading becomes
+    ``_c`` and the column's position.
     """
     reader = (spark.read.option("header", "true")
-              .option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false"))
+              .option("ignoreLeadingWhiteSpace", str(trim).lower())
+              .option("ignoreTrailingWhiteSpace", str(trim).lower()))
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -1,10 +1,12 @@
 import json
+import os
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from squall.ml.models import export_csv
 from squall.operators.storms import clean_observations
+from squall.plans.storms import csv_schema_check
 from squall.sources.files import csv_scan_infer
 from squall.sources.kafka import kafka_stream
 
@@ -45,3 +47,14 @@ def test_offset_specs_are_kafka_json():
     start, end = offset_specs("payments", {3: (10, 200), 0: (0, 5)})
     assert json.loads(start) == {"payments": {"0": 0, "3": 10}}
     assert json.loads(end) == {"payments": {"0": 5, "3": 200}}
+
+
+def test_csv_schema_check_judges_trimmed_filled_fields(spark, scratch):
+    os.makedirs(scratch)
+    with open(f"{scratch}/old.csv", "w") as f:
+        f.write(",a,b,c,when\n1, 5 ,1.5,NA,2026-01-02T03:00:00Z\n2,  ,7,3,2026-01-02T09:00:00Z\n")
+    with open(f"{scratch}/new.csv", "w") as f:
+        f.write(",a,c\n1,3000000000,\n2,4,\n")
+    found = {r.column_name: tuple(r)[1:] for r in csv_schema_check(spark, f"{scratch}/old.csv", f"{scratch}/new.csv").collect()}
+    assert found == {"_c0": ("int", "int", 2, 2, True), "a": ("int", "bigint", 1, 2, False), "b": ("double", None, 2, None, False),
+                     "c": ("string", "string", 2, 0, True), "when": ("timestamp", None, 2, None, False)}
