@@ -18,18 +18,18 @@ def components(links: DataFrame) -> DataFrame:
     node. Nodes without links don't appear.
     """
     links = saved(links.where("a != b").select("a", "b").distinct(), "links")
-    labels = saved(links.select("a").union(links.select("b")).distinct().select(F.col("a").alias("node"), F.col("a").alias("top")), "labels")
+    nodes = links.select("a").union(links.select("b")).distinct()
+    labels = saved(nodes.select(F.col("a").alias("node"), F.col("a").alias("top")), "labels")
     turn = 0
     while not links.isEmpty():
         turn += 1
-        rank = F.struct(F.xxhash64("b", F.lit(turn)), "b")
+        own, other = (F.struct(F.xxhash64(end, F.lit(turn)).alias("rank"), F.col(end).alias("node")) for end in ("a", "b"))
         both = links.union(links.select("b", "a"))
         # A node moves to its first neighbour if that comes before it; chains of moves end in later rounds.
-        first = both.groupBy("a").agg(F.min(rank).alias("first"))
-        moves = saved(first.select(F.col("a").alias("old"), F.least(F.struct(F.xxhash64("a", F.lit(turn)).alias("col1"), F.col("a").alias("b")),
-                                                                   F.struct(F.col("first.col1").alias("col1"), F.col("first.b").alias("b"))).getField("b").alias("new")), "moves")
+        first = both.groupBy("a").agg(F.min(other).alias("first"))
+        moves = saved(first.select(F.col("a").alias("old"), F.least("first", own).getField("node").alias("new")), "moves")
         for end in ("a", "b"):
-            links = (links.join(moves, links[end] == moves["old"]).drop("old", end).withColumnRenamed("new", end))
+            links = links.join(moves, links[end] == moves["old"]).drop("old", end).withColumnRenamed("new", end)
         links = saved(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct(), "links")
         labels = saved(labels.join(moves, labels["top"] == moves["old"], "left")
                        .select("node", F.coalesce("new", "top").alias("top")), "labels")

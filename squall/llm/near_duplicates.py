@@ -178,8 +178,8 @@ def find(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
 
     Returns a row per input row: the key, ``n_shingles``, ``component_id`` (the
     group's smallest key) and ``kept`` (whether the key is that). Shingles are runs
-    of ``size`` lower-cased words; a shorter text is one shingle, and a text without
-    words is null-like: linked with nothing. Two sets are linked if they share at
+    of ``size`` lower-cased words; a shorter text is one shingle, and a null text
+    or one without words is linked with nothing. Two sets are linked if they share at
     least ``percent`` percent of their union. Equal sets, such as repeated rows, are
     searched for once. A row without a key stays a group of its own, without id.
     """
