@@ -9,6 +9,10 @@ a short one elsewhere. Neighbours whose whole signatures agree well are candidat
 Copies of one original are often nearer to it than to each other, and in a large
 group the original is rarely a neighbour. So candidates are also drawn toward the
 most central documents around them. Links are confirmed on the full sets.
+
+What the forest leaves apart is then joined exactly. With all shingles in one order,
+rare ones first, two sets that are alike enough share one of their first shingles.
+So documents of different groups that do are compared as well.
 """
 
 from __future__ import annotations
@@ -22,12 +26,15 @@ from pyspark.sql import functions as F
 
 from squall.llm.components import components
 from squall.llm.tables import add_columns, saved
-from squall.llm.words import Texts, Words, mix, windows
+from squall.llm.words import Texts, Words, mix, slices, windows
 
 HASHES = 128
 TREES = 16
 NEIGHBOURS = 4
 CLIMBS = 4
+#: Documents that tell which shingles are common, and how many such shingles are told apart.
+SAMPLE = 20_000
+COMMON = 1 << 17
 
 _RANDOM = np.random.default_rng(7)
 _FLIPS = _RANDOM.integers(0, 1 << 32, HASHES, np.uint32)
@@ -49,8 +56,41 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(text, np.arange(len(words.count) + 1))
 
 
-def signed(df: DataFrame, text: str, size: int) -> DataFrame:
-    """Add each text's number of shingles, a digest of the set and its signature (null for an empty set)."""
+def _common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that repeat in a sample of texts, sorted by hash, and in how many of these they occur.
+
+    They only set the order of shingles. Any order finds all pairs; a good one compares fewer.
+    """
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(part.column("text"), size)[0].view(np.int64))], names=["shingle"])
+
+    share = min(1.0, SAMPLE / max(1, docs.count()))
+    found = (docs.select("text").sample(share, 3).mapInArrow(spread, "shingle long").groupBy("shingle").count()
+             .where("count > 1").orderBy(F.desc("count"), "shingle").limit(COMMON).toPandas())
+    hashes = found["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], found["count"].to_numpy(np.int64)[order]
+
+
+def _first_shingles(hashes: np.ndarray, bounds: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> pa.Array:
+    """Each set's first shingles, so many that sets which share ``percent`` percent of their union have one in common."""
+    counts = np.diff(bounds)
+    text = np.repeat(np.arange(len(counts)), counts)
+    known, often = common
+    seen = np.zeros(len(hashes), np.int64)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        seen = np.where(known[at] == hashes, often[at], 0)
+    order = np.lexsort((hashes, seen, text))
+    taken = np.where(counts > 0, counts + (-percent * counts) // 100 + 1, 0)
+    first = hashes[order][np.arange(len(hashes)) - bounds[text] < taken[text]]
+    return pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(taken))).astype(np.int32), first.view(np.int64))
+
+
+def signed(df: DataFrame, text: str, size: int, common: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
+    """Add each text's number of shingles, its first ones, a digest of the set and its signature (null for an empty set)."""
     def compute(column: pa.Array) -> dict[str, object]:
         hashes, bounds = shingle_sets(column, size)
         counts = np.diff(bounds)
@@ -66,11 +106,11 @@ def signed(df: DataFrame, text: str, size: int) -> DataFrame:
             digests[full, 0] = np.add.reduceat(mix(hashes), starts)
             digests[full, 1] = np.add.reduceat(mix(~hashes), starts)
         filled = counts > 0
-        return {"n_shingles": counts,
+        return {"n_shingles": counts, "first_shingles": _first_shingles(hashes, bounds, common, percent),
                 "digest": [d.tobytes() if ok else None for d, ok in zip(digests, filled)],
                 "signature": [s.tobytes() if ok else None for s, ok in zip(signatures, filled)]}
 
-    return add_columns(df, text, "n_shingles long, digest binary, signature binary", compute)
+    return add_columns(df, text, "n_shingles long, first_shingles array<long>, digest binary, signature binary", compute)
 
 
 def _neighbours(distinct: DataFrame, least: int) -> DataFrame:
@@ -173,6 +213,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_b.select("a", "b", "set_a", "set_b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def _apart(rows: DataFrame, named: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents in different groups that may share ``percent`` percent of their shingles: all that do, and some more."""
+    sets = (rows.select("key", "digest", "n_shingles", "first_shingles").join(named, "digest").where("key = id")
+            .select("id", F.col("component_id").alias("grp"), F.col("n_shingles").alias("n"), "first_shingles"))
+    sets = saved(sets, "first_shingles")
+    shared = saved(sets.select("grp", F.explode("first_shingles").alias("shingle")).groupBy("shingle")
+                   .agg(F.min("grp").alias("least"), F.max("grp").alias("most")).where("least != most").select("shingle"), "shared_shingles")
+    places = saved(sets.select("id", "grp", "n", F.explode("first_shingles").alias("shingle")).join(shared, "shingle"), "shared_places")
+    x, y = places.alias("x"), places.alias("y")
+    sizes_fit = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
+    met = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.grp") < F.col("y.grp")) & sizes_fit)
+           .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+           .agg(F.count(F.lit(1)).alias("met"), F.first("x.n").alias("n"), F.first("y.n").alias("m")))
+    # Other common shingles stand behind the first ones of at least one of the two sets.
+    most = F.col("met") + F.ceil(percent * F.greatest("n", "m") / 100)
+    return met.where(100 * most >= percent * (F.col("n") + F.col("m") - most)).select("a", "b")
+
+
 def find(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets are alike, directly or through others.
 
@@ -184,7 +242,7 @@ def find(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
     searched for once. A row without a key stays a group of its own, without id.
     """
     docs = df.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
-    rows = saved(signed(docs, "text", size).drop("text"), "signatures")
+    rows = saved(signed(docs, "text", size, _common_shingles(docs, size), percent).drop("text"), "signatures")
     distinct = saved(rows.where("digest is not null and key is not null").groupBy("digest")
                      .agg(F.min("key").alias("id"), F.first("signature").alias("signature")), "distinct_sets")
     # At the least similarity, 5 standard deviations below the expected agreement.
@@ -195,14 +253,20 @@ def find(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
                  .agg(F.first("same").alias("same")), "candidates")
     scores = saved(found.where("y is null").groupBy(F.col("x").alias("id")).agg(F.avg("same").alias("score")), "scores")
 
-    involved = saved(near.select("a").union(near.select("b")).distinct().withColumnRenamed("a", "key"), "candidate_ids")
-
     def shingles(column: pa.Array) -> dict[str, object]:
         hashes, bounds = shingle_sets(column, size)
         return {"shingles": [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]}
 
-    sets = saved(add_columns(docs.join(involved, "key", "left_semi"), "text", "shingles binary", shingles)
-                 .select(F.col("key").alias("id"), "shingles").dropDuplicates(["id"]), "shingles")
+    def full_sets(pairs: DataFrame) -> DataFrame:
+        involved = saved(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "key"), "candidate_ids")
+        return saved(add_columns(docs.join(involved, "key", "left_semi"), "text", "shingles binary", shingles)
+                     .select(F.col("key").alias("id"), "shingles").dropDuplicates(["id"]), "shingles")
+
+    def name(groups: DataFrame) -> DataFrame:
+        return saved(distinct.join(groups, distinct["id"] == groups["node"], "left")
+                     .select("digest", "id", F.coalesce("component", "id").alias("component_id")), "named_sets")
+
+    sets = full_sets(near)
     links = saved(_confirmed(_toward_centres(near, scores), sets, percent), "links")
     groups = saved(components(links), "groups")
     # Only pairs between different groups can still change anything.
@@ -211,10 +275,15 @@ def find(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
                   .where("group_a is null or group_b is null or group_a != group_b").select("a", "b"))
     more = saved(_confirmed(open_pairs, sets, percent), "links")
     if not more.isEmpty():
-        groups = saved(components(links.union(more)), "groups")
-
-    named = saved(distinct.join(groups, distinct["id"] == groups["node"], "left")
-                  .select("digest", F.coalesce("component", "id").alias("component_id")), "named_sets")
+        links = links.union(more)
+        groups = saved(components(links), "groups")
+
+    named = name(groups)
+    apart = saved(_apart(rows, named, percent), "pairs_apart")
+    if not apart.isEmpty():
+        missed = saved(_confirmed(apart, full_sets(apart), percent), "links")
+        if not missed.isEmpty():
+            named = name(saved(components(links.union(missed)), "groups"))
     return (rows.join(named, "digest", "left")
             .select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
             .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))))

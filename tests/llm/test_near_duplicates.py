@@ -51,6 +51,23 @@ def test_groups_equal_brute_force(spark, size):
         i: (top[i], len(sets[i]), top[i] == i) for i in range(len(texts))}
 
 
+def test_pairs_among_documents_with_a_long_template(spark):
+    """Unrelated documents are 0.70 alike, which is too little for a link, and those of a pair 0.83."""
+    rng = random.Random(3)
+
+    def words(n):
+        return ["".join(rng.choices("abcdefgh", k=8)) for _ in range(n)]
+
+    template, texts = words(330), []
+    for _ in range(1000):
+        own = words(70)
+        texts += [" ".join(template + own), " ".join(template + own[:35] + words(35))]
+    a, b, c = (shingles(text, 5) for text in texts[:3])
+    assert len(a & c) / len(a | c) < 0.75 and 0.8 <= len(a & b) / len(a | b) < 0.85
+    rows = near_duplicates.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_odd_and_empty_tables(spark):
     rows = near_duplicates.find(odd_documents(spark)).collect()
     assert len(rows) == len(ODD_TEXTS) + 1 and all(r.kept for r in rows)
