@@ -14,6 +14,7 @@ import bz2
 import lzma
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +35,8 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U[0-9A-Fa-f]{8}|&#(?:[0-9]{1,7}|x[0-9A-Fa-f]{1,6});")
 _ESCAPE_HINTS = ("%", "\\", "&#")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)+={0,2}")
 _UNPRINTED = re.compile(r"[\x00-\x08\x0E-\x1F\x7F]")
 _OPENERS = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78", zlib.decompressobj),
             (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor))
@@ -112,9 +115,31 @@ def _as_text(data: bytes) -> str | None:
     return None if _UNPRINTED.search(text) else text
 
 
-def _base64_layer(layer: Layer, a: int, b: int, limit: int) -> Layer | None:
-    """What the base64 run from ``a`` to ``b`` decodes to, if that is text or compressed text."""
-    code = layer.text[a:b].rstrip("=").replace("-", "+").replace("_", "/")
+def _wrapped_runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Spans of neighbouring lines that may be one base64 run: equally long ones and a shorter last one."""
+    for found in _LINES.finditer(text):
+        lines = [line.span() for line in _LINE.finditer(text, *found.span())]
+        sizes = [b - a for a, b in lines]
+        at = 0
+        while at < len(lines) - 1:
+            # Text before the first line can make that one shorter.
+            width, stop = max(sizes[at], sizes[at + 1]), at + 1
+            while stop < len(lines) and sizes[stop] == width:
+                stop += 1
+            if stop < len(lines) and sizes[stop] < width:
+                end = lines[stop][1]
+                # After short lines, a word that begins a line of prose isn't their rest.
+                if width >= 60 or text[end - 1] == "=" or not re.match(r"[ \t]+\S|[.,;:!?]", text[end:end + 80]):
+                    stop += 1
+            if stop - at > 1 and sizes[at] >= 16:
+                yield lines[at:stop]
+            at = max(stop, at + 1)
+
+
+def _base64_layer(layer: Layer, lines: list[tuple[int, int]], limit: int) -> Layer | None:
+    """What the base64 run on ``lines`` (their spans) decodes to, if that is text or compressed text."""
+    a, b = lines[0][0], lines[-1][1]
+    code = "".join(layer.text[i:j] for i, j in lines).rstrip("=").replace("-", "+").replace("_", "/")
     if len(code) % 4 == 1:
         code = code[:-1]
     try:
@@ -134,7 +159,8 @@ def _base64_layer(layer: Layer, a: int, b: int, limit: int) -> Layer | None:
     sizes = np.array([len(c.encode()) for c in text])
     last = np.cumsum(sizes)
     first = last - sizes
-    return Layer(text, layer.start[a + first * 4 // 3], layer.end[a + (last * 4 - 1) // 3])
+    place = np.concatenate([np.arange(i, j) for i, j in lines])
+    return Layer(text, layer.start[place[first * 4 // 3]], layer.end[place[(last * 4 - 1) // 3]])
 
 
 def hidden_secrets(text: str, limit: int) -> tuple[set[tuple[int, int, int]], int]:
@@ -151,12 +177,20 @@ def hidden_secrets(text: str, limit: int) -> tuple[set[tuple[int, int, int]], in
     seen, found, closed = {(text, 0, len(text))}, set(), 0
     while work:
         layer = work.pop()
-        inner = [_without_escapes(layer)]
-        for run in _BASE64.finditer(layer.text):
+        inner, joined = [_without_escapes(layer)], set()
+        for lines in [*_wrapped_runs(layer.text), *([run.span()] for run in _BASE64.finditer(layer.text))]:
+            if lines[0] in joined:
+                continue
             try:
-                inner.append(_base64_layer(layer, *run.span(), limit))
+                new = _base64_layer(layer, lines, limit)
             except OverflowError:
                 closed += 1
+            else:
+                if new is None:
+                    continue
+                inner.append(new)
+            # Single lines of an opened run would only show its secrets cut.
+            joined.update(lines)
         for new in inner:
             if new is None or not new.text:
                 continue

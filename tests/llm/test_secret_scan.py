@@ -2,6 +2,7 @@
 
 import base64
 import gzip
+import random
 import re
 import urllib.parse
 
@@ -45,6 +46,26 @@ def test_layers_are_unwrapped_to_the_original_span():
         assert at <= start < at + 4 and at + len(code) - 8 <= end <= at + len(code)
 
 
+def test_line_wrapped_base64_is_one_run():
+    rng = random.Random(4)
+    words = " ".join("".join(rng.choices("ghijklmnop", k=6)) for _ in range(60))
+    for data in (gzip.compress(f"{words} {SECRET}".encode()), f"{words[:50]} {SECRET} {words}".encode()):
+        for code in (base64.encodebytes(data).decode(), base64.encodebytes(data).decode().replace("\n", "\r\n  ")):
+            text = f"{PADDING}\n{code}\nand after"
+            (start, kind, end), = spans(text)
+            assert kind == "assign" and text.index(code) <= start < end <= text.index(code) + len(code)
+            assert "after" in secret_scan.masked(text, "[secret]", 1 << 20)
+    whole = f"{words[:50]} {SECRET} {words}".encode()
+    text = base64.encodebytes(whole).decode()
+    (start, _, end), = spans(text)
+    assert "\n" in text[start:end]
+
+
+def test_single_line_before_prose_keeps_its_span():
+    code = base64.b64encode(b"token = abcdefghijk").decode().rstrip("=")
+    assert spans(f"{code}\nand after") == spans(code)
+
+
 def test_growing_data_stays_closed_and_is_counted():
     bomb = base64.b64encode(gzip.compress(b"a" * 5000)).decode()
     assert secret_scan.hidden_secrets(bomb, 1000) == (set(), 1)
