@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import lzma
 import re
 import zlib
@@ -41,6 +42,10 @@ _UNPRINTED = re.compile(r"[\x00-\x08\x0E-\x1F\x7F]")
 _OPENERS = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78", zlib.decompressobj),
             (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor))
 
+#: Large layers are read in pieces of PIECE bytes. Windows overlap by OVERLAP characters, or an encoded run of up to RUN.
+PIECE, OVERLAP, RUN = 1 << 20, 1 << 12, 1 << 22
+_ENCODED = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\&#;\r\n"
+
 
 def plain_secrets(text: str) -> list[tuple[int, int, int]]:
     """Start, kind number and end of the secrets that stand openly in ``text``."""
@@ -93,7 +98,7 @@ def _without_escapes(layer: Layer) -> Layer | None:
 
 
 def _decompressed(data: bytes, limit: int) -> bytes | None:
-    """What compressed ``data`` holds; nothing if it isn't compressed. Raises OverflowError beyond ``limit``."""
+    """What compressed ``data`` holds; nothing if it isn't compressed. Raises OverflowError with the data beyond ``limit``."""
     for magic, opener in _OPENERS:
         if data.startswith(magic):
             try:
@@ -102,7 +107,7 @@ def _decompressed(data: bytes, limit: int) -> bytes | None:
             except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
                 continue
             if len(out) > limit:
-                raise OverflowError
+                raise OverflowError(data)
             return out
     return None
 
@@ -163,10 +168,71 @@ def _base64_layer(layer: Layer, lines: list[tuple[int, int]], limit: int) -> Lay
     return Layer(text, layer.start[place[first * 4 // 3]], layer.end[place[(last * 4 - 1) // 3]])
 
 
+def _unpacked(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """The data that ``pieces`` hold under all their compression, a megabyte at a time."""
+    first = next(pieces, b"")
+    opener = next((opener for magic, opener in _OPENERS if first.startswith(magic)), None)
+    try:
+        start = opener and opener().decompress(first, 64)
+    except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
+        start = None
+    if not start:
+        yield first
+        yield from pieces
+        return
+
+    def opened() -> Iterator[bytes]:
+        tool, data = opener(), first
+        while data is not None and not tool.eof:
+            try:
+                out = tool.decompress(data, PIECE)
+            except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
+                return
+            if out:
+                yield out
+            data = getattr(tool, "unconsumed_tail", b"")
+            if not data and len(out) < PIECE and getattr(tool, "needs_input", True):
+                data = next(pieces, None)
+
+    yield from _unpacked(opened())
+
+
+def _kinds_within(data: bytes, limit: int) -> tuple[set[int], bool]:
+    """Kinds of secret in the text that compressed ``data`` holds, however long, and whether all of it was opened.
+
+    The text is read in windows. One starts before the encoded run that the last one
+    ended in; only a run longer than ``limit`` or RUN is cut, so its layers may stay closed.
+    """
+    kinds, whole, held = set(), True, ""
+    decoder, longest = codecs.getincrementaldecoder("utf-8")(), min(limit, RUN)
+    fresh = 0
+    for piece in _unpacked(iter([data])):
+        try:
+            text = decoder.decode(piece)
+        except UnicodeDecodeError:
+            return set(), True
+        if _UNPRINTED.search(text):
+            return set(), True
+        held, fresh = held + text, fresh + len(text)
+        if fresh < len(held) - fresh:
+            continue
+        found, closed = all_secrets(held, limit)
+        kinds.update(kind for _, kind, _, _ in found)
+        run = len(held) - len(held.rstrip(_ENCODED))
+        whole = whole and not closed and run <= longest
+        held, fresh = held[-max(OVERLAP, min(run, longest)):], 0
+    if fresh:
+        found, closed = all_secrets(held, limit)
+        kinds.update(kind for _, kind, _, _ in found)
+        whole = whole and not closed
+    return kinds, whole
+
+
 def hidden_secrets(text: str, limit: int) -> tuple[set[tuple[int, int, int]], int]:
     """Secrets in the layers encoded in ``text``, as plain_secrets gives them, and the layers left closed.
 
-    A layer stays closed if it unpacks to over ``limit`` bytes. A layer seen before at
+    A layer that unpacks to over ``limit`` bytes is read in windows, and counts as closed
+    if it holds an encoded run that is too long for them. A layer seen before at
     the same place isn't opened again, so data that decodes to itself ends.
     """
     escaped = any(hint in text for hint in _ESCAPE_HINTS) and _ESCAPE.search(text)
@@ -183,8 +249,11 @@ def hidden_secrets(text: str, limit: int) -> tuple[set[tuple[int, int, int]], in
                 continue
             try:
                 new = _base64_layer(layer, lines, limit)
-            except OverflowError:
-                closed += 1
+            except OverflowError as large:
+                kinds, whole = _kinds_within(large.args[0], limit)
+                start, end = layer.origin(lines[0][0], lines[-1][1])
+                found.update((start, kind, end) for kind in kinds)
+                closed += not whole
             else:
                 if new is None:
                     continue
@@ -219,9 +288,10 @@ def scan(df: DataFrame, text: str = "text", layer_bytes: int = 1 << 25) -> DataF
     """Add ``secrets``, the spans of all secrets in each whole text, and ``closed_layers``.
 
     Spans count code points, end exclusive, and are ordered by start, then kind.
-    ``hidden`` marks those found only in an encoded layer. ``closed_layers`` counts
-    compressed data that would unpack to more than ``layer_bytes``, so that such
-    documents can be looked at separately. A null or empty text has no secrets.
+    ``hidden`` marks those found only in an encoded layer. Compressed data
+    that unpacks to more than ``layer_bytes`` is read in windows; ``closed_layers`` counts
+    where these were too short for a further encoded layer, so that such documents can
+    be looked at separately. A null or empty text has no secrets.
     """
     def compute(texts: pa.Array) -> dict[str, object]:
         found = [all_secrets(value or "", layer_bytes) for value in texts.to_pylist()]

@@ -1,6 +1,7 @@
 """All credentials here are made up for the tests."""
 
 import base64
+import bz2
 import gzip
 import random
 import re
@@ -66,9 +67,16 @@ def test_single_line_before_prose_keeps_its_span():
     assert spans(f"{code}\nand after") == spans(code)
 
 
-def test_growing_data_stays_closed_and_is_counted():
+def test_large_layers_are_read_whole():
+    text = "some quiet words\n" * 200_000 + SECRET + "\nmore words" * 200_000
+    for pack in (gzip.compress, bz2.compress, lambda data: gzip.compress(gzip.compress(data))):
+        code = base64.b64encode(pack(text.encode())).decode()
+        assert secret_scan.hidden_secrets(code, 1 << 20) == ({(0, 0, len(code))}, 0)
+
+
+def test_a_run_too_long_for_a_window_is_counted():
     bomb = base64.b64encode(gzip.compress(b"a" * 5000)).decode()
-    assert secret_scan.hidden_secrets(bomb, 1000) == (set(), 1)
+    assert secret_scan.hidden_secrets(bomb, 1000) == ({(0, 2, len(bomb))}, 1)
 
 
 def test_masking_keeps_everything_else(spark):
