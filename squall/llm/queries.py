@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from squall.llm import (bpe, language, near_duplicates, neural_lm, outliers, packing, paragraph_sketch, secret_scan,
-                        url_filter, warc)
+from squall.llm import (bpe, language, near_duplicates, neural_lm, outliers, packing, paragraph_sketch,
+                        repeated_passages, secret_scan, url_filter, warc)
 from squall.llm.tables import table
 
 
@@ -116,3 +116,9 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability by single words and by a neural model of the training share."""
     found = neural_lm.score(table(spark, folder, "documents").select("doc_id", "text"), ~held_out(7, 2))
     return found.withColumn("held_out", held_out(7, 2))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document less the words of passages that stand earlier in the corpus."""
+    found = repeated_passages.remove(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
