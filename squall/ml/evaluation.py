@@ -2,29 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def exact_auc(df: DataFrame, score: Column, is_positive: Column) -> tuple[int, int, float | None]:
-    """Positives, negatives and exact ROC AUC (ties count one half).
+def grouped_auc(rows: DataFrame, groups: list[str], score: str = "score", positive: str = "positive") -> DataFrame:
+    """Positives, negatives and exact ROC AUC of each group; ties count one half.
 
-    Uses MLlib's distributed ROC computation without binning (``numBins=0``):
-    scores are sorted across the cluster and the trapezoid rule over distinct
-    thresholds equals the pairwise definition with half credit for ties.
+    All groups are sorted by score in one shuffle, over all tasks. Each task compares
+    the rows that it has, and running counts of the pieces before it do the rest, so
+    neither many groups nor a large one needs a sort of its own. AUC is null where a
+    group has only one class.
     """
-    scored = df.select(score.cast("double").alias("score"),
-                       is_positive.cast("double").alias("label")).cache()
-    try:
-        counts = scored.agg(F.count_if(F.col("label") == 1.0).alias("p"),
-                            F.count_if(F.col("label") == 0.0).alias("n")).first()
-        p, n = int(counts["p"]), int(counts["n"])
-        if p == 0 or n == 0:
-            return p, n, None
-        return p, n, _roc_auc(scored)
-    finally:
-        scored.unpersist()
+    counts = rows.groupBy(*groups, score).agg(F.count_if(positive).alias("positives"), F.count_if(~F.col(positive)).alias("negatives"))
+    in_order = counts.repartitionByRange(*groups, score).sortWithinPartitions(*groups, score)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = TaskContext.get().partitionId()
+        for piece, batch in enumerate(batches):
+            below = batch.groupby(groups, dropna=False, sort=False)["negatives"].cumsum() - batch["negatives"]
+            batch["wins"] = batch["positives"] * (below + batch["negatives"] / 2)
+            sums = batch.groupby(groups, dropna=False, sort=False, as_index=False)[["positives", "negatives", "wins"]].sum()
+            yield sums.assign(part=part, piece=piece)
+
+    kinds = [f for f in counts.schema.fields if f.name in groups]
+    pieces = in_order.mapInPandas(compare, T.StructType(kinds + T.StructType.fromDDL(
+        "positives long, negatives long, wins double, part int, piece int").fields))
+    before = Window.partitionBy(*groups).orderBy("part", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    wins = F.col("wins") + F.col("positives").cast("double") * F.coalesce(F.sum("negatives").over(before), F.lit(0))
+    return (pieces.withColumn("wins", wins).groupBy(*groups)
+            .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"), F.sum("wins").alias("wins"))
+            .withColumn("auc", F.try_divide("wins", F.col("positives").cast("double") * F.col("negatives"))).drop("wins"))
+
+
+def exact_auc(df: DataFrame, score: Column, is_positive: Column) -> tuple[int, int, float | None]:
+    """Positives, negatives and exact ROC AUC of all rows; rows of unknown class are left out."""
+    rows = df.select(F.lit(True).alias("all"), score.cast("double").alias("score"), is_positive.alias("positive"))
+    found = grouped_auc(rows.where("positive is not null"), ["all"]).first()
+    return (found.positives, found.negatives, found.auc) if found else (0, 0, None)
 
 
 def accuracy(predictions: DataFrame, label_col: str, prediction_col: str = "prediction") -> float:
@@ -40,46 +60,14 @@ def confusion_matrix(predictions: DataFrame, label_col: str = "label",
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def _roc_auc(scored: DataFrame) -> float:
-    return float(BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
-                                               metricName="areaUnderROC", numBins=0)
-                 .evaluate(scored))
-
-
 def one_vs_rest_auc(spark: SparkSession, predictions: DataFrame, labels: list[str],
-                    label_col: str = "label", probability_col: str = "probability",
-                    parallel: int = 4) -> DataFrame:
-    """Per class present among the labels: positives, negatives, AUC of probability[c].
-
-    Class counts come from one aggregation; the per-class ROC computations
-    (each a distributed sort, no binning) run as concurrent Spark jobs over
-    predictions cached once.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    cached = predictions.select(F.col(label_col).cast("double").alias("y"),
-                                F.col(probability_col).alias("p")).cache()
-    try:
-        counts = {r["y"]: r["n"] for r in cached.groupBy("y").agg(F.count(F.lit(1)).alias("n"))
-                  .collect()}
-        total = sum(counts.values())
-        present = sorted(counts)
-
-        def auc_for(c: float):
-            if counts[c] == total:
-                return None
-            scored = cached.select(F.col("p")[int(c)].alias("score"),
-                                   (F.col("y") == F.lit(c)).cast("double").alias("label"))
-            return _roc_auc(scored)
-
-        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            aucs = list(pool.map(auc_for, present))
-    finally:
-        cached.unpersist()
-    rows = [(float(c), labels[int(c)] if int(c) < len(labels) else None, int(counts[c]),
-             int(total - counts[c]), auc) for c, auc in zip(present, aucs)]
-    return spark.createDataFrame(rows, "label double, Status string, positives bigint, "
-                                       "negatives bigint, auc double")
+                    label_col: str = "label", probability_col: str = "probability") -> DataFrame:
+    """Per class present among the labels: positives, negatives, AUC of probability[c]."""
+    classes = predictions.select(F.col(label_col).cast("double").alias("true"), F.posexplode(probability_col).alias("class", "score"))
+    rows = classes.select(F.col("class").cast("double").alias("label"), "score", (F.col("true") == F.col("class")).alias("positive"))
+    names = spark.createDataFrame([(float(i), name) for i, name in enumerate(labels)], "label double, Status string")
+    return (grouped_auc(rows, ["label"]).where("positives > 0").join(names, "label", "left")
+            .select("label", "Status", "positives", "negatives", "auc"))
 
 
 def majority_class_accuracy(split_rows: DataFrame, label_cols: tuple[str, ...]) -> DataFrame:

@@ -188,3 +188,12 @@ def save_model(model: PipelineModel, path: str) -> None:
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
+
+def saved_model(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a freshly fitted model and return it as loaded.
+
+    A fresh model still holds its training summary, which Spark would send along with
+    every prediction and can't always serialise. The loaded one has none.
+    """
+    save_model(model, path)
+    return load_model(path)

@@ -244,3 +244,23 @@ def lag_rebuild_report(rebuilt: DataFrame) -> DataFrame:
     return (rebuilt.select(F.inline(pairs)).groupBy("column_name")
             .agg(F.count_if(near).alias("agree"), F.count_if(~near).alias("mismatched"), F.count_if(given & ~made).alias("only_file"),
                  F.count_if(~given & made).alias("only_rebuilt"), F.count_if(~given & ~made).alias("neither")))
+
+
+def with_later_wind(rows: DataFrame, observations: DataFrame, hours: int = 24) -> DataFrame:
+    """Add ``later_wind``: the storm's wind when it was last observed within ``hours`` after each row.
+
+    Of several observations at that time, the strongest counts; without any, it is
+    null. ``rows`` needs a unique ``_c0``. Storms meet in pieces of ``hours``, so a track
+    of any length is spread over tasks, and a row meets only observations around it.
+    """
+    seconds = hours * 3600
+    piece = F.floor(F.unix_seconds("obs_time") / seconds)
+    winds = (observations.where("storm_id is not null and obs_time is not null and MaximumWind is not null")
+             .groupBy(F.col("storm_id").alias("storm"), F.col("obs_time").alias("seen"), piece.alias("piece"))
+             .agg(F.max("MaximumWind").alias("wind")))
+    wanted = rows.select("_c0", "storm_id", "obs_time", F.explode(F.array(piece, piece + 1)).alias("piece"))
+    ahead = F.unix_micros("seen") - F.unix_micros("obs_time")
+    later = (wanted.join(winds, (wanted["storm_id"] == winds["storm"]) & (wanted["piece"] == winds["piece"]))
+             .where((ahead > 0) & (ahead <= seconds * 1_000_000))
+             .groupBy("_c0").agg(F.max_by("wind", "seen").alias("later_wind")))
+    return rows.join(later, "_c0", "left")

@@ -11,9 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from squall.operators import accounts, reconciliation
 from squall.operators import payment_reports as reports
-from squall.operators import reconciliation
-from squall.operators.routing import classify_envelopes, decode_payload, route_envelopes, route_text
+from squall.operators.routing import classify_messages, classify_envelopes, decode_payload, route_envelopes, route_text, routed_payments
 from squall.session import run_folder
 from squall.sources.tables import read_table
 
@@ -181,3 +181,12 @@ def topic_landing_reconciliation(spark: SparkSession, base_dir: str) -> DataFram
 def strict_routing_stops(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where strict routing would stop each topic partition, and how many payments that holds back."""
     return reconciliation.strict_stops(classify_envelopes(messages(spark, base_dir)))
+
+
+def account_daily_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily movements and running balance per account; repeated messages count once."""
+    digests = [F.unhex(F.sha2(F.col(c), 256)).alias(f"{c}_digest") for c in ("key", "value")]
+    told = messages(spark, base_dir).where("value is not null").select("*", *digests)
+    keep = ("partition", "offset", "timestamp", "key_digest", "value_digest")
+    payments = routed_payments(classify_messages(decode_payload(told, keep=keep)), keep=keep)
+    return accounts.daily_balances(accounts.first_copies(payments.select(*keep, "DebitAccountNumber", "CreditAccountNumber", "Amount")))

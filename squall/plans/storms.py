@@ -9,9 +9,11 @@ jobs load the saved model instead of refitting it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,8 @@ from squall.ml.features import (INTENSIFICATION_SLOTS, STATUS_SLOTS, assembler,
                                 fit_status_index, status_index_table, test_rows, train_rows,
                                 with_split)
 from squall.ml.models import (fit_forest, fit_least_squares, fit_logistic, forest_pipeline,
-                              linear_coefficient_rows, load_model, logistic_coefficient_rows,
-                              prepare_features, save_model, vectors_as_arrays)
+                              LinearFit, linear_coefficient_rows, load_model, logistic_coefficient_rows,
+                              prepare_features, saved_model, save_model, vectors_as_arrays)
 from squall.operators import storms as ops
 from squall.session import files_fingerprint, run_folder, stable_folder
 from squall.sources.files import csv_scan_infer
@@ -218,9 +220,8 @@ def intensification_model_folder(spark: SparkSession, base_dir: str, refit: bool
         index_model = fit_status_index(rows)
         prepared = prepare_features(rows, INTENSIFICATION_SLOTS, [index_model])
         forest = fit_forest(train_rows(prepared), "rapid_int", categories=len(index_model.labels) + 1)
-        save_model(forest_pipeline([index_model, assembler(INTENSIFICATION_SLOTS)], forest),
-                   f"{folder}/model")
-        predictions = vectors_as_arrays(forest.transform(test_rows(prepared)))
+        model = saved_model(forest_pipeline([index_model, assembler(INTENSIFICATION_SLOTS)], forest), f"{folder}/model")
+        predictions = vectors_as_arrays(model.transform(test_rows(rows)))
         predictions.write.mode("overwrite").parquet(f"{folder}/predictions")
     exported = spark.read.parquet(f"{folder}/predictions")
     p, n, auc = ev.exact_auc(exported, F.col("probability")[1], F.col("rapid_int") == 1)
@@ -255,8 +256,7 @@ def forest_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 def status_model_folder(spark: SparkSession, base_dir: str, refit: bool = False) -> str:
     """Train (once) the 100-tree Status forest; export test predictions, accuracy and AUCs.
 
-    Its label index is fitted on all cleaned rows before the split. Nothing scores
-    with this forest later, so only its predictions and metrics are kept.
+    Its label index is fitted on all cleaned rows before the split.
     """
     folder = _model_folder(spark, base_dir, "status_model")
     if not refit and _exists(spark, f"{folder}/metrics"):
@@ -264,8 +264,8 @@ def status_model_folder(spark: SparkSession, base_dir: str, refit: bool = False)
     with persisted(clean(spark, base_dir)) as rows:
         label_model = fit_status_index(rows, output_col="label").setHandleInvalid("error")
         prepared = prepare_features(rows, STATUS_SLOTS, [label_model])
-        forest = fit_forest(train_rows(prepared), "label")
-        predictions = vectors_as_arrays(forest.transform(test_rows(prepared)))
+        model = saved_model(forest_pipeline([], fit_forest(train_rows(prepared), "label")), f"{folder}/model")
+        predictions = vectors_as_arrays(model.transform(test_rows(prepared)))
         predictions.write.mode("overwrite").parquet(f"{folder}/predictions")
     exported = spark.read.parquet(f"{folder}/predictions")
     ev.one_vs_rest_auc(spark, exported, list(label_model.labels)).write.mode(
@@ -337,28 +337,46 @@ def prepared_features(spark: SparkSession, base_dir: str, model: str) -> DataFra
     return prepare_features(rows, slots, stages)
 
 
-def _fit_linear(spark: SparkSession, base_dir: str, model: str):
-    """Least squares on cached training rows; returns the fit and lazy test predictions."""
-    with persisted(clean(spark, base_dir)) as rows:
-        stages, slots, label = _preparation(rows, model)
-        train = prepare_features(train_rows(rows), slots, stages)
-        fit = fit_least_squares(train.withColumn("x", vector_to_array("features")), "x", label,
-                                len(slots))
-    test = prepare_features(test_rows(clean(spark, base_dir)), slots, stages)
-    test = test.withColumn("x", vector_to_array("features"))
-    return fit, test.withColumn("prediction", fit.predict(F.col("x")))
+def _fitted(spark: SparkSession, base_dir: str, name: str, fit: Callable[[str], None]) -> str:
+    """The folder of a model that ``fit(folder)`` saves once for the observations as they are now."""
+    folder = _model_folder(spark, base_dir, name)
+    if not _exists(spark, f"{folder}/complete"):
+        fit(folder)
+        spark.range(1).write.mode("overwrite").parquet(f"{folder}/complete")
+    return folder
+
+
+def _linear_model(spark: SparkSession, base_dir: str, model: str) -> tuple[LinearFit, PipelineModel]:
+    """Least squares on the training rows, fitted once, with the steps that prepare its features."""
+    def fit(folder: str) -> None:
+        with persisted(clean(spark, base_dir)) as rows:
+            stages, slots, label = _preparation(rows, model)
+            preparation = PipelineModel(stages=[*stages, assembler(slots)])
+            train = preparation.transform(train_rows(rows)).withColumn("x", vector_to_array("features"))
+            found = fit_least_squares(train, "x", label, len(slots))
+        save_model(preparation, f"{folder}/preparation")
+        (spark.createDataFrame([(list(found.weights), found.intercept, found.rank)], "weights array<double>, intercept double, rank int")
+         .write.mode("overwrite").parquet(f"{folder}/weights"))
+
+    folder = _fitted(spark, base_dir, f"linear_{model}", fit)
+    saved = spark.read.parquet(f"{folder}/weights").first()
+    return LinearFit(tuple(saved.weights), saved.intercept, saved.rank), load_model(f"{folder}/preparation")
+
+
+def _linear_test_predictions(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
+    fit, preparation = _linear_model(spark, base_dir, model)
+    test = preparation.transform(test_rows(clean(spark, base_dir))).withColumn("x", vector_to_array("features"))
+    return test.withColumn("prediction", fit.predict(F.col("x")))
 
 
 def linear_regression_rapid_int(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out predictions of least squares on the intensification features."""
-    _, test = _fit_linear(spark, base_dir, "rapid_int")
-    return test.select("_c0", "rapid_int", "prediction")
+    return _linear_test_predictions(spark, base_dir, "rapid_int").select("_c0", "rapid_int", "prediction")
 
 
 def linear_regression_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out predictions of least squares for the Status index."""
-    _, test = _fit_linear(spark, base_dir, "status")
-    return test.select("_c0", "label", "prediction")
+    return _linear_test_predictions(spark, base_dir, "status").select("_c0", "label", "prediction")
 
 
 def _regression_metrics(test: DataFrame, label_col: str, model: str) -> DataFrame:
@@ -380,26 +398,28 @@ def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def linear_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares weights per feature slot and intercepts of both models."""
-    fit_a, _ = _fit_linear(spark, base_dir, "rapid_int")
-    fit_b, _ = _fit_linear(spark, base_dir, "status")
+    fit_a, _ = _linear_model(spark, base_dir, "rapid_int")
+    fit_b, _ = _linear_model(spark, base_dir, "status")
     rows = (linear_coefficient_rows(fit_a, INTENSIFICATION_SLOTS, "rapid_int")
             + linear_coefficient_rows(fit_b, STATUS_SLOTS, "status"))
     return spark.createDataFrame(rows, "model string, slot int, feature string, weight double")
 
 
-def _fit_logistic(spark: SparkSession, base_dir: str, model: str):
-    """Elastic-net logistic regression on cached training rows, with its preparation."""
-    family = "binomial" if model == "rapid_int" else "multinomial"
-    with persisted(clean(spark, base_dir)) as rows:
-        stages, slots, label = _preparation(rows, model)
-        fitted = fit_logistic(prepare_features(train_rows(rows), slots, stages), label, family)
-    return fitted, stages, slots
+def _logistic_model(spark: SparkSession, base_dir: str, model: str) -> PipelineModel:
+    """Elastic-net logistic regression on the training rows with its preparation, fitted once."""
+    def fit(folder: str) -> None:
+        family = "binomial" if model == "rapid_int" else "multinomial"
+        with persisted(clean(spark, base_dir)) as rows:
+            stages, slots, label = _preparation(rows, model)
+            fitted = fit_logistic(prepare_features(train_rows(rows), slots, stages), label, family)
+        save_model(PipelineModel(stages=[*stages, assembler(slots), fitted]), f"{folder}/model")
+
+    return load_model(_fitted(spark, base_dir, f"logistic_{model}", fit) + "/model")
 
 
 def _logistic_test_predictions(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
-    fitted, stages, slots = _fit_logistic(spark, base_dir, model)
-    test = prepare_features(test_rows(clean(spark, base_dir)), slots, stages)
-    return vectors_as_arrays(fitted.transform(test))
+    fitted = _logistic_model(spark, base_dir, model)
+    return vectors_as_arrays(fitted.transform(test_rows(clean(spark, base_dir))))
 
 
 def logistic_regression_rapid_int(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -416,8 +436,7 @@ def logistic_regression_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficient matrices and intercept vectors of both logistic models."""
-    m_a, _, _ = _fit_logistic(spark, base_dir, "rapid_int")
-    m_b, _, _ = _fit_logistic(spark, base_dir, "status")
+    m_a, m_b = (_logistic_model(spark, base_dir, model).stages[-1] for model in ("rapid_int", "status"))
     rows = (logistic_coefficient_rows(m_a, INTENSIFICATION_SLOTS, "rapid_int")
             + logistic_coefficient_rows(m_b, STATUS_SLOTS, "status"))
     return spark.createDataFrame(

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from squall.functions.payments import REASON_INVALID_SORT_CODE, ROUTED_COLUMNS, parity_ledger_rule
 from squall.operators.routing import (classify_envelopes, route_envelopes, route_text,
@@ -24,11 +23,10 @@ from squall.sources.kafka import ENVELOPE_SCHEMA
 from squall.sources.tables import read_table, table_stream
 from squall.streaming import sessions as sess
 from squall.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, await_all
-from squall.streaming.sinks import (ROUTED_SCHEMA, batch_log_writer, console_query,
-                                    csv_append_query, foreach_batch_query, latest_versions,
-                                    outcome_writer,
-                                    ledger_file_writer, ledger_folder_writer,
+from squall.streaming.sinks import (ROUTED_SCHEMA, console_query, csv_append_query, foreach_batch_query,
+                                    ledger_file_writer, ledger_folder_writer, outcome_writer,
                                     parquet_append_query, read_csv_folder)
+from squall.streaming.snapshots import KeptTable, latest_by, read_or_empty
 
 MESSAGES = "payment_messages"
 LANDING = "payment_landing"
@@ -45,16 +43,6 @@ def landing_stream(spark: SparkSession, base_dir: str,
     return table_stream(spark, base_dir, LANDING, LANDING_SCHEMA, max_files_per_trigger)
 
 
-def read_or_empty(spark: SparkSession, reader, schema) -> DataFrame:
-    """What ``reader`` reads, or no rows if a stream without output has left no folder."""
-    try:
-        return reader()
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return spark.createDataFrame([], schema)
-
-
 # ---------------------------------------------------------------- routing to console and CSV
 
 def start_route_sinks(envelopes: DataFrame, csv_dir: str, checkpoint_dir: str,
@@ -201,7 +189,7 @@ def _windowed(routed: DataFrame) -> DataFrame:
 
 def start_hourly_counts(envelopes: DataFrame, log_dir: str, checkpoint: str,
                         trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Hourly payments per ledger on record time; updated counts logged per batch.
+    """Hourly payments per ledger on record time; the latest counts are kept in ``log_dir``.
 
     No watermark: late records still count in their own window, and the
     state (one row per hour and ledger) stays small.
@@ -209,17 +197,30 @@ def start_hourly_counts(envelopes: DataFrame, log_dir: str, checkpoint: str,
     counts = _windowed(route_envelopes(envelopes, keep=("timestamp",))).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
         "Ledger", "payments")
-    return foreach_batch_query(counts, _with_batch_id(log_dir), checkpoint, trigger,
-                               output_mode="update")
+    return _start_kept(counts, hourly_counts_table(log_dir), checkpoint, trigger)
+
+
+def _start_kept(updates: DataFrame, table: KeptTable, checkpoint: str, trigger: str) -> StreamingQuery:
+    """Keep a streaming aggregation's latest rows in ``table``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch.withColumn("version", F.lit(int(batch_id))), batch_id)
+
+    return foreach_batch_query(updates, write, checkpoint, trigger, output_mode="update")
+
+
+def hourly_counts_table(folder: str) -> KeptTable:
+    return KeptTable(folder, "window_start timestamp, window_end timestamp, Ledger string, payments bigint, version int",
+                     latest_by(["window_start", "window_end", "Ledger"]))
 
 
-def _with_batch_id(log_dir: str):
-    write = batch_log_writer(log_dir)
+def first_records_table(folder: str) -> KeptTable:
+    return KeptTable(folder, "key_digest binary, value_digest binary, partition int, offset bigint, timestamp timestamp, copies bigint, version int",
+                     latest_by(["key_digest", "value_digest"]))
 
-    def fn(batch: DataFrame, batch_id: int) -> None:
-        write(batch.withColumn("version", F.lit(int(batch_id))), batch_id)
 
-    return fn
+def stretches_table(folder: str) -> KeptTable:
+    return KeptTable(folder, "DebitAccountNumber string, stretch bigint, start_us bigint, last_us bigint, payments bigint, version int",
+                     latest_by(["DebitAccountNumber", "stretch"]))
 
 
 def ledger_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -227,9 +228,7 @@ def ledger_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_folder(spark, "hourly_counts")
     await_all([start_hourly_counts(topic_stream(spark, base_dir), f"{run}/updates",
                                    f"{run}/checkpoint", AVAILABLE_NOW)])
-    log = spark.read.parquet(f"{run}/updates").drop("batch_id")
-    return latest_versions(log, ["window_start", "Ledger"], "version").select(
-        "window_start", "window_end", "Ledger", "payments")
+    return hourly_counts_table(f"{run}/updates").read(spark).drop("version")
 
 
 def start_hourly_counts_watermarked(envelopes: DataFrame, out_dir: str, checkpoint: str,
@@ -264,8 +263,7 @@ def start_dedupe(envelopes: DataFrame, log_dir: str, checkpoint: str,
                         F.unhex(F.sha2(F.col("value"), 256)).alias("value_digest"))
                .agg(first.alias("first"), F.count(F.lit(1)).alias("copies")))
     out = grouped.select("key_digest", "value_digest", "first.*", "copies")
-    return foreach_batch_query(out, _with_batch_id(log_dir), checkpoint, trigger,
-                               output_mode="update")
+    return _start_kept(out, first_records_table(log_dir), checkpoint, trigger)
 
 
 def dedupe_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -273,9 +271,7 @@ def dedupe_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_folder(spark, "dedupe_messages")
     await_all([start_dedupe(topic_stream(spark, base_dir), f"{run}/updates",
                             f"{run}/checkpoint", AVAILABLE_NOW)])
-    log = spark.read.parquet(f"{run}/updates").drop("batch_id")
-    return latest_versions(log, ["key_digest", "value_digest"], "version").select(
-        "partition", "offset", "timestamp", "copies")
+    return first_records_table(f"{run}/updates").read(spark).select("partition", "offset", "timestamp", "copies")
 
 
 # ---------------------------------------------------------------- sessions
@@ -288,15 +284,12 @@ def start_account_sessions(envelopes: DataFrame, log_dir: str, checkpoint: str,
     no watermark: payments count however late they arrive.
     """
     routed = route_envelopes(envelopes, keep=("timestamp",))
-    return foreach_batch_query(sess.payment_stretches(routed), _with_batch_id(log_dir), checkpoint,
-                               trigger, output_mode="update")
+    return _start_kept(sess.payment_stretches(routed), stretches_table(log_dir), checkpoint, trigger)
 
 
 def current_sessions(spark: SparkSession, log_dir: str) -> DataFrame:
     """Sessions (30 quiet minutes apart) as of the last batch that ``start_account_sessions`` logged."""
-    log = spark.read.parquet(log_dir).drop("batch_id")
-    return sess.sessions(latest_versions(log, ["DebitAccountNumber", "stretch"], "version").select(
-        "DebitAccountNumber", "stretch", "start_us", "last_us", "payments"))
+    return sess.sessions(stretches_table(log_dir).read(spark).drop("version"))
 
 
 def account_sessions(spark: SparkSession, base_dir: str) -> DataFrame:

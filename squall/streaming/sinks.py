@@ -155,19 +155,3 @@ def outcome_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
          .partitionBy("outcome", "batch_id").parquet(out_dir))
 
     return write
-
-
-def batch_log_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function keeping each batch's rows under its batch id (replay-safe)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
-
-    return write
-
-
-def latest_versions(log: DataFrame, keys: list[str], order_col: str = "batch_id") -> DataFrame:
-    """From a log of per-batch updates, the latest version of each key."""
-    value_cols = [c for c in log.columns if c not in keys and c != order_col]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*value_cols), F.col(order_col)).alias("v"))
-    return latest.select(*keys, "v.*")

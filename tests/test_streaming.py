@@ -92,14 +92,11 @@ def test_hourly_counts_and_dedupe_across_batches(spark, odd_dir, scratch, topic)
     stream = lambda: envelope_file_stream(spark, src, max_files_per_trigger=1)
     await_all([sp.start_hourly_counts(stream(), f"{scratch}/hourly", f"{scratch}/ck1", AVAILABLE_NOW),
                sp.start_dedupe(stream(), f"{scratch}/dedupe", f"{scratch}/ck2", AVAILABLE_NOW)])
-    log = spark.read.parquet(f"{scratch}/hourly").drop("batch_id")
-    got = {(r.window_start, r.Ledger): r.payments
-           for r in sp.latest_versions(log, ["window_start", "Ledger"], "version").collect()}
+    got = {(r.window_start, r.Ledger): r.payments for r in sp.hourly_counts_table(f"{scratch}/hourly").read(spark).collect()}
     want = collections.Counter((m["timestamp"].replace(minute=0, second=0, microsecond=0), m["Ledger"])
                                for m in topic if m["reason"] is None)
     assert got == dict(want)
-    log = spark.read.parquet(f"{scratch}/dedupe").drop("batch_id")
-    got = sorted(tuple(r) for r in sp.latest_versions(log, ["key_digest", "value_digest"], "version")
+    got = sorted(tuple(r) for r in sp.first_records_table(f"{scratch}/dedupe").read(spark)
                  .select("partition", "offset", "timestamp", "copies").collect())
     groups = collections.defaultdict(list)
     for m in topic:
