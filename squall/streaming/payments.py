@@ -23,9 +23,9 @@ from squall.sources.kafka import ENVELOPE_SCHEMA
 from squall.sources.tables import read_table, table_stream
 from squall.streaming import sessions as sess
 from squall.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, await_all
-from squall.streaming.sinks import (ROUTED_SCHEMA, console_query, csv_append_query, foreach_batch_query,
+from squall.streaming.sinks import (ROUTED_SCHEMA, console_writer, csv_append_query, csv_batch_writer, foreach_batch_query,
                                     ledger_file_writer, ledger_folder_writer, outcome_writer,
-                                    parquet_append_query, read_csv_folder)
+                                    parquet_append_query, read_csv_folder, shared_writer)
 from squall.streaming.snapshots import KeptTable, latest_by, read_or_empty
 
 MESSAGES = "payment_messages"
@@ -46,25 +46,17 @@ def landing_stream(spark: SparkSession, base_dir: str,
 # ---------------------------------------------------------------- routing to console and CSV
 
 def start_route_sinks(envelopes: DataFrame, csv_dir: str, checkpoint_dir: str,
-                      trigger: str = DEFAULT_TRIGGER, console: bool = True
-                      ) -> list[StreamingQuery]:
-    """Route the topic stream to a CSV folder and the console, as two concurrent queries.
-
-    Each sink has its own checkpoint, kept apart from the output folder.
-    """
-    routed = route_envelopes(envelopes)
-    queries = [csv_append_query(routed, csv_dir, f"{checkpoint_dir}/csv", trigger)]
-    if console:
-        queries.append(console_query(routed, f"{checkpoint_dir}/console", trigger))
-    return queries
+                      trigger: str = DEFAULT_TRIGGER, console: bool = True) -> StreamingQuery:
+    """Route the topic stream to a CSV folder and the console in one query, which parses each message once."""
+    writers = [csv_batch_writer(csv_dir)] + ([console_writer()] if console else [])
+    return foreach_batch_query(route_envelopes(envelopes), shared_writer(*writers), checkpoint_dir, trigger)
 
 
 def payments_stream_route(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route the topic as a stream to the console and a CSV folder; return the CSV rows."""
     run = run_folder(spark, "payments_stream_route")
-    await_all(start_route_sinks(topic_stream(spark, base_dir), f"{run}/routed",
-                                f"{run}/checkpoints", AVAILABLE_NOW))
-    return read_csv_folder(spark, f"{run}/routed")
+    await_all([start_route_sinks(topic_stream(spark, base_dir), f"{run}/routed", f"{run}/checkpoint", AVAILABLE_NOW)])
+    return read_or_empty(spark, lambda: read_csv_folder(spark, f"{run}/routed"), ROUTED_SCHEMA)
 
 
 # ---------------------------------------------------------------- ledger files and folders

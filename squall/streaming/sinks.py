@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,18 +39,42 @@ def read_csv_folder(spark: SparkSession, path: str,
                     schema: T.StructType = ROUTED_SCHEMA) -> DataFrame:
     """Read a CSV folder written by these sinks, every column as text."""
     return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema)
-            .csv(path))
+            .csv(path).select(*schema.names))
 
 
-def console_query(df: DataFrame, checkpoint: str, trigger: str = DEFAULT_TRIGGER,
-                  num_rows: int = 20) -> StreamingQuery:
-    """Print the first rows of each micro-batch with whole cell text; only these reach the driver."""
+def console_writer(num_rows: int = 20) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that prints a batch's first rows with whole cell text; only these reach the driver."""
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"Batch {batch_id}")
         batch.show(num_rows, truncate=False)
 
-    writer = df.writeStream.foreachBatch(show).outputMode("append").option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+    return show
+
+
+def csv_batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch as CSV with a header under its batch id."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").options(**CSV_OPTIONS).csv(_batch_path(out_dir, batch_id))
+
+    return write
+
+
+def shared_writer(*writers: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that hands each batch to several writers.
+
+    The source is read and parsed once, as the batch is kept until all have written.
+    If one fails, the whole batch comes again with its id, so every writer must replace
+    what it wrote for that id.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for writer in writers:
+                writer(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return write
 
 
 def csv_append_query(df: DataFrame, path: str, checkpoint: str,

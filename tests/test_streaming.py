@@ -6,16 +6,19 @@ import time
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 import bruteforce
 from squall.functions.payments import ROUTED_COLUMNS
+from squall.operators.routing import route_envelopes
 from squall.plans import payments, storms
 from squall.sources.files import LANDING_SCHEMA
 from squall.sources.kafka import envelope_file_stream
 from squall.streaming import payments as sp
 from squall.streaming.runner import AVAILABLE_NOW, await_all
-from squall.streaming.sinks import ledger_file_writer, ledger_folder_writer, read_csv_folder
+from squall.streaming.sinks import (csv_batch_writer, foreach_batch_query, ledger_file_writer, ledger_folder_writer,
+                                    read_csv_folder, shared_writer)
 
 
 def stage_slices(table_path, folder, column, parts, which=None):
@@ -43,9 +46,9 @@ def test_stream_route_is_batch_route_across_batches_and_restart(spark, odd_dir,
     src = f"{scratch}/topic"
     table = f"{odd_dir}/payment_messages.parquet"
     stage_slices(table, src, "offset", 4, which=[0, 1])
-    run = lambda: await_all(sp.start_route_sinks(
+    run = lambda: await_all([sp.start_route_sinks(
         envelope_file_stream(spark, src, max_files_per_trigger=1), f"{scratch}/out",
-        f"{scratch}/ck", AVAILABLE_NOW))
+        f"{scratch}/ck", AVAILABLE_NOW)])
     run()
     stage_slices(table, src, "offset", 4, which=[2, 3])
     run()
@@ -54,6 +57,29 @@ def test_stream_route_is_batch_route_across_batches_and_restart(spark, odd_dir,
     assert got == want
 
 
+def test_failure_between_two_sinks_loses_and_repeats_nothing(spark, odd_dir, scratch, topic):
+    """The second writer fails once; the batch comes again, and both outputs hold each payment once."""
+    stage_slices(f"{odd_dir}/payment_messages.parquet", f"{scratch}/topic", "offset", 4)
+    failures = [RuntimeError("disk full")]
+
+    def fails_once(batch, batch_id):
+        if batch_id == 2 and failures:
+            raise failures.pop()
+
+    write = shared_writer(csv_batch_writer(f"{scratch}/csv"), fails_once, ledger_folder_writer(f"{scratch}/ledgers"))
+
+    def run():
+        routed = route_envelopes(envelope_file_stream(spark, f"{scratch}/topic", max_files_per_trigger=1))
+        await_all([foreach_batch_query(routed, write, f"{scratch}/ck", AVAILABLE_NOW)])
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    want = _routed_counter(dict(m["fields"], Ledger=m["Ledger"]) for m in topic if m["reason"] is None)
+    for rows in (read_csv_folder(spark, f"{scratch}/csv"), spark.read.parquet(f"{scratch}/ledgers")):
+        assert _routed_counter(rows.collect()) == want
+
+
 def test_ledger_files_replay_empty_and_first_row(spark, scratch):
     schema = "partition int, offset bigint, " + ", ".join(f"{c} string" for c in ROUTED_COLUMNS)
     row = lambda p, o, ledger: (p, o, "Ann", "Debit", "", "1", " 455 ", "2", "3", "x", ledger)
