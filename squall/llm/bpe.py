@@ -33,6 +33,32 @@ def byte_characters() -> list[str]:
     return [chr(b if b in shown else next(spare)) for b in range(256)]
 
 
+@lru_cache(maxsize=1)
+def _new_characters() -> frozenset[str]:
+    """Letters and numbers that only the newest Unicode versions have.
+
+    The regex module is ahead of the tokenizers library, which still takes them for
+    other characters, as does Python's own table.
+    """
+    everything = "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x110000)]))
+    return frozenset(c for c in regex.findall(r"[\p{L}\p{N}]", everything) if unicodedata.category(c) == "Cn")
+
+
+class WordPattern:
+    """A tokenizer's pattern with letters and numbers as the tokenizers library knows them."""
+
+    def __init__(self, text: str):
+        self.usual, self.new = regex.compile(text), _new_characters()
+        for kind in (r"\p{L}", r"\p{N}"):
+            text = text.replace(kind, f"[{kind}--[{''.join(sorted(self.new))}]]")
+        self.exact_text = text
+
+    def findall(self, text: str) -> list[str]:
+        if text.isascii() or self.new.isdisjoint(text):
+            return self.usual.findall(text)
+        return regex.findall(self.exact_text, text, regex.V1)
+
+
 class Vocabulary:
     """Merge ranks, token ids and splitting rules read from a tokenizer's JSON text."""
 
@@ -45,7 +71,7 @@ class Vocabulary:
         self.ranks = {a * self.size + b: rank for rank, (a, b, _) in enumerate(self.pairs)}
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.word_pattern = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.word_pattern = WordPattern(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         strings = {i: s for s, i in [*ids.items(), *self.special.items()]}
         self.strings = np.array([strings.get(i, "") for i in range(max(strings) + 1)], object)
         self.inner = [ids[c] for c in byte_characters()]

@@ -110,7 +110,8 @@ def fit(df: DataFrame, text: str = "text", language: str = "lang", number: int =
     weights = np.log((1 + total) / (1 + np.array([held_by.get(k, 0) for k in range(BUCKETS)]))).astype(np.float32) + np.float32(0.1)
 
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(1_000_000) * per_language / F.col("n")
+    # Rows are drawn one by one, so that a text with many copies is neither missed nor taken whole.
+    drawn = F.rand(7) < per_language / F.col("n")
     sample = rows.join(F.broadcast(sizes), "lang").where(drawn).select("lang", "text")
 
     def vector(column: pa.Array) -> dict[str, object]:

@@ -214,21 +214,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _apart(rows: DataFrame, named: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents in different groups that may share ``percent`` percent of their shingles: all that do, and some more."""
+    """Pairs of documents in different groups that may share ``percent`` percent of their shingles: all that do, and some more.
+
+    A pair meets at its shared first shingles. At the first of these, whatever else the
+    two share stands behind it in both sets. So a shingle that stands too far back in
+    either set for enough to follow brings no pair. That spares the many documents that
+    are somewhat like a large group's, which would otherwise meet all its members.
+    """
     sets = (rows.select("key", "digest", "n_shingles", "first_shingles").join(named, "digest").where("key = id")
-            .select("id", F.col("component_id").alias("grp"), F.col("n_shingles").alias("n"), "first_shingles"))
-    sets = saved(sets, "first_shingles")
-    shared = saved(sets.select("grp", F.explode("first_shingles").alias("shingle")).groupBy("shingle")
-                   .agg(F.min("grp").alias("least"), F.max("grp").alias("most")).where("least != most").select("shingle"), "shared_shingles")
-    places = saved(sets.select("id", "grp", "n", F.explode("first_shingles").alias("shingle")).join(shared, "shingle"), "shared_places")
+            .select("id", F.col("component_id").alias("grp"), F.col("n_shingles").alias("n"), F.posexplode("first_shingles").alias("before", "shingle"))
+            .select("id", "grp", "n", "shingle", (F.col("n") - F.col("before")).alias("left")))
+    places = saved(sets, "first_shingles")
+    shared = saved(places.groupBy("shingle").agg(F.min("grp").alias("least"), F.max("grp").alias("most"))
+                   .where("least != most").select("shingle"), "shared_shingles")
+    places = saved(places.join(shared, "shingle"), "shared_places")
     x, y = places.alias("x"), places.alias("y")
-    sizes_fit = 100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")
-    met = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.grp") < F.col("y.grp")) & sizes_fit)
-           .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-           .agg(F.count(F.lit(1)).alias("met"), F.first("x.n").alias("n"), F.first("y.n").alias("m")))
-    # Other common shingles stand behind the first ones of at least one of the two sets.
-    most = F.col("met") + F.ceil(percent * F.greatest("n", "m") / 100)
-    return met.where(100 * most >= percent * (F.col("n") + F.col("m") - most)).select("a", "b")
+    enough = (100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n"))
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.grp") < F.col("y.grp")) & enough)
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
 
 
 def find(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:

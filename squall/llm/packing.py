@@ -9,6 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -20,7 +21,11 @@ from squall.llm.words import slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_level_encoding(spec: str) -> tiktoken.Encoding:
+#: White space as the pattern's engine sees it, in runs that may exhaust that engine.
+_LONG_SPACE = regex.compile(r"\p{White_Space}{1000,}")
+
+
+def byte_level_encoding(spec: str, pattern: str = PATTERN) -> tiktoken.Encoding:
     """A public byte-level tokenizer's JSON text as an encoding that works several times as fast.
 
     The ids are the same, because such a vocabulary numbers its tokens in the order of their merges.
@@ -29,12 +34,38 @@ def byte_level_encoding(spec: str) -> tiktoken.Encoding:
     values = {character: bytes([value]) for value, character in enumerate(byte_characters())}
     ranks = {b"".join(values[c] for c in token): i for token, i in data["model"]["vocab"].items()}
     special = {token["content"]: token["id"] for token in data["added_tokens"]}
-    return tiktoken.Encoding("byte level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("byte level", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+
+
+class Encoder:
+    """Token ids of any text, however long its runs of white space are."""
+
+    def __init__(self, spec: str):
+        self.encoding = byte_level_encoding(spec)
+        self.one_piece = byte_level_encoding(spec, r"(?s).+")
+        self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.encoding.special_tokens_set))) + ")")
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # The pattern gives up on white space of about a million characters.
+            return np.concatenate([part for piece in self.special.split(text) for part in self._around_spaces(piece)])
+
+    def _around_spaces(self, text: str) -> Iterator[np.ndarray]:
+        """Ids of a special token, or of text without one, with long white space encoded apart."""
+        at = 0
+        for run in _LONG_SPACE.finditer(text):
+            # Such a run is one piece, save its last character if text follows.
+            end = run.end() - (run.end() < len(text))
+            yield self.encoding.encode_to_numpy(text[at:run.start()], allowed_special="all")
+            yield self.one_piece.encode_to_numpy(text[run.start():end])
+            at = end
+        yield self.encoding.encode_to_numpy(text[at:], allowed_special="all")
 
 
 @lru_cache(maxsize=2)
-def _encoding(digest: str, shared) -> tiktoken.Encoding:
-    return byte_level_encoding(shared.value)
+def _encoder(digest: str, shared) -> Encoder:
+    return Encoder(shared.value)
 
 
 class Tiers:
@@ -123,7 +154,7 @@ def pack(df: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "t
     end = np.array([end_id], "<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(digest, shared)
+        encoder = _encoder(digest, shared)
         tiers = Tiers(lengths, TaskContext.get().partitionId() << 40)
 
         def packed() -> pa.RecordBatch:
@@ -142,7 +173,7 @@ def pack(df: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "t
             key_type = batch.schema.field("key").type
             for part in slices(batch, "text"):
                 for name, value in zip(part.column("key").to_pylist(), part.column("text").to_pylist()):
-                    ids = encoding.encode_to_numpy(value or "", allowed_special="all")
+                    ids = encoder.encode(value or "")
                     tiers.add(name, np.concatenate((ids, end)))
                 yield packed()
         if key_type is not None:

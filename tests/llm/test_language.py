@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from odd_rows import ODD_TEXTS, no_documents, odd_documents
 from squall.llm import language
 
@@ -30,3 +32,35 @@ def test_held_out_texts_are_recognised(spark):
     assert language.identify(no_documents(spark), model).count() == 0
     unlearned = language.fit(no_documents(spark))
     assert {r.lang_pred for r in language.identify(odd_documents(spark), unlearned).collect()} == {"und"}
+
+
+def test_language_of_few_much_repeated_texts_is_learned(spark):
+    """The sample holds some copies of such texts, not all or none."""
+    rng = random.Random(1)
+    kinds = {"xa": "bcdfg", "xb": "klmpq"}
+    texts = {lang: [sentences(rng, letters, 60) for _ in range(3 if lang == "xa" else 2000)] for lang, letters in kinds.items()}
+    rows = [(texts[lang][i % len(texts[lang])], lang) for lang in kinds for i in range(6000)]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"), per_language=100)
+    assert set(model.languages) == set(kinds)
+    tested = [(sentences(rng, letters, 60), lang) for lang, letters in kinds.items() for _ in range(50)]
+    found = language.identify(spark.createDataFrame(tested, "text string, lang string"), model).collect()
+    assert sum(r.lang == r.lang_pred for r in found) >= 98
+
+
+def test_prediction_is_the_nearest_centroid(spark):
+    """Compared with vectors worked out one text and one n-gram at a time."""
+    rng = random.Random(9)
+    rows = [(sentences(rng, letters, 30), lang) for lang, letters in (("xa", "bcdfg"), ("xb", "klmpq")) for _ in range(60)]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    for r in language.identify(spark.createDataFrame(rows[::7] + [("Zwölf, 12!", None)], "text string, lang string"), model).collect():
+        codes = [b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in r.text.encode()]
+        counts = np.zeros(language.BUCKETS)
+        for size in (1, 2, 3):
+            for at in range(len(codes) - size + 1):
+                value = 0
+                for code in codes[at:at + size]:
+                    value = (value * 257 + code) % 2**32
+                counts[(value * 0x9E3779B1 + size) % 2**32 >> 20] += 1
+        vector = np.log1p(counts) * model.weights
+        cosines = model.centroids @ (vector / np.linalg.norm(vector))
+        assert r.lang_pred == model.languages[int(np.argmax(cosines))] and abs(r.score - cosines.max()) < 1e-4

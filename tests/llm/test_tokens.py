@@ -30,6 +30,11 @@ def byte_level():
         return packing.byte_level_encoding(file.read())
 
 
+@pytest.mark.parametrize("text", [":\u058b", "a\u0558b!", "1\U00010940?"])
+def test_letters_newer_than_the_library_are_split_like_there(library, vocabulary, text):
+    assert vocabulary.encode(text) == library[WORD_FILE].encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.one_of(st.characters(codec="utf-8", max_codepoint=0x06FF), st.sampled_from("aethin' \n")), max_size=60))
 def test_encoding_equals_the_tokenizers_library(library, vocabulary, text):
@@ -45,6 +50,15 @@ def test_byte_level_encoding_equals_the_tokenizers_library(library, byte_level,
     assert byte_level.encode(text, allowed_special="all") == expected
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\t", " \n", "\u3000"])
+def test_long_white_space_is_encoded_like_the_library(library, space):
+    with open(BYTE_FILE, encoding="utf-8") as file:
+        encoder = packing.Encoder(file.read())
+    long = space * (1_000_000 // len(space))
+    for text in (f"a{long}b", f"{long}", f"x {long}, {space * 2000}<|endoftext|>{long}"):
+        assert encoder.encode(text).tolist() == library[BYTE_FILE].encode(text, add_special_tokens=False).ids
+
+
 def test_encoded_column_covers_odd_texts(spark, library):
     done = bpe.decode(bpe.encode(odd_documents(spark), WORD_FILE), WORD_FILE).collect()
     assert len(done) == len(ODD_TEXTS) + 1
