@@ -25,12 +25,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, and one row of each document."""
+    """One document of each group of near-duplicates, and one row of each document.
+
+    Rows are repeated if they have both id and text in common.
+    """
     dropped = saved(near_duplicates.find(docs).where("not kept").select("doc_id").distinct(), "dropped_documents")
     rest = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
     repeated = saved(rest.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated_documents")
     single = rest.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-    return single.union(rest.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+    return single.union(rest.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
