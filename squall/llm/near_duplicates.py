@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squall.llm import screening
 from squall.llm.components import components
 from squall.llm.tables import add_columns, saved
 from squall.llm.words import Texts, Words, mix, slices, windows
@@ -222,9 +223,24 @@ def _apart(rows: DataFrame, named: DataFrame, percent: int) -> DataFrame:
     are somewhat like a large group's, which would otherwise meet all its members.
     """
     sets = (rows.select("key", "digest", "n_shingles", "first_shingles").join(named, "digest").where("key = id")
-            .select("id", F.col("component_id").alias("grp"), F.col("n_shingles").alias("n"), F.posexplode("first_shingles").alias("before", "shingle"))
-            .select("id", "grp", "n", "shingle", (F.col("n") - F.col("before")).alias("left")))
-    places = saved(sets, "first_shingles")
+            .select("id", F.col("component_id").alias("grp"), F.col("n_shingles").alias("n"), "first_shingles"))
+    sets = saved(sets, "first_shingles")
+    # Most first shingles are one document's own, and screening leaves these where they are.
+    screen = screening.fit(sets.select(F.explode("first_shingles")))
+    kind = sets.schema["id"].dataType.simpleString()
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("first_shingles")
+            shingles, counts = lists.flatten(), np.diff(lists.offsets.to_numpy())
+            found = np.flatnonzero(screen.test(shingles.to_numpy().view(np.uint64)))
+            owner = np.repeat(np.arange(batch.num_rows), counts)[found]
+            before = found - (np.cumsum(counts) - counts)[owner]
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c).take(pa.array(owner)) for c in ("id", "grp", "n")], shingles.take(pa.array(found)),
+                 pa.array(batch.column("n").to_numpy()[owner] - before)], names=["id", "grp", "n", "shingle", "left"])
+
+    places = saved(sets.mapInArrow(spread, f"id {kind}, grp {kind}, n long, shingle long, left long"), "repeated_shingles")
     shared = saved(places.groupBy("shingle").agg(F.min("grp").alias("least"), F.max("grp").alias("most"))
                    .where("least != most").select("shingle"), "shared_shingles")
     places = saved(places.join(shared, "shingle"), "shared_places")
