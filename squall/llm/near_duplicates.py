@@ -246,8 +246,15 @@ def _apart(rows: DataFrame, named: DataFrame, percent: int) -> DataFrame:
     places = saved(places.join(shared, "shingle"), "shared_places")
     x, y = places.alias("x"), places.alias("y")
     enough = (100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n"))
-    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.grp") < F.col("y.grp")) & enough)
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+    pairs = saved(x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.grp") < F.col("y.grp")) & enough)
+                  .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "pairs_met")
+    # How many first shingles a pair shares rules most pairs out before full sets, five times as long, are compared.
+    involved = saved(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "pair_ids")
+    first = saved(sets.join(involved, "id", "left_semi").select("id", "n", "first_shingles"), "pair_shingles")
+    both = pairs.join(first.toDF("a", "n", "first_a"), "a").join(first.toDF("b", "m", "first_b"), "b")
+    # Other common shingles stand behind the first ones of at least one of the two sets.
+    most = F.size(F.array_intersect("first_a", "first_b")) + F.ceil(percent * F.greatest("n", "m") / 100)
+    return both.where(100 * most >= percent * (F.col("n") + F.col("m") - most)).select("a", "b")
 
 
 def find(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
