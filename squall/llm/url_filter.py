@@ -87,7 +87,7 @@ def judge(df: DataFrame, rules: list[Rule], url: str = "url", rounds: int = 15,
                                    ((F.col("blocks") + 20 * share) / (F.col("labelled") + 20)).alias("suffix_blocked")), "url_suffixes")
     names = [*values, "suffix_frequency", "suffix_blocked"]
     assembler = VectorAssembler(inputCols=names, outputCol="features")
-    drawn = urls.where("blocked is not null").where(F.xxhash64("url") % 1_000_000 < int(1_000_000 * min(1.0, sample / total.labelled)))
+    drawn = urls.where("blocked is not null").where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample / total.labelled)))
     training = saved(drawn.join(suffixes, "suffix").select("blocked", *[v.cast("double").alias(k) for k, v in values.items()],
                                                            "suffix_frequency", "suffix_blocked"), "labelled_urls")
     model = GBTClassifier(labelCol="blocked", maxIter=rounds, maxDepth=4, seed=1).fit(assembler.transform(training))
