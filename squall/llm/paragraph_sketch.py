@@ -4,7 +4,8 @@ A fingerprint is an invertible Bloom lookup table. Each paragraph digest is adde
 to three cells that keep a count and a sum. Subtracting two tables cancels what
 both texts hold; cells left with a single digest give it away, and taking it out
 of its other cells frees more. If the table is too small for the differences,
-both texts are hashed into a larger one.
+both texts are hashed into a larger one. Different paragraphs with equal digests
+fit no table; once it is far larger than the texts, sorted digests are compared.
 """
 
 from __future__ import annotations
@@ -86,6 +87,18 @@ def fingerprints(paragraphs: Paragraphs) -> list[str]:
     return [base64.b64encode(row.tobytes()).decode() for row in rows]
 
 
+def _net(owner: np.ndarray, digest: np.ndarray, sign: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What is left of each owner's sorted digests once equal ones of both signs cancel."""
+    order = np.lexsort((digest, owner))
+    owner, digest, sign = owner[order], digest[order], sign[order]
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (digest[1:] != digest[:-1])
+    at = np.flatnonzero(new)
+    left = np.add.reduceat(sign, at) if len(at) else sign
+    at = np.repeat(at, np.abs(left))
+    return owner[at], digest[at], np.repeat(np.sign(left), np.abs(left))
+
+
 def differences(a: Paragraphs, b: Paragraphs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Paragraph digests in only one of ``a``'s and ``b``'s texts of the same row.
 
@@ -125,6 +138,10 @@ def differences(a: Paragraphs, b: Paragraphs) -> tuple[np.ndarray, np.ndarray, n
             at = at[np.abs(count[at]) == 1]
         failed = ((count != 0) | (total != 0)).reshape(len(names), -1).any(axis=1)
         found += [(names[w[ok]], v[ok], k[ok]) for w, v, k in peeled for ok in [~failed[w]]]
+        spacious = failed & (TABLES * cells > GROWTH * np.bincount(owner, minlength=len(names)))
+        who, value, kind = _net(*(x[spacious[owner]] for x in (owner, digest, sign)))
+        found.append((names[who], value, kind))
+        failed &= ~spacious
         # Texts that differ in more than this table could tell go into a larger one.
         again = failed[owner]
         owner = (np.cumsum(failed) - 1)[owner[again]]

@@ -33,15 +33,25 @@ _ASSIGN_HINTS = ("password", "passwd", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
-_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U[0-9A-Fa-f]{8}|&#(?:[0-9]{1,7}|x[0-9A-Fa-f]{1,6});")
+_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\x[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|&#(?:[0-9]{1,7}|x[0-9A-Fa-f]{1,6});")
 _ESCAPE_HINTS = ("%", "\\", "&#")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 _LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 _LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)+={0,2}")
 _UNPRINTED = re.compile(r"[\x00-\x08\x0E-\x1F\x7F]")
+_UNPRINTED_LATIN = re.compile(r"[\x00-\x08\x0E-\x1F\x7F-\x9F]")
 _OPENERS = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78", zlib.decompressobj),
             (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor))
 
+# Escaped bytes that compressed data starts with, and how its other bytes are written: in URLs and in string literals.
+_STARTS = (b"\x1f\x8b\x08", b"x\x01", b"x\x5e", b"x\x9c", b"x\xda", b"BZh", b"\xfd7zXZ")
+_PACKED = re.compile("(?=[%xB\\\\])(?:" + "|".join(
+    "".join(rf"(?:(?i:%{b:02x}|\\x{b:02x})" + (f"|{chr(b)})" if chr(b).isascii() and chr(b).isalnum() else ")") for b in start)
+    for start in _STARTS) + ")")
+_URL_BYTES = re.compile(r"%[0-9A-Fa-f]{2}|[A-Za-z0-9_.~!*'()/+-]")
+_LITERAL_BYTES = re.compile(r"""\\x[0-9A-Fa-f]{2}|\\[abfnrtv0\\'"]|[\x20-\x5B\x5D-\x7E]""")
+_CONTROLS = dict(zip("abfnrtv0", b"\a\b\f\n\r\t\v\0"))
+
 #: Large layers are read in pieces of PIECE bytes. Windows overlap by OVERLAP characters, or an encoded run of up to RUN.
 PIECE, OVERLAP, RUN = 1 << 20, 1 << 12, 1 << 22
 _ENCODED = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\&#;\r\n"
@@ -71,12 +81,18 @@ class Layer:
         return int(self.start[a:b].min()), int(self.end[a:b].max())
 
 
-def _unescape(found: re.Match) -> str:
-    code = found[0]
-    if code[0] == "%":
-        return bytes.fromhex(code.replace("%", "")).decode("utf-8", "replace")
+def _unescaped(code: str) -> tuple[str, np.ndarray]:
+    """The characters that an escape stands for, and where each starts in ``code``, with its end last."""
+    if code[0] == "%" or code[1] == "x":
+        step = 3 if code[0] == "%" else 4
+        data = bytes.fromhex(code.replace("%", "").replace("\\x", ""))
+        text, sizes = _decoded(data) or (data.decode("utf-8", "surrogateescape"), None)
+        if sizes is None:
+            sizes = [1 if "\ud800" <= c < "\ue000" else len(c.encode()) for c in text]
+            text = re.sub("[\ud800-\udfff]", "�", text)
+        return text, step * np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
     number = int(code.strip("&#;x"), 16 if "x" in code else 10) if code[0] == "&" else int(code[2:], 16)
-    return chr(number) if number < 0x110000 and not 0xD800 <= number < 0xE000 else "�"
+    return chr(number) if number < 0x110000 and not 0xD800 <= number < 0xE000 else "�", np.array([0, len(code)])
 
 
 def _without_escapes(layer: Layer) -> Layer | None:
@@ -86,10 +102,10 @@ def _without_escapes(layer: Layer) -> Layer | None:
     parts, starts, ends, at = [], [], [], 0
     for found in _ESCAPE.finditer(layer.text):
         a, b = found.span()
-        new = _unescape(found)
+        new, bounds = _unescaped(found[0])
         parts += [layer.text[at:a], new]
-        starts += [layer.start[at:a], np.full(len(new), layer.start[a])]
-        ends += [layer.end[at:a], np.full(len(new), layer.end[b - 1])]
+        starts += [layer.start[at:a], layer.start[a + bounds[:-1]]]
+        ends += [layer.end[at:a], layer.end[a + bounds[1:] - 1]]
         at = b
     if not parts:
         return None
@@ -97,27 +113,61 @@ def _without_escapes(layer: Layer) -> Layer | None:
                  np.concatenate([*ends, layer.end[at:]]))
 
 
+def _escaped_data(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """Spans of escaped bytes that start like compressed data, and the bytes."""
+    at = 0
+    while found := _PACKED.search(text, at):
+        at = found.start()
+        literal = "\\" in text[at:at + 12]
+        pattern, data, start = _LITERAL_BYTES if literal else _URL_BYTES, bytearray(), at
+        while one := pattern.match(text, at):
+            code, at = one[0], one.end()
+            if len(code) == 1:
+                data += code.encode()
+            elif len(code) == 2:
+                data.append(_CONTROLS.get(code[1], ord(code[1])))
+            else:
+                data.append(int(code[-2:], 16))
+        yield start, at, bytes(data)
+
+
 def _decompressed(data: bytes, limit: int) -> bytes | None:
-    """What compressed ``data`` holds; nothing if it isn't compressed. Raises OverflowError with the data beyond ``limit``."""
+    """What compressed ``data`` holds, all its members joined; nothing if it isn't compressed.
+
+    Raises OverflowError with the data beyond ``limit``.
+    """
     for magic, opener in _OPENERS:
-        if data.startswith(magic):
+        out, rest = [], data
+        while rest.startswith(magic):
             try:
                 tool = opener()
-                out = tool.decompress(data, limit + 1)
+                out.append(tool.decompress(rest, limit + 1))
             except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
-                continue
-            if len(out) > limit:
+                break
+            if sum(map(len, out)) > limit:
                 raise OverflowError(data)
-            return out
+            rest = tool.unused_data
+        if out:
+            return b"".join(out)
     return None
 
 
-def _as_text(data: bytes) -> str | None:
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return None if _UNPRINTED.search(text) else text
+def _decoded(data: bytes) -> tuple[str, np.ndarray] | None:
+    """``data`` as text in UTF-8, UTF-16 or Latin-1, and the bytes of each character; nothing if it isn't text."""
+    wide = data[:2] in (b"\xff\xfe", b"\xfe\xff") or len(data) > 3 and 0 in data[:2]
+    order = "be" if data[:2] == b"\xfe\xff" or data[:1] == b"\0" else "le"
+    for code in [f"utf-16-{order}"] if wide else ["utf-8", "latin-1"]:
+        try:
+            text = data.decode(code)
+        except UnicodeDecodeError:
+            continue
+        if (_UNPRINTED_LATIN if code == "latin-1" else _UNPRINTED).search(text):
+            return None
+        # Bytes that are no text at all nearly always hold control characters, or few letters of the alphabet.
+        if code == "latin-1" and 4 * sum(c < 128 for c in data) < 3 * len(data):
+            return None
+        return text, np.array([len(c.encode(code)) for c in text], np.int64)
+    return None
 
 
 def _wrapped_runs(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -141,6 +191,18 @@ def _wrapped_runs(text: str) -> Iterator[list[tuple[int, int]]]:
             at = max(stop, at + 1)
 
 
+def _packed_layer(layer: Layer, a: int, b: int, data: bytes, limit: int) -> Layer | None:
+    """The text under all compression of ``data``, if any. Its characters come from the whole of ``a`` to ``b``."""
+    unpacked = None
+    while (inner := _decompressed(data, limit)) is not None and inner != data:
+        unpacked = data = inner
+    text = unpacked and _decoded(unpacked)
+    if not text:
+        return None
+    start, end = layer.origin(a, b)
+    return Layer(text[0], np.full(len(text[0]), start), np.full(len(text[0]), end))
+
+
 def _base64_layer(layer: Layer, lines: list[tuple[int, int]], limit: int) -> Layer | None:
     """What the base64 run on ``lines`` (their spans) decodes to, if that is text or compressed text."""
     a, b = lines[0][0], lines[-1][1]
@@ -151,17 +213,12 @@ def _base64_layer(layer: Layer, lines: list[tuple[int, int]], limit: int) -> Lay
         data = base64.b64decode(code + "=" * (-len(code) % 4))
     except binascii.Error:
         return None
-    unpacked, nested = data, False
-    while (inner := _decompressed(unpacked, limit)) is not None and inner != unpacked:
-        unpacked, nested = inner, True
-    text = _as_text(unpacked)
-    if not text:
-        return None
-    if nested:  # compression mixes positions: everything comes from the whole run
-        start, end = layer.origin(a, b)
-        return Layer(text, np.full(len(text), start), np.full(len(text), end))
+    packed = _packed_layer(layer, a, b, data, limit)
+    decoded = None if packed else _decoded(data)
+    if not decoded or not decoded[0]:
+        return packed
     # A byte stands in one or two of the run's characters.
-    sizes = np.array([len(c.encode()) for c in text])
+    text, sizes = decoded
     last = np.cumsum(sizes)
     first = last - sizes
     place = np.concatenate([np.arange(i, j) for i, j in lines])
@@ -183,13 +240,20 @@ def _unpacked(pieces: Iterator[bytes]) -> Iterator[bytes]:
 
     def opened() -> Iterator[bytes]:
         tool, data = opener(), first
-        while data is not None and not tool.eof:
+        while data is not None:
+            if tool.eof:  # a further member may follow
+                data = tool.unused_data or next(pieces, None)
+                if not data or not any(data.startswith(magic) for magic, _ in _OPENERS):
+                    return
+                tool = opener()
             try:
                 out = tool.decompress(data, PIECE)
             except (zlib.error, OSError, lzma.LZMAError, EOFError, ValueError):
                 return
             if out:
                 yield out
+            if tool.eof:
+                continue
             data = getattr(tool, "unconsumed_tail", b"")
             if not data and len(out) < PIECE and getattr(tool, "needs_input", True):
                 data = next(pieces, None)
@@ -235,7 +299,7 @@ def hidden_secrets(text: str, limit: int) -> tuple[set[tuple[int, int, int]], in
     if it holds an encoded run that is too long for them. A layer seen before at
     the same place isn't opened again, so data that decodes to itself ends.
     """
-    escaped = any(hint in text for hint in _ESCAPE_HINTS) and _ESCAPE.search(text)
+    escaped = any(hint in text for hint in _ESCAPE_HINTS) and (_ESCAPE.search(text) or _PACKED.search(text))
     if not escaped and not _BASE64.search(text):
         return set(), 0
     place = np.arange(len(text) + 1)
@@ -244,16 +308,26 @@ def hidden_secrets(text: str, limit: int) -> tuple[set[tuple[int, int, int]], in
     while work:
         layer = work.pop()
         inner, joined = [_without_escapes(layer)], set()
+
+        def read_large(data: bytes, a: int, b: int) -> None:
+            nonlocal closed
+            kinds, whole = _kinds_within(data, limit)
+            start, end = layer.origin(a, b)
+            found.update((start, kind, end) for kind in kinds)
+            closed += not whole
+
+        for a, b, data in _escaped_data(layer.text):
+            try:
+                inner.append(_packed_layer(layer, a, b, data, limit))
+            except OverflowError as large:
+                read_large(large.args[0], a, b)
         for lines in [*_wrapped_runs(layer.text), *([run.span()] for run in _BASE64.finditer(layer.text))]:
             if lines[0] in joined:
                 continue
             try:
                 new = _base64_layer(layer, lines, limit)
             except OverflowError as large:
-                kinds, whole = _kinds_within(large.args[0], limit)
-                start, end = layer.origin(lines[0][0], lines[-1][1])
-                found.update((start, kind, end) for kind in kinds)
-                closed += not whole
+                read_large(large.args[0], lines[0][0], lines[-1][1])
             else:
                 if new is None:
                     continue

@@ -17,7 +17,9 @@ SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+# Byte ranges hash as polynomials at two points, modulo a prime.
+_PRIME = (1 << 31) - 1
+_POINTS = (0x5851F42D, 0x2C9277B5)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -29,17 +31,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE) % np.uint64(_PRIME)
 _LOWER_BYTES = np.arange(256, dtype=np.uint8)
 _LOWER_BYTES[0x41:0x5B] += 0x20
 
 
+def _powers_of(base: int, size: int) -> np.ndarray:
+    powers = np.ones(1, np.uint64)
+    while len(powers) < size:
+        powers = np.concatenate((powers, powers * np.uint64(base) % np.uint64(_PRIME)))
+        base = base * base % _PRIME
+    return powers.astype(np.uint32)
+
+
 @lru_cache(maxsize=1)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, for positions below ``2 ** bits``."""
-    up, down = np.full(1 << bits, _BASE), np.full(1 << bits, _BASE_INVERSE)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+def _powers(bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Powers of each point and of its inverse, for positions below ``2 ** bits``."""
+    return [(_powers_of(point, 1 << bits), _powers_of(pow(point, -1, _PRIME), 1 << bits)) for point in _POINTS]
 
 
 class Texts:
@@ -88,15 +96,21 @@ class Words:
         self.end = np.flatnonzero(closes) + 1
         self.first = np.searchsorted(self.start, bounds)
         self.count = np.diff(self.first)
-        up, self._down = _powers(max(21, len(data).bit_length()))
-        values = _BYTE_VALUES[_LOWER_BYTES] if lower else _BYTE_VALUES
-        self._total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(values[data] * up[:len(data)], out=self._total[1:])
+        values = (_BYTE_VALUES[_LOWER_BYTES] if lower else _BYTE_VALUES)[data]
+        self._sums = []
+        for up, down in _powers(max(21, len(data).bit_length())):
+            terms = values * up[:len(data)]
+            total = np.zeros(len(data) + 1, np.uint64)
+            # Two halves of a product add up to its remainder, or that plus the prime.
+            np.cumsum((terms & np.uint64(_PRIME)) + (terms >> np.uint64(31)), out=total[1:])
+            self._sums.append((total, down))
         self.hash = self.span_hash(self.start, self.end)
 
     def span_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """64-bit hashes of byte ranges; equal bytes have equal hashes wherever they stand."""
-        return mix((self._total[end] - self._total[start]) * self._down[start])
+        prime = np.uint64(_PRIME)
+        low, high = ((total[end] - total[start]) % prime * down[start] % prime for total, down in self._sums)
+        return mix(low | high << np.uint64(31))
 
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.count)), self.count)
@@ -136,25 +150,43 @@ def slices(batch: pa.RecordBatch, column: str, max_rows: int = SLICE_ROWS) -> It
         row = stop
 
 
+def _same_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> bool:
+    """Whether the bytes from each ``a`` equal those from ``b``, for ``sizes`` bytes; eight are compared at a time."""
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    apart = a != b
+    a, b, sizes = a[apart], b[apart], sizes[apart]
+    while len(a):
+        unused = (8 * np.maximum(8 - sizes, 0)).astype(np.uint64)
+        if np.any((eights[a] ^ eights[b]) << unused):
+            return False
+        more = sizes > 8
+        a, b, sizes = a[more] + 8, b[more] + 8, sizes[more] - 8
+    return True
+
+
 class PieceCache:
     """Bytes that ``make`` derives from a piece of text, worked out once per distinct piece.
 
     Most running text repeats a few thousand words, so a bounded memory of
-    recent pieces saves nearly all the work. Pieces are told apart by 64-bit hash.
+    recent pieces saves nearly all the work.
     """
 
     def __init__(self, make: Callable[[list[str]], Iterable[bytes]], limit: int = 400_000):
         self.make, self.limit = make, limit
-        self.known: dict[int, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def lookup(self, texts: Texts, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[bytes]:
-        distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        keys, known = distinct.tolist(), self.known
-        new = [i for i, key in enumerate(keys) if key not in known]
+        """What belongs to each piece from ``start`` to ``end``; equal hashes only speed up finding equal pieces."""
+        _, first, group = np.unique(hashes, return_index=True, return_inverse=True)
+        sizes = end - start
+        if np.any(sizes != sizes[first][group]) or not _same_bytes(texts.bytes, start, start[first][group], sizes):
+            first = group = np.arange(len(start))
+        raw, known = texts.bytes.tobytes(), self.known
+        keys = [raw[a:b] for a, b in zip(start[first].tolist(), end[first].tolist())]
+        new = list(dict.fromkeys(key for key in keys if key not in known))
         if new:
             if len(known) + len(new) > self.limit:
                 self.known = known = {key: known[key] for key in keys if key in known}
-            raw, at = texts.bytes.tobytes(), first[new]
-            pieces = [raw[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist())]
-            known.update(zip([keys[i] for i in new], self.make(pieces)))
-        return np.fromiter((known[key] for key in keys), object, len(keys))[inverse].tolist()
+            known.update(zip(new, self.make([key.decode() for key in new])))
+        return np.fromiter((known[key] for key in keys), object, len(keys))[group].tolist()

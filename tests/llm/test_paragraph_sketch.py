@@ -29,6 +29,19 @@ def test_peeling_recovers_every_differing_paragraph():
     assert fingerprints(a)[1] == fingerprints(b)[1]
 
 
+def test_equal_digests_in_one_text_end_the_search():
+    old, new = (Paragraphs(pa.array([text] * 2)) for text in ("one\ntwo\nthree\nfour", "one\ntwo"))
+    old.digest[:3] = old.digest[0]
+    found = Counter(zip(*(x.tolist() for x in differences(old, new))))
+    assert found == Counter({(row, digest, sign): abs(n) for (row, digest), n in net(old, new).items() for sign in [1 if n > 0 else -1]})
+
+
+def net(a: Paragraphs, b: Paragraphs) -> Counter:
+    held = Counter(zip(a.text.tolist(), a.digest.tolist()))
+    held.subtract(zip(b.text.tolist(), b.digest.tolist()))
+    return Counter({key: n for key, n in held.items() if n})
+
+
 def check(rows, texts):
     """``texts`` in key order; each row's edited text ends with the start of the next."""
     texts = [t or "" for t in texts]

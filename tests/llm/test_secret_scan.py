@@ -3,9 +3,11 @@
 import base64
 import bz2
 import gzip
+import lzma
 import random
 import re
 import urllib.parse
+import zlib
 
 from odd_rows import ODD_TEXTS, no_documents, odd_documents
 from squall.llm import secret_scan
@@ -47,6 +49,38 @@ def test_layers_are_unwrapped_to_the_original_span():
         assert at <= start < at + 4 and at + len(code) - 8 <= end <= at + len(code)
 
 
+def test_escapes_map_one_by_one():
+    text = "é " + "".join(f"%{b:02X}" for b in f"häufig {SECRET} und".encode())
+    at = 2 + 3 * len("häufig ".encode())
+    assert spans(text) == [(at, "assign", at + 3 * len(SECRET.rstrip('"')))]
+    text = "".join(f"\\x{b:02x}" for b in b"\xff " + SECRET.encode())
+    assert spans(text) == [(8, "assign", 8 + 4 * len(SECRET.rstrip('"')))]
+
+
+def test_compressed_data_under_escapes():
+    for pack in (gzip.compress, zlib.compress, bz2.compress, lzma.compress):
+        data = pack(f"{PADDING}{SECRET}".encode())
+        for code in (urllib.parse.quote(data), repr(data)[2:-1], "".join(f"%{b:02x}" for b in data)):
+            # Some formats also keep short texts readable.
+            assert (6, "assign", 6 + len(code)) in spans(f"data: {code}")
+
+
+def test_all_members_of_a_compressed_file_are_read():
+    for pack in (gzip.compress, bz2.compress, lzma.compress):
+        for size, limit in ((1, 1 << 20), (300_000, 1 << 20)):
+            code = base64.b64encode(pack(b"quiet words " * size) + pack(SECRET.encode())).decode()
+            assert secret_scan.hidden_secrets(code, limit) == ({(0, 0, len(code))}, 0)
+
+
+def test_other_text_encodings():
+    plain = f"Größe {SECRET} end"
+    for code in ("utf-16", "utf-16-be", "utf-16-le", "latin-1"):
+        coded = base64.b64encode(plain.encode(code)).decode()
+        before = len(plain[:6].encode(code))
+        inside = len(SECRET.rstrip('"').encode(code.replace("utf-16", "utf-16-le")[:9]))
+        assert spans(coded) == [(before * 4 // 3, "assign", -(-(before + inside) * 4 // 3))]
+
+
 def test_line_wrapped_base64_is_one_run():
     rng = random.Random(4)
     words = " ".join("".join(rng.choices("ghijklmnop", k=6)) for _ in range(60))
