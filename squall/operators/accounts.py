@@ -5,7 +5,7 @@ Every payment names a debit and a credit account. Accounts match by exact text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squall.functions.payments import amount_minor_units, ledger_for, sort_code_valid, utc_day
@@ -86,3 +86,38 @@ def daily_balances(payments: DataFrame) -> DataFrame:
     days = sides.groupBy("account", "day").agg(*[F.try_sum(c).cast("decimal(38,0)").alias(c) for c in ("paid", "received")])
     so_far = Window.partitionBy("account").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return days.withColumn("balance", F.try_sum(F.col("received") - F.col("paid")).over(so_far).cast("decimal(38,0)"))
+
+
+def unusual_payments(payments: DataFrame, times: int = 10, least: int = 10) -> DataFrame:
+    """Payments of more than ``times`` the mean amount of their debit account's earlier ones.
+
+    ``payments`` needs partition, offset, timestamp, DebitAccountNumber and Amount, and
+    each payment once. Earlier means a lesser timestamp; ``least`` earlier payments are
+    needed. Amounts that are not whole, not positive or of more than 18 digits are left out.
+
+    Sums run over an account's hours first, then inside each hour, so a busy
+    account is spread over as many tasks as it has hours.
+    """
+    amount = amount_minor_units(F.col("Amount"))
+    micros = F.unix_micros("timestamp")
+    rows = (payments.select("partition", "offset", "DebitAccountNumber", amount.alias("amount"), micros.alias("micros"))
+            .where((F.col("amount") > 0) & (F.col("amount") < F.lit(10 ** 18)))
+            .withColumn("amount", F.col("amount").cast("decimal(18,0)"))
+            .withColumn("hour", F.floor(F.col("micros") / 3_600_000_000)))
+    hours = rows.groupBy("DebitAccountNumber", "hour").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
+    before = Window.partitionBy("DebitAccountNumber").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("DebitAccountNumber", "hour", F.sum("n").over(before).alias("hours_n"), F.sum("total").over(before).alias("hours_total"))
+    within = Window.partitionBy("DebitAccountNumber", "hour").orderBy("micros").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("hour_n", F.count(F.lit(1)).over(within)).withColumn("hour_total", F.sum("amount").over(within))
+
+    def added(kind: str, parts: list[str]) -> Column:
+        first, second = (F.coalesce(F.col(part), F.lit(0)).cast(kind) for part in parts)
+        return (first + second).cast(kind)
+
+    return (rows.join(hours, ["DebitAccountNumber", "hour"])
+            .withColumn("earlier_payments", added("bigint", ["hours_n", "hour_n"]))
+            .withColumn("earlier_total", added("decimal(38,0)", ["hours_total", "hour_total"]))
+            .where((F.col("earlier_payments") >= least)
+                   & (F.col("amount") * F.col("earlier_payments").cast("decimal(19,0)") > F.col("earlier_total") * times))
+            .select("partition", "offset", "DebitAccountNumber", F.col("amount").cast("bigint").alias("amount"),
+                    "earlier_payments", "earlier_total"))

@@ -44,6 +44,29 @@ def one_sided(payments: DataFrame) -> DataFrame:
         "topic_payments", "file_payments")
 
 
+def explained(alone: DataFrame) -> DataFrame:
+    """Tell one-sided payments that the other delivery holds with one field changed from those it lacks.
+
+    ``alone`` has each payment once, with its ``source``. A counterpart comes from
+    the other source and differs in one field. Payments meet by digests of seven
+    fields, and each group is reduced to a count and a least value per source, so
+    payments that agree widely never form pairs.
+    """
+    others = [F.sha2(F.to_json(F.array(*[F.lit("") if c == field else F.col(c) for c in PAYMENT_COLUMNS])), 256)
+              for field in PAYMENT_COLUMNS]
+    views = alone.select("source", *PAYMENT_COLUMNS, F.posexplode(F.array(*others)).alias("at", "rest"))
+    value = F.array(*PAYMENT_COLUMNS)[F.col("at")]
+    held = views.groupBy("at", "rest", "source").agg(F.count(F.lit(1)).alias("held"), F.min(value).alias("least"))
+    partners = held.select("at", "rest", F.when(F.col("source") == "topic", "files").otherwise("topic").alias("source"), "held", "least")
+    name = F.array(*map(F.lit, PAYMENT_COLUMNS))[F.col("at")].alias("field")
+    found = (views.join(partners, ["at", "rest", "source"])
+             .groupBy("source", *PAYMENT_COLUMNS)
+             .agg(F.sum("held").alias("counterparts"), F.min(F.struct("at", name, "least")).alias("change")))
+    return (alone.select("source", *PAYMENT_COLUMNS).join(found, ["source", *PAYMENT_COLUMNS], "left")
+            .select("source", *PAYMENT_COLUMNS, F.coalesce("counterparts", F.lit(0)).alias("counterparts"),
+                    F.col("change.field").alias("changed_field"), F.col("change.least").alias("other_value")))
+
+
 def strict_stops(classified: DataFrame) -> DataFrame:
     """Where each partition stops if an invalid sort code is an error, and what that holds back.
 

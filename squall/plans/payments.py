@@ -178,15 +178,30 @@ def topic_landing_reconciliation(spark: SparkSession, base_dir: str) -> DataFram
     return reconciliation.one_sided(payments)
 
 
+def reconciliation_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-sided payments of topic and nightly files, and the field in which the other side differs, if it has them."""
+    return reconciliation.explained(topic_landing_reconciliation(spark, base_dir))
+
+
 def strict_routing_stops(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where strict routing would stop each topic partition, and how many payments that holds back."""
     return reconciliation.strict_stops(classify_envelopes(messages(spark, base_dir)))
 
 
-def account_daily_balances(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily movements and running balance per account; repeated messages count once."""
+def single_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Position, time, accounts and amount of routed payments; repeated messages count once."""
     digests = [F.unhex(F.sha2(F.col(c), 256)).alias(f"{c}_digest") for c in ("key", "value")]
     told = messages(spark, base_dir).where("value is not null").select("*", *digests)
     keep = ("partition", "offset", "timestamp", "key_digest", "value_digest")
     payments = routed_payments(classify_messages(decode_payload(told, keep=keep)), keep=keep)
-    return accounts.daily_balances(accounts.first_copies(payments.select(*keep, "DebitAccountNumber", "CreditAccountNumber", "Amount")))
+    return accounts.first_copies(payments.select(*keep, "DebitAccountNumber", "CreditAccountNumber", "Amount"))
+
+
+def account_daily_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily movements and running balance per account; repeated messages count once."""
+    return accounts.daily_balances(single_payments(spark, base_dir))
+
+
+def unusual_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments over ten times as large as what their debit account paid on average before."""
+    return accounts.unusual_payments(single_payments(spark, base_dir))

@@ -1,11 +1,13 @@
 import collections
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 import bruteforce
 from squall.functions.payments import ROUTED_COLUMNS
+from squall.operators import accounts as operators
 from squall.plans import payments
 from squall.sources.kafka import envelope_file_stream
 from squall.streaming import accounts
@@ -149,3 +151,40 @@ def test_daily_balances(spark, request, folder):
     rows = payments.account_daily_balances(spark, path).collect()
     assert {(r.account, r.day, int(r.paid), int(r.received), int(r.balance)) for r in rows} == want and len(rows) == len(want)
     assert isinstance(rows[0].day, dt.date) and sum(r.paid for r in rows) == sum(r.received for r in rows)
+
+
+def unusual(rows):
+    """Plain statement of the rule over (partition, offset, timestamp, account, amount)."""
+    found = set()
+    for account in {r[3] for r in rows}:
+        own = [r for r in rows if r[3] == account]
+        for partition, offset, time, _, amount in own:
+            before = [r[4] for r in own if r[2] < time]
+            if len(before) >= 10 and amount * len(before) > 10 * sum(before):
+                found.add((partition, offset, account, amount, len(before), sum(before)))
+    return found
+
+
+def test_unusual_payments_of_the_topic(spark, odd_dir, topic):
+    first = {}
+    for m in sorted(topic, key=lambda m: (m["partition"], m["offset"])):
+        if m["reason"] is None:
+            first.setdefault((m["key"], m["value"]), m)
+    rows = [(m["partition"], m["offset"], m["timestamp"], m["fields"]["DebitAccountNumber"], bruteforce.amount(m["fields"]["Amount"]))
+            for m in first.values()]
+    want = unusual([r for r in rows if r[4] is not None and 0 < r[4] < 10 ** 18])
+    got = payments.unusual_payments(spark, odd_dir).collect()
+    assert {(*tuple(r)[:5], int(r.earlier_total)) for r in got} == want and len(got) == len(want)
+
+
+def test_unusual_payments_with_ties_and_large_amounts(spark):
+    """Made-up payments around full hours, with equal times and amounts at the limits."""
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rng = random.Random(5)
+    texts = ["1", "7", "40", "400", " 12 ", "0", "-5", "1.5", str(10 ** 18), str(10 ** 18 - 1), "9" * 38]
+    rows = [(i % 3, i, start + dt.timedelta(minutes=20 * rng.randrange(40)), rng.choice("ab"), rng.choices(texts, [40, 30, 9, 9] + [1] * 7)[0])
+            for i in range(400)]
+    got = operators.unusual_payments(spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, DebitAccountNumber string, Amount string"))
+    whole = [(*r[:4], bruteforce.amount(r[4])) for r in rows]
+    want = unusual([r for r in whole if r[4] is not None and 0 < r[4] < 10 ** 18])
+    assert want and {(*tuple(r)[:5], int(r.earlier_total)) for r in got.collect()} == want

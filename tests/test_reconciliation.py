@@ -1,11 +1,13 @@
 import collections
 import datetime as dt
+import random
 import re
 
 import duckdb
 import pytest
 
 import bruteforce
+from squall.operators.reconciliation import explained as explain
 from squall.plans import payments, storms
 
 
@@ -34,6 +36,36 @@ def test_one_sided_payments_equal_plain_python(spark, request, table):
     assert len(got) == len(want) and set(got) == want
 
 
+def explained(rows):
+    """Every pair of the two sources compared, field by field."""
+    found = set()
+    for source, *fields in rows:
+        apart = [[i for i in range(8) if other[i + 1] != fields[i]] + [other] for other in rows if other[0] != source]
+        partners = [(a[0], a[1][a[0] + 1]) for a in apart if len(a) == 2]
+        at, value = min(partners, default=(None, None))
+        found.add((source, *fields, len(partners), None if at is None else bruteforce.NAMES[at], value))
+    return found
+
+
+def test_breaks_equal_comparing_all_pairs(spark, odd_dir):
+    alone = [tuple(r)[:9] for r in payments.topic_landing_reconciliation(spark, odd_dir).collect()]
+    got = [tuple(r) for r in payments.reconciliation_breaks(spark, odd_dir).collect()]
+    assert len(got) == len(alone) and set(got) == explained(alone)
+
+
+def test_breaks_with_several_counterparts(spark):
+    """Made-up payments of few values, so that many differ in one field only."""
+    rng = random.Random(2)
+    fields = {tuple(rng.choice(["", "x", '"', "é"][:2 + i % 3]) for i in range(8)) for _ in range(600)}
+    alone = [(rng.choice(["topic", "files"]), *f) for f in sorted(fields)]
+    got = [tuple(r) for r in explain(spark.createDataFrame(alone, ["source", *bruteforce.NAMES])).collect()]
+    assert len(got) == len(alone) and set(got) == explained(alone)
+    totals = collections.Counter()
+    for row in got:
+        totals[row[0]] += row[9]
+    assert totals["topic"] == totals["files"] > 100
+
+
 def test_strict_stops_equal_plain_python(spark, odd_dir):
     records = {(m["partition"], m["offset"]): m for m in bruteforce.messages(odd_dir)}
     want = {}
