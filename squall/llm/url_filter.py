@@ -59,8 +59,9 @@ def judge(df: DataFrame, rules: list[Rule], url: str = "url", rounds: int = 15,
     that the trees learn from, about ``sample`` of them at most; the trees decide on
     the rest. Besides the URL's own text they see how frequent its host's suffix is and
     how often labelled URLs of that suffix are blocked, drawn toward the overall
-    share where there are few. If rules give only one verdict, or none, the rest
-    is allowed. Null URLs have an empty host and path.
+    share where there are few. For a URL that the trees learn from, that share comes
+    from the other half of the labelled ones, so it never tells the URL's own label. If rules give only one verdict, or none, the rest
+    is allowed. Null URLs have an empty host and path. An empty table gives an empty one.
     """
     plain = without(df, ["host", "path", "rule", "verdict"])
     host, path = parts(F.col(f"`{url}`"))
@@ -75,21 +76,31 @@ def judge(df: DataFrame, rules: list[Rule], url: str = "url", rounds: int = 15,
     values = features(F.col("url"), F.col("host"), F.col("path"))
     urls = (df.select(F.col(f"`{url}`").alias("url")).withColumn("host", parts(F.col("url"))[0]).withColumn("path", parts(F.col("url"))[1])
             .withColumn("blocked", (ruled == "block").cast("double")).withColumn("suffix", suffix))
+    half = F.coalesce(F.crc32("url") % 2, F.lit(0))
+    second = F.when(half == 1, F.col("blocked"))
     counts = urls.groupBy("suffix").agg(F.count(F.lit(1)).alias("all"), F.count("blocked").alias("labelled"),
-                                        F.coalesce(F.sum("blocked"), F.lit(0.0)).alias("blocks"))
+                                        F.coalesce(F.sum("blocked"), F.lit(0.0)).alias("blocks"),
+                                        F.count(second).alias("second_labelled"), F.coalesce(F.sum(second), F.lit(0.0)).alias("second_blocks"))
     counts = saved(counts, "url_suffixes")
     total = counts.agg(F.sum("all").alias("n"), F.sum("labelled").alias("labelled"), F.sum("blocks").alias("blocks")).first()
     if not total.labelled or total.blocks in (0, total.labelled):
         return rows.withColumn("verdict", F.coalesce(ruled, F.lit("allow")))
 
     share = total.blocks / total.labelled
-    suffixes = saved(counts.select("suffix", F.log(F.col("all") / total.n).alias("suffix_frequency"),
-                                   ((F.col("blocks") + 20 * share) / (F.col("labelled") + 20)).alias("suffix_blocked")), "url_suffixes")
+
+    def drawn_in(blocks: Column, labelled: Column) -> Column:
+        return (blocks + 20 * share) / (labelled + 20)
+
+    suffixes = saved(counts.select(
+        "suffix", F.log(F.col("all") / total.n).alias("suffix_frequency"), drawn_in(F.col("blocks"), F.col("labelled")).alias("suffix_blocked"),
+        drawn_in(F.col("second_blocks"), F.col("second_labelled")).alias("blocked_in_second"),
+        drawn_in(F.col("blocks") - F.col("second_blocks"), F.col("labelled") - F.col("second_labelled")).alias("blocked_in_first")), "url_suffixes")
     names = [*values, "suffix_frequency", "suffix_blocked"]
     assembler = VectorAssembler(inputCols=names, outputCol="features")
     drawn = urls.where("blocked is not null").where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample / total.labelled)))
+    elsewhere = F.when(half == 1, F.col("blocked_in_first")).otherwise(F.col("blocked_in_second")).alias("suffix_blocked")
     training = saved(drawn.join(suffixes, "suffix").select("blocked", *[v.cast("double").alias(k) for k, v in values.items()],
-                                                           "suffix_frequency", "suffix_blocked"), "labelled_urls")
+                                                           "suffix_frequency", elsewhere), "labelled_urls")
     model = GBTClassifier(labelCol="blocked", maxIter=rounds, maxDepth=4, seed=1).fit(assembler.transform(training))
 
     # Each distinct URL without a rule is judged once.
