@@ -114,8 +114,13 @@ def fit_least_squares(train: DataFrame, features_col: str, label_col: str, num_f
     factor = _block_qr(width)
     blocks = xy.mapInPandas(factor, "r array<double>").select(F.col("r").alias("xy"))
     blocks = blocks.repartition(FACTOR_GROUPS, "xy").mapInPandas(factor, "r array<double>").collect()
-    stacked = np.array([row["r"] for row in blocks], dtype=float)
-    r = np.linalg.qr(stacked, mode="r")
+    return _solved([row["r"] for row in blocks], k, rcond)
+
+
+def _solved(blocks: list[list[float]], k: int, rcond: float) -> LinearFit:
+    """The minimum-norm solution from the rows of all triangular factors."""
+    width = k + 2
+    r = np.linalg.qr(np.array(blocks, dtype=float), mode="r")
     a, b = r[:, :width - 1], r[:, width - 1]
     scale = np.linalg.norm(a, axis=0)
     scale[scale == 0] = 1.0
@@ -125,6 +130,34 @@ def fit_least_squares(train: DataFrame, features_col: str, label_col: str, num_f
                      rank=int(rank))
 
 
+def fit_least_squares_each(train: DataFrame, group_col: str, features_col: str, label_col: str, num_features: int,
+                           rcond: float = 1e-10) -> dict[str, LinearFit]:
+    """``fit_least_squares`` for each value of a text column, in one pass over the rows.
+
+    There must be few groups, as every task keeps a factor for each.
+    """
+    width = num_features + 2
+    factor = _block_qr(width)
+
+    def factors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[str, pd.DataFrame] = {}
+        for pdf in batches:
+            for group, part in pdf.groupby("group", sort=False):
+                rows = pd.concat([held[group], part[["xy"]]]) if group in held else part
+                held[group] = next(factor(iter([rows]))).rename(columns={"r": "xy"})
+        for group, rows in held.items():
+            yield rows.assign(group=group)[["group", "xy"]]
+
+    xy = train.select(F.col(group_col).alias("group"), F.concat(F.col(features_col).cast("array<double>"),
+                                                                F.array(F.lit(1.0), F.col(label_col).cast("double"))).alias("xy"))
+    schema = "group string, xy array<double>"
+    blocks = xy.mapInPandas(factors, schema).repartition(FACTOR_GROUPS, "xy").mapInPandas(factors, schema).collect()
+    rows: dict[str, list[list[float]]] = {}
+    for block in blocks:
+        rows.setdefault(block.group, []).append(block.xy)
+    return {group: _solved(found, num_features, rcond) for group, found in rows.items()}
+
+
 def linear_coefficient_rows(fit: LinearFit, slots: Sequence[str], model: str) -> list[tuple]:
     rows = [(model, i, slots[i], float(w)) for i, w in enumerate(fit.weights)]
     rows.append((model, None, "intercept", float(fit.intercept)))

@@ -264,3 +264,17 @@ def with_later_wind(rows: DataFrame, observations: DataFrame, hours: int = 24) -
              .where((ahead > 0) & (ahead <= seconds * 1_000_000))
              .groupBy("_c0").agg(F.max_by("wind", "seen").alias("later_wind")))
     return rows.join(later, "_c0", "left")
+
+
+def with_outcomes(rows: DataFrame, observations: DataFrame, leads: Sequence[int]) -> DataFrame:
+    """Each row once per lead, with ``lead_hours`` and what its storm did exactly that much later.
+
+    ``wind_outcome``, ``latitude_outcome`` and ``longitude_outcome`` are each the greatest
+    value observed at that time, or null.
+    """
+    later = (observations.groupBy(F.col("storm_id").alias("storm"), F.col("obs_time").alias("seen"))
+             .agg(F.max("MaximumWind").alias("wind_outcome"), F.max("Latitude").alias("latitude_outcome"),
+                  F.max("Longitude").alias("longitude_outcome")))
+    ahead = rows.withColumn("lead_hours", F.explode(F.array(*[F.lit(h) for h in leads])))
+    due = F.timestamp_add("HOUR", F.col("lead_hours"), F.col("obs_time"))
+    return ahead.join(later, (F.col("storm_id") == F.col("storm")) & (due == F.col("seen")), "left").drop("storm", "seen")

@@ -9,9 +9,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.ml.evaluation import grouped_auc
-from squall.ml.features import INTENSIFICATION_SLOTS, SPLIT_SEED, fit_status_index
-from squall.ml.models import fit_forest, fit_least_squares, fit_logistic, prepare_features, saved_model
+from squall.ml.evaluation import exact_auc, grouped_auc
+from squall.ml.features import INTENSIFICATION_SLOTS, SPLIT_SEED, assembler, fit_status_index, train_rows
+from squall.ml.models import (fit_forest, fit_least_squares, fit_logistic, forest_pipeline, prepare_features, saved_model,
+                              vectors_as_arrays)
 from squall.operators import storms as ops
 from squall.plans.storms import SCORING, clean, clean_scoring, intensification_model_folder, persisted, score_observations
 from squall.session import run_folder
@@ -98,3 +99,40 @@ def storm_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     report = spark.read.parquet(out)
     logging.getLogger(__name__).info("Best model of rapid intensification: %s", best_model(report))
     return report
+
+
+def refreshed_model(spark: SparkSession, base_dir: str) -> str:
+    """Retrain the intensification model with the season's outcomes, and compare it with the saved one.
+
+    A fifth of the season's storms is kept for the comparison; all other rows train the
+    new model. The returned folder holds it (``model``) and the comparison (``report``),
+    where ``path`` is each model's folder and ``chosen`` marks the one to score with from
+    now on. The saved model stays as it is.
+    """
+    out = run_folder(spark, "storm_model_refresh")
+    season = spark.read.parquet(season_outcomes(spark, base_dir)).withColumn("rapid_int", F.col("intensified").cast("int"))
+    known = clean(spark, base_dir)
+    test = season.where(storm_fold() == 0)
+    # Both files number their rows from 0, and repeatable training needs one number for each row.
+    columns = [c for c in known.columns if c in season.columns and c != "_c0"]
+    rows = (known.select((F.col("_c0") * 2).alias("_c0"), *columns)
+            .unionByName(season.where(storm_fold() != 0).select((F.col("_c0") * 2 + 1).alias("_c0"), *columns)))
+    with persisted(rows) as train:
+        index = fit_status_index(train)
+        forest = fit_forest(prepare_features(train, INTENSIFICATION_SLOTS, [index]), "rapid_int", categories=len(index.labels) + 1)
+        model = saved_model(forest_pipeline([index, assembler(INTENSIFICATION_SLOTS)], forest), f"{out}/model")
+        sizes = {"saved": train_rows(known).count(), "refreshed": train.count()}
+    again = vectors_as_arrays(model.transform(test.drop("StatusInt", "features", "rawPrediction", "probability", "prediction")))
+    found = {name: exact_auc(scored, F.coalesce(F.get("probability", F.lit(1)), F.lit(0.0)), F.col("rapid_int") == 1)
+             for name, scored in (("saved", test), ("refreshed", again))}
+    better = None not in (found["saved"][2], found["refreshed"][2]) and found["refreshed"][2] > found["saved"][2]
+    paths = {"saved": f"{intensification_model_folder(spark, base_dir)}/model", "refreshed": f"{out}/model"}
+    report = [(name, sizes[name], p + n, p, auc, better == (name == "refreshed"), paths[name]) for name, (p, n, auc) in found.items()]
+    (spark.createDataFrame(report, "model string, train_rows long, test_rows long, positives long, auc double, chosen boolean, path string")
+     .coalesce(1).write.parquet(f"{out}/report"))
+    return out
+
+
+def storm_model_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The saved and the retrained intensification model on storms that neither has seen, and which is chosen."""
+    return spark.read.parquet(f"{refreshed_model(spark, base_dir)}/report").drop("path")

@@ -337,7 +337,7 @@ def prepared_features(spark: SparkSession, base_dir: str, model: str) -> DataFra
     return prepare_features(rows, slots, stages)
 
 
-def _fitted(spark: SparkSession, base_dir: str, name: str, fit: Callable[[str], None]) -> str:
+def fitted_folder(spark: SparkSession, base_dir: str, name: str, fit: Callable[[str], None]) -> str:
     """The folder of a model that ``fit(folder)`` saves once for the observations as they are now."""
     folder = _model_folder(spark, base_dir, name)
     if not _exists(spark, f"{folder}/complete"):
@@ -358,7 +358,7 @@ def _linear_model(spark: SparkSession, base_dir: str, model: str) -> tuple[Linea
         (spark.createDataFrame([(list(found.weights), found.intercept, found.rank)], "weights array<double>, intercept double, rank int")
          .write.mode("overwrite").parquet(f"{folder}/weights"))
 
-    folder = _fitted(spark, base_dir, f"linear_{model}", fit)
+    folder = fitted_folder(spark, base_dir, f"linear_{model}", fit)
     saved = spark.read.parquet(f"{folder}/weights").first()
     return LinearFit(tuple(saved.weights), saved.intercept, saved.rank), load_model(f"{folder}/preparation")
 
@@ -414,7 +414,7 @@ def _logistic_model(spark: SparkSession, base_dir: str, model: str) -> PipelineM
             fitted = fit_logistic(prepare_features(train_rows(rows), slots, stages), label, family)
         save_model(PipelineModel(stages=[*stages, assembler(slots), fitted]), f"{folder}/model")
 
-    return load_model(_fitted(spark, base_dir, f"logistic_{model}", fit) + "/model")
+    return load_model(fitted_folder(spark, base_dir, f"logistic_{model}", fit) + "/model")
 
 
 def _logistic_test_predictions(spark: SparkSession, base_dir: str, model: str) -> DataFrame:

@@ -66,3 +66,23 @@ def test_model_comparison_never_splits_a_storm(spark, data_dir):
             assert r.auc >= 0.7
     means = report.groupBy("model").agg(F.avg("auc").alias("auc")).collect()
     assert storm_reviews.best_model(report) == max(means, key=lambda r: r.auc).model
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_model_refresh(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    season = spark.read.parquet(storm_reviews.season_outcomes(spark, path)).collect()
+    test = [r for r in season if int(hashlib.md5(f"42:{r.storm_id or ''}".encode()).hexdigest()[:8], 16) % 5 == 0]
+    known = storms.clean(spark, path)
+    out = storm_reviews.refreshed_model(spark, path)
+    found = {r.model: r for r in spark.read.parquet(f"{out}/report").collect()}
+    assert set(found) == {"saved", "refreshed"} and found["saved"].path != found["refreshed"].path
+    assert found["saved"].train_rows == storms.train_rows(known).count()
+    assert found["refreshed"].train_rows == known.count() + len(season) - len(test)
+    for r in found.values():
+        assert (r.test_rows, r.positives) == (len(test), sum(x.intensified for x in test))
+        assert r.auc is None or r.auc >= 0.75 or min(r.positives, r.test_rows - r.positives) < 50
+    expected = pairwise_auc([(r.probability[1], r.intensified) for r in test])
+    assert found["saved"].auc is None if expected is None else abs(found["saved"].auc - expected) < 1e-9
+    assert found["refreshed"].chosen == (expected is not None and found["refreshed"].auc > found["saved"].auc)
+    assert found["saved"].chosen != found["refreshed"].chosen
