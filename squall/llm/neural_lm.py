@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squall.llm.tables import add_columns, saved
+from squall.llm.tables import add_columns, most_frequent, saved
 from squall.llm.words import Texts, Words, slices
 
 CLASSES = 512
@@ -201,7 +201,7 @@ def score(df: DataFrame, training: Column, key: str = "doc_id", text: str = "tex
     learned = rows.where("training").select("text")
     table = saved(_word_counts(learned), "word_counts")
     totals = table.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    common = table.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    common = most_frequent(table, "n", "word", COMMON).toPandas()
     common["class"] = np.where(np.arange(len(common)) < CLASSES - 1, np.arange(len(common)) + 1, 0)
     common["word"] = common["word"].to_numpy(np.int64).view(np.uint64)
     common = common.sort_values("word")

@@ -28,6 +28,22 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def most_frequent(counts: DataFrame, count: str, key: str, limit: int) -> DataFrame:
+    """The ``limit`` rows of the highest ``count``, equal ones by ``key``.
+
+    A sorted limit sends so many rows from every task to the driver. Here a histogram
+    tells first how high the counts of these rows are, and the others stay where they are.
+    """
+    level = F.floor(F.log2(count) * 8)
+    reached, least = 0, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        least = row.level
+        reached += row["count"]
+        if reached >= limit:
+            break
+    return counts.where(level >= least).orderBy(F.desc(count), key).limit(limit)
+
+
 def without(df: DataFrame, names: list[str]) -> DataFrame:
     """``df`` less its columns of these names, whatever their case."""
     taken = {name.lower() for name in names}
