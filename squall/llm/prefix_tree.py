@@ -119,15 +119,19 @@ def build(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame
     back = Window.partitionBy("conv_id").orderBy(F.desc("depth"))
     below = back.rowsBetween(Window.unboundedPreceding, 0)
     own = F.col("conv_id") == F.col("first")
-    named = head.join(groups, "prefix", "left").withColumn("first", F.coalesce("first", "conv_id"))
+    named = head.join(groups, "prefix", "left").withColumns({"first": F.coalesce("first", "conv_id"), "members": F.coalesce("members", F.lit(1))})
+    # From its first prefix without other members on, a conversation has one leaf, however many of these are in the head.
+    parts = (F.col("members") == 1) & (F.lead("members", 1, 0).over(back) != 1)
+    named = named.withColumn("leaf", parts | (own & (F.col("members") > 1) & ~F.coalesce("inner", F.lit(False))))
     summed = saved(named.select(
         "*", F.lead("first").over(back).alias("parent_conv_id"), F.lag(own.cast("long"), 1, 0).over(back).alias("child"),
-        F.sum((own & ~F.coalesce("inner", F.lit(False))).cast("long")).over(below).alias("leaves"),
-        F.sum(F.when(own, (F.coalesce("members", F.lit(1)) - 1) * F.col("words")).otherwise(0)).over(below).alias("saved_below")), "prefix_sums")
+        F.sum(F.col("leaf").cast("long")).over(below).alias("leaves"),
+        F.sum(F.when(own, (F.col("members") - 1) * F.col("words")).otherwise(0)).over(below).alias("saved_below")), "prefix_sums")
     tops = summed.where("not shared").select("conv_id", "depth", "parent_conv_id", *single)
     shared = (summed.where("shared").groupBy("prefix").agg(
         F.min("conv_id").alias("conv_id"), F.min("depth").alias("depth"), F.min("parent_conv_id").alias("parent_conv_id"),
-        F.count(F.lit(1)).alias("n_convs"), F.sum("child").alias("n_children"), F.sum("leaves").alias("n_leaves"), F.sum("saved_below").alias("saved_tokens"))
+        F.count(F.lit(1)).alias("n_convs"), F.sum("child").alias("n_children"),
+        F.greatest(F.sum("leaves"), F.lit(1)).alias("n_leaves"), F.sum("saved_below").alias("saved_tokens"))
         .join(_id_list_digests(head.where("shared and not goes_on")), "prefix", "left").withColumn("ends_sha256", F.coalesce("ends_sha256", nothing)))
     nodes = saved(tails.union(tops).union(shared.select(*COLUMNS)), "prefix_nodes")
 

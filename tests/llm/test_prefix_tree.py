@@ -60,6 +60,13 @@ def test_tree_equals_brute_force(spark):
     assert built(spark, rows, others) == brute_force(rows, others)
 
 
+def test_leaves_are_counted_once_when_the_screen_is_crowded(spark, monkeypatch):
+    """With few counters, many prefixes of a single conversation pass for shared ones."""
+    monkeypatch.setattr(screening, "MOST_BITS", 11)
+    rows = [(conv, turn, "user", "hello" if turn < conv % 4 else f"own {conv}", None) for conv in range(120) for turn in range(12)]
+    assert built(spark, rows) == brute_force(rows)
+
+
 def test_odd_rows(spark):
     rows = [(5, None, None, None, None), (5, 1, "user", " ", None), (6, 0, "", "", None), (6, 1, "user", " ", None), (None, 0, "user", "lost", None),
             (7, 0, "user", "x" * 100_000, None), (8, 0, "user", "x" * 100_000, None), (8, None, "us", "erx", None), (9, 0, "u", "serx", None)]
