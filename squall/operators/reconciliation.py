@@ -79,7 +79,8 @@ def strict_stops(classified: DataFrame) -> DataFrame:
                              F.when(bad, F.struct("offset", "DebitSortCode", "CreditSortCode")).alias("error"))
     stops = per_offset.groupBy("partition").agg(F.min("error").alias("stop"))
     after = F.coalesce(F.col("offset") > F.col("stop.offset"), F.lit(False))
-    return (per_offset.join(stops, "partition").groupBy("partition")
+    # Only the stops, one for each partition, are sent to all tasks: a topic that compresses well may look small enough for that too.
+    return (per_offset.join(F.broadcast(stops), "partition").groupBy("partition")
             .agg(F.first("stop").alias("stop"), F.count_if(F.col("routable") & ~after).alias("routed_before"),
                  F.count_if(F.col("routable") & after).alias("held_back"))
             .select("partition", F.col("stop.offset").alias("stop_offset"), F.col("stop.DebitSortCode").alias("debit_code"),

@@ -79,6 +79,12 @@ def test_strict_stops_equal_plain_python(spark, odd_dir):
     assert {r.partition: tuple(r)[1:] for r in payments.strict_routing_stops(spark, odd_dir).collect()} == want
 
 
+def test_strict_stops_send_no_messages_to_all_tasks(spark, odd_dir):
+    """However small the topic looks, only the stops are broadcast."""
+    plan = payments.strict_routing_stops(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastExchange") == 1 and "BuildRight" in plan
+
+
 def test_rebuilt_lags_cover_every_row(spark, odd_dir):
     rows = storms.storm_feature_rebuild(spark, odd_dir).collect()
     total = spark.read.parquet(f"{odd_dir}/storm_observations.parquet").count()
