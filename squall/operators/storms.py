@@ -277,4 +277,5 @@ def with_outcomes(rows: DataFrame, observations: DataFrame, leads: Sequence[int]
                   F.max("Longitude").alias("longitude_outcome")))
     ahead = rows.withColumn("lead_hours", F.explode(F.array(*[F.lit(h) for h in leads])))
     due = F.timestamp_add("HOUR", F.col("lead_hours"), F.col("obs_time"))
-    return ahead.join(later, (F.col("storm_id") == F.col("storm")) & (due == F.col("seen")), "left").drop("storm", "seen")
+    # Both sides grow with the observations, so neither is sent to all tasks, even if its file looks small.
+    return ahead.join(later.hint("merge"), (F.col("storm_id") == F.col("storm")) & (due == F.col("seen")), "left").drop("storm", "seen")

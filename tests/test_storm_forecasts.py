@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from squall.ml.models import fit_least_squares, fit_least_squares_each
+from squall.operators.storms import with_outcomes
 from squall.plans import storm_forecasts, storms
 
 
@@ -20,6 +21,13 @@ def test_least_squares_of_groups_equals_one_fit_each(spark):
         assert np.allclose([*fit.weights, fit.intercept], [*alone.weights, alone.intercept])
 
 
+def test_outcomes_are_not_sent_to_all_tasks(spark, data_dir):
+    """However small the observations look, they aren't broadcast."""
+    rows = with_outcomes(storms.clean_scoring(spark, data_dir), spark.read.parquet(f"{data_dir}/storm_scoring.parquet"), (12, 24))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_track_forecast(spark, request, folder):
     path = request.getfixturevalue(folder)
