@@ -51,15 +51,15 @@ def vectors_as_arrays(df: DataFrame) -> DataFrame:
 
 
 def fit_forest(train: DataFrame, label_col: str, features_col: str = "features",
-               num_trees: int = FOREST_TREES, seed: int = FOREST_SEED, categories: int = 0):
+               num_trees: int = FOREST_TREES, seed: int = FOREST_SEED, categories: int = 0, laid_out: bool = False):
     """A random forest classifier with MLlib defaults (depth 5, 32 bins, Gini).
 
     ``categories`` is the number of values of the largest categorical feature,
-    which needs as many bins.
+    which needs as many bins. ``laid_out`` rows come from ``training_layout``.
     """
     rf = RandomForestClassifier(labelCol=label_col, featuresCol=features_col,
                                 numTrees=num_trees, seed=seed, maxBins=max(32, categories + 1))
-    return rf.fit(training_layout(train))
+    return rf.fit(train if laid_out else training_layout(train))
 
 
 def forest_pipeline(stages: Sequence, forest) -> PipelineModel:
@@ -167,11 +167,14 @@ def linear_coefficient_rows(fit: LinearFit, slots: Sequence[str], model: str) ->
 # ---------------------------------------------------------------- logistic
 
 def fit_logistic(train: DataFrame, label_col: str, family: str, features_col: str = "features",
-                 max_iter: int = 10, reg_param: float = 0.3, elastic_net: float = 0.8):
-    """Elastic-net logistic regression (0.8 of the penalty is L1), binomial or multinomial."""
+                 max_iter: int = 10, reg_param: float = 0.3, elastic_net: float = 0.8, laid_out: bool = False):
+    """Elastic-net logistic regression (0.8 of the penalty is L1), binomial or multinomial.
+
+    ``laid_out`` rows come from ``training_layout``.
+    """
     lr = LogisticRegression(labelCol=label_col, featuresCol=features_col, family=family,
                             maxIter=max_iter, regParam=reg_param, elasticNetParam=elastic_net)
-    return lr.fit(training_layout(train))
+    return lr.fit(train if laid_out else training_layout(train))
 
 
 def logistic_coefficient_rows(model, slots: Sequence[str], name: str) -> list[tuple]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from squall.ml.evaluation import exact_auc, grouped_auc
 from squall.ml.features import INTENSIFICATION_SLOTS, SPLIT_SEED, assembler, fit_status_index, train_rows
 from squall.ml.models import (fit_forest, fit_least_squares, fit_logistic, forest_pipeline, prepare_features, saved_model,
-                              vectors_as_arrays)
+                              training_layout, vectors_as_arrays)
 from squall.operators import storms as ops
 from squall.plans.storms import SCORING, clean, clean_scoring, intensification_model_folder, persisted, score_observations
 from squall.session import run_folder
@@ -54,11 +54,15 @@ def storm_fold() -> Column:
 def _scores(train: DataFrame, test: DataFrame, categories: int, folder: str) -> dict[str, DataFrame]:
     """``score`` and ``prediction`` of the test rows by each model, fitted on the training rows and saved in ``folder``."""
     found = {}
-    for name, model in (("forest", fit_forest(train, "rapid_int", categories=categories)), ("logistic", fit_logistic(train, "rapid_int", "binomial"))):
+    # Each fit reads its rows many times, so they are laid out once for all three.
+    with persisted(training_layout(train)) as rows:
+        forest = fit_forest(rows, "rapid_int", categories=categories, laid_out=True)
+        logistic = fit_logistic(rows, "rapid_int", "binomial", laid_out=True)
+        line = fit_least_squares(rows.withColumn("x", vector_to_array("features")), "x", "rapid_int", len(INTENSIFICATION_SLOTS))
+    for name, model in (("forest", forest), ("logistic", logistic)):
         scored = saved_model(PipelineModel(stages=[model]), f"{folder}/{name}").transform(test)
         found[name] = scored.withColumn("score", F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)))
     arrays = test.withColumn("x", vector_to_array("features"))
-    line = fit_least_squares(train.withColumn("x", vector_to_array("features")), "x", "rapid_int", len(INTENSIFICATION_SLOTS))
     found["linear"] = arrays.withColumn("score", line.predict(F.col("x"))).withColumn("prediction", (F.col("score") >= 0.5).cast("double"))
     return found
 

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from squall.ml import models
 from squall.ml.features import INTENSIFICATION_SLOTS
 from squall.plans import storms
 
@@ -145,3 +146,14 @@ def test_models_follow_a_replaced_table_with_many_statuses(spark, data_dir, scra
         split = storms.train_test_split(spark, scratch).where("split = 'test'")
         predicted = storms.storm_intensification_model(spark, scratch)
         assert sorted(r._c0 for r in predicted.collect()) == sorted(r._c0 for r in split.collect())
+
+
+def test_rows_in_training_layout_are_not_laid_out_again(spark, data_dir, monkeypatch):
+    """Fits that share their rows give the same models as fits that lay them out themselves."""
+    train = models.prepare_features(storms.clean(spark, data_dir), ("MaximumWind", "diff", "speed")).select("_c0", "rapid_int", "features")
+    forest, logistic = models.fit_forest(train, "rapid_int", num_trees=3), models.fit_logistic(train, "rapid_int", "binomial")
+    rows = models.training_layout(train).persist()
+    monkeypatch.delattr(models, "training_layout")
+    assert models.fit_forest(rows, "rapid_int", num_trees=3, laid_out=True).toDebugString.split("\n")[1:] == forest.toDebugString.split("\n")[1:]
+    assert models.fit_logistic(rows, "rapid_int", "binomial", laid_out=True).coefficients == logistic.coefficients
+    rows.unpersist()
